@@ -14,12 +14,23 @@ class Lakehouse:
     """Folders of every table and checkpoint, grouped by layer namespace."""
 
     root: str
+    # Silver and everything built on it live in one generation; a rebuild from
+    # bronze starts a new one with fresh tables and checkpoints.
+    generation: int = 0
 
     def table(self, namespace: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{namespace}/{name}"
+        if namespace == "bronze" or self.generation == 0:
+            return f"{self.root.rstrip('/')}/{namespace}/{name}"
+        return f"{self.root.rstrip('/')}/{namespace}/gen={self.generation}/{name}"
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/_checkpoints/{name}"
+        if name == "bronze" or self.generation == 0:
+            return f"{self.root.rstrip('/')}/_checkpoints/{name}"
+        return f"{self.root.rstrip('/')}/_checkpoints/gen={self.generation}/{name}"
+
+    def next_generation(self) -> "Lakehouse":
+        """The same bronze table with a fresh, empty silver and gold generation."""
+        return Lakehouse(self.root, self.generation + 1)
 
     @property
     def bronze(self) -> str:

@@ -101,3 +101,30 @@ RETAIL_LINES = StructType(
     ]
 )
 RETAIL_COLUMNS = [f.name for f in RETAIL_LINES.fields]
+
+
+def _struct(fields: list[StructField]) -> StructType:
+    return StructType(fields)
+
+
+_ENVELOPE_FIELDS = [
+    StructField("raw_json", StringType()),
+    StructField("kafka_timestamp", TimestampType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("ingestion_timestamp", TimestampType()),
+]
+_LATENESS_FIELDS = [
+    StructField("event_ts", TimestampType()),
+    StructField("late_by_minutes", DoubleType()),
+    StructField("is_late", BooleanType()),
+]
+
+# Stored layouts, declared so that streams can read the tables as they grow.
+BRONZE = _struct(list(EVENT_PAYLOAD.fields) + _ENVELOPE_FIELDS)
+QUARANTINE = _struct(
+    list(BRONZE.fields)
+    + _LATENESS_FIELDS
+    + [StructField("is_invalid", BooleanType()), StructField("quarantine_reason", StringType())]
+)
+CLEAN = _struct([f for f in BRONZE.fields if f.name != "raw_json"] + _LATENESS_FIELDS)

@@ -33,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
     """Batch ids with a committed folder under ``table``, ascending."""
     fs, hpath, jvm = _fs(spark, table)
