@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import checks
-from larder.operators.history import scd2_apply, seed_dimension
-from larder.plans.batch_build import build_and_check
+from larder.plans.batch_build import BuiltTables, build_all, build_and_check
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.layers import feed_layers
 from larder.plans.quality_report import full_check_report, not_null_checks
@@ -18,10 +17,16 @@ def _versions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PRODUCT_VERSIONS)
 
 
-def _built(spark: SparkSession, folder: str):
-    layers = feed_layers(spark, folder)
-    dimension = scd2_apply(seed_dimension(read_table(spark, folder, PRODUCT_SEED)), layers.clean)
-    return layers, dimension
+def _built(spark: SparkSession, folder: str, job: str) -> BuiltTables:
+    """Write every table once, then hand back DataFrames reading the stored tables.
+
+    Checks that span several tables then scan stored Parquet instead of
+    recomputing the feed chain once per check.
+    """
+    lake = Lakehouse(new_run_folder(spark, job))
+    return build_all(
+        spark, read_feed(spark, folder), read_table(spark, folder, PRODUCT_SEED), lake, register=False
+    )
 
 
 def check_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,19 +71,16 @@ def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten not-null checks as violation counts."""
-    layers, dimension = _built(spark, folder)
-    return not_null_checks(
-        layers.clean, layers.quarantine, layers.stock, dimension, layers.alerts, layers.summary
-    )
+    """The ten not-null checks over the built tables, as violation counts."""
+    t = _built(spark, folder, "check_not_null")
+    return not_null_checks(t.clean, t.quarantine, t.stock, t.dimension, t.alerts, t.summary)
 
 
 def check_report(spark: SparkSession, folder: str) -> DataFrame:
     """All eighteen checks over the built tables, one row per check."""
-    layers, dimension = _built(spark, folder)
+    t = _built(spark, folder, "check_report")
     return full_check_report(
-        layers.bronze, layers.clean, layers.quarantine, layers.stock, dimension,
-        layers.alerts, layers.summary,
+        t.bronze, t.clean, t.quarantine, t.stock, t.dimension, t.alerts, t.summary
     )
 
 
