@@ -111,8 +111,20 @@ def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = O
         (F.col("is_current") & ~F.col("_closes")).alias("is_current"),
         "_closes",
     )
-    still_current = updated.filter(F.col("is_current")).select("product_id").distinct()
-    opened = latest.join(still_current, "product_id", "left_anti").select(
+    # A product keeps a current version when one of its current rows is not
+    # closed: it started after the update or already has the update's price.
+    stays_current = dimension.select(
+        F.col("product_id").alias("_d_product"),
+        F.col("is_current").alias("_d_current"),
+        F.col("effective_start_ts").alias("_d_start"),
+        F.col("unit_price").alias("_d_price"),
+    )
+    survivor = (
+        (F.col("_d_product") == F.col("product_id"))
+        & F.coalesce(F.col("_d_current"), F.lit(False))
+        & ((F.col("_d_start") > F.col("event_ts")) | F.col("_d_price").eqNullSafe(F.col("unit_price")))
+    )
+    opened = latest.join(stays_current, survivor, "left_anti").select(
         "product_id",
         "product_description",
         "unit_price",

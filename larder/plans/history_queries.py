@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.config import HISTORY_PAGE_ROWS
 from larder.functions import utc_day
 from larder.operators import history as H
+from larder.operators.quality import keep_first
 from larder.plans.layers import feed_layers
 from larder.plans.workspace import new_run_folder
 from larder.sources.store import SnapshotTable
@@ -82,11 +83,21 @@ def dim_product_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) -> list[tuple[int, DataFrame]]:
     """Price updates split into one batch per UTC broker day, ascending (ids from 1).
 
-    The updates are staged once, partitioned by day, so each batch reads only
-    its own folder.  Only the list of days (one row per day) reaches the driver.
+    A step uses only each product's latest update of its batch, so the staged
+    table keeps just that row per product and day (a top-1 window that Spark
+    limits per partition before the shuffle).  It is written partitioned by
+    day, so each batch reads only its own folder.  Only the list of days (one
+    row per day) reaches the driver.
     """
-    updates = H.price_updates(clean).withColumn("day", utc_day(F.col("kafka_timestamp")))
-    updates.write.mode("overwrite").partitionBy("day").parquet(staging)
+    updates = H.price_updates(clean).filter(F.col("event_ts").isNotNull()).select(
+        "event_type", "product_id", "product_description", "new_price", "event_ts",
+        "kafka_timestamp", "partition", "offset",
+        utc_day(F.col("kafka_timestamp")).alias("day"),
+    )
+    newest_first = [F.desc(c) for c in ("event_ts", "kafka_timestamp", "partition", "offset")]
+    keep_first(updates, ["product_id", "day"], newest_first).write.mode("overwrite").partitionBy(
+        "day"
+    ).parquet(staging)
     staged = spark.read.parquet(staging)
     days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
     return [(i + 1, staged.filter(F.col("day") == d).drop("day")) for i, d in enumerate(days)]
