@@ -4,8 +4,10 @@
     reference  --lines DIR  --out DIR   clean retail lines, write catalogue and warehouse CSV files
     stream     --tables DIR --out DIR   run the chained streams once (process the backlog, stop)
 
-The session is taken from the environment (``spark-submit`` settings); the
-only setting read here is the time zone, pinned to UTC for event times.
+The session is taken from the environment (``spark-submit`` settings); shuffle
+partitions and adaptive execution are sized to the input folder
+(:mod:`larder.sizing`) unless the cluster already set them, and the session
+time zone is pinned to UTC for event times.
 """
 
 from __future__ import annotations
@@ -19,14 +21,21 @@ from larder.plans.batch_build import build_and_check
 from larder.plans.catalogue_queries import prepare_reference_data
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.quality_report import ChecksFailed, raise_on_failure
+from larder.sizing import apply_settings, folder_bytes, recommended_settings
 from larder.sources.tables import PRODUCT_SEED, RETAIL_LINES, read_feed, read_table, table_path
 from larder.streaming import jobs as J
 from larder.streaming.queries import run_chain
 
 
-def _session() -> SparkSession:
+def _session(input_folder: str) -> SparkSession:
     spark = SparkSession.builder.appName("larder").getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    cores = spark.sparkContext.defaultParallelism
+    settings = recommended_settings(folder_bytes(spark, input_folder), cores)
+    # Partition counts and the state store follow the input; a cluster that
+    # chose its own keeps them.
+    apply_settings(spark, settings, keep_existing=(
+        "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass",
+    ))
     return spark
 
 
@@ -41,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--lines", required=True)
     p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
-    spark = _session()
+    spark = _session(args.lines if args.job == "reference" else args.tables)
     if args.job == "build":
         report = build_and_check(
             spark, read_feed(spark, args.tables), read_table(spark, args.tables, PRODUCT_SEED),

@@ -246,3 +246,46 @@ def check_report(checks: list[tuple[str, DataFrame]], null_tables: DataFrame | N
         out = out.unionByName(p)
     return out
 
+
+
+def warehouse_country_mismatches(clean: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Movement counts whose country differs from the warehouse list, per warehouse and spelling.
+
+    Movements are counted per (warehouse, country as sent) first, which
+    combines partially before the shuffle; only those few groups meet the
+    warehouse list.  Warehouses missing from the list appear with a NULL
+    ``listed_country``.
+    """
+    sent = (
+        clean.filter((F.col("event_type") == "inventory_movement") & F.col("warehouse_id").isNotNull())
+        .groupBy("warehouse_id", "warehouse_country")
+        .agg(F.count(F.lit(1)).alias("movements"))
+    )
+    listed = warehouses.select("warehouse_id", F.col("country").alias("listed_country"))
+    return (
+        sent.join(listed, "warehouse_id", "left")
+        .filter(~F.col("warehouse_country").eqNullSafe(F.col("listed_country")))
+        .select(
+            "warehouse_id",
+            "listed_country",
+            F.col("warehouse_country").alias("feed_country"),
+            "movements",
+        )
+    )
+
+
+def unknown_products(clean: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Clean events per product id that the catalogue does not list.
+
+    Events are counted per product first (partial aggregation keeps a hot
+    product cheap), then anti-joined with the catalogue codes.
+    """
+    per_product = clean.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count_if(F.col("event_type") == "inventory_movement").alias("movements"),
+        F.count_if(F.col("event_type") == "price_update").alias("price_updates"),
+        F.count(F.lit(1)).alias("events"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        F.max("kafka_timestamp").alias("last_seen"),
+    )
+    codes = catalogue.select(F.col("StockCode").alias("product_id"))
+    return per_product.join(codes, "product_id", "left_anti")

@@ -10,7 +10,7 @@ from larder.plans.lakehouse import Lakehouse
 from larder.plans.layers import feed_layers
 from larder.plans.quality_report import full_check_report, not_null_checks
 from larder.plans.workspace import new_run_folder
-from larder.sources.tables import PRODUCT_SEED, PRODUCT_VERSIONS, read_feed, read_table
+from larder.sources.tables import PRODUCT_SEED, PRODUCT_VERSIONS, WAREHOUSES, read_feed, read_table
 
 
 def _versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +90,17 @@ def full_build_and_checks(spark: SparkSession, folder: str) -> DataFrame:
     return build_and_check(
         spark, read_feed(spark, folder), read_table(spark, folder, PRODUCT_SEED), lake
     )
+
+
+def warehouse_country_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed country spellings that differ from the warehouse list, with movement counts."""
+    return checks.warehouse_country_mismatches(
+        feed_layers(spark, folder).clean, read_table(spark, folder, WAREHOUSES)
+    )
+
+
+def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events of products the catalogue does not list, per product."""
+    return checks.unknown_products(
+        feed_layers(spark, folder).clean, read_table(spark, folder, PRODUCT_SEED)
+    )

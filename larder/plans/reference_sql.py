@@ -339,3 +339,26 @@ WAREHOUSE_LIST_FROM_LINES = "WITH freq AS (" + COUNTRY_FREQUENCY + """)
 SELECT printf('WH-%02d', row_number() OVER (ORDER BY n DESC, Country)) AS warehouse_id, Country AS country
 FROM freq ORDER BY n DESC, Country LIMIT 8
 """
+
+# Data-quality reports against the reference tables.
+WAREHOUSE_COUNTRY_MISMATCHES = FEED_LAYERS + """,
+sent AS (
+    SELECT warehouse_id, warehouse_country, CAST(count(*) AS BIGINT) AS movements
+    FROM clean WHERE event_type = 'inventory_movement' AND warehouse_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT s.warehouse_id, w.country AS listed_country, s.warehouse_country AS feed_country, s.movements
+FROM sent s LEFT JOIN warehouse_list w USING (warehouse_id)
+WHERE s.warehouse_country IS DISTINCT FROM w.country
+"""
+
+UNKNOWN_PRODUCTS = FEED_LAYERS + """
+SELECT product_id,
+       CAST(count(*) FILTER (WHERE event_type = 'inventory_movement') AS BIGINT) AS movements,
+       CAST(count(*) FILTER (WHERE event_type = 'price_update') AS BIGINT) AS price_updates,
+       CAST(count(*) AS BIGINT) AS events,
+       min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
+FROM clean
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT StockCode FROM product_seed)
+GROUP BY product_id
+"""

@@ -51,6 +51,8 @@ CASES = [
     (cq.product_catalogue, R.PRODUCT_CATALOGUE, ()),
     (cq.country_frequency, R.COUNTRY_FREQUENCY, ()),
     (cq.warehouse_list_from_lines, R.WAREHOUSE_LIST_FROM_LINES, ()),
+    (kq.warehouse_country_mismatches, R.WAREHOUSE_COUNTRY_MISMATCHES, ()),
+    (kq.unknown_products, R.UNKNOWN_PRODUCTS, ()),
 ]
 
 
