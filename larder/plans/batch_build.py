@@ -15,8 +15,8 @@ from larder.config import LOW_STOCK_THRESHOLD
 from larder.operators.bronze import bronze_from_feed
 from larder.operators.history import scd2_apply, seed_dimension
 from larder.operators.quality import clean_events, flag_events, quarantine
-from larder.operators.stock import low_stock_alerts, quarantine_summary, stock_levels
-from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_table
+from larder.operators.stock import stock_levels
+from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_marts, register_table
 from larder.plans.quality_report import full_check_report
 from larder.sources.store import write_table
 
@@ -69,10 +69,7 @@ def build_all(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake:
         bronze = register_table(spark, "bronze.inventory_events_raw", lake.bronze)
         quarantined = register_table(spark, "silver.inventory_events_quarantine", lake.quarantine)
         clean = register_table(spark, "silver.inventory_events", lake.clean)
-    alerts = low_stock_alerts(stock, threshold)
-    summary = quarantine_summary(quarantined)
-    alerts.createOrReplaceTempView("low_stock_alerts")
-    summary.createOrReplaceTempView("quarantine_summary")
+    alerts, summary = register_marts(spark, stock, quarantined, threshold)
     return BuiltTables(bronze, quarantined, clean, stock, dimension, alerts, summary)
 
 

@@ -16,7 +16,6 @@ from larder.plans.batch_build import build_feed_tables, build_stock
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.workspace import new_run_folder
 from larder.operators.bronze import encode_events as encode
-from larder.operators.bronze import reparse
 from larder.plans.layers import feed_layers
 from larder.sources.tables import read_feed
 
@@ -115,11 +114,6 @@ def encode_events(spark: SparkSession, folder: str) -> DataFrame:
     return encode(feed_layers(spark, folder).bronze)
 
 
-def reparse_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows parsed again from the kept payload, with the ``channel`` field."""
-    return reparse(feed_layers(spark, folder).bronze)
-
-
 def feed_day_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """First and last broker time of the feed (used to plan incremental runs)."""
     return feed_layers(spark, folder).bronze.agg(

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.config import LOW_STOCK_THRESHOLD
+from larder.operators.stock import low_stock_alerts, quarantine_summary
 from larder.sources.store import SnapshotTable
 
 
@@ -72,3 +74,12 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
+
+
+def register_marts(spark: SparkSession, stock: DataFrame, quarantined: DataFrame, threshold: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Expose the low-stock and quarantine-summary marts as views over the stored tables."""
+    alerts = low_stock_alerts(stock, LOW_STOCK_THRESHOLD if threshold is None else threshold)
+    summary = quarantine_summary(quarantined)
+    alerts.createOrReplaceTempView("low_stock_alerts")
+    summary.createOrReplaceTempView("quarantine_summary")
+    return alerts, summary

@@ -128,3 +128,10 @@ QUARANTINE = _struct(
     + [StructField("is_invalid", BooleanType()), StructField("quarantine_reason", StringType())]
 )
 CLEAN = _struct([f for f in BRONZE.fields if f.name != "raw_json"] + _LATENESS_FIELDS)
+
+# Bronze re-parsed under the payload revision with ``channel``.
+REPARSED = _struct(
+    [StructField("partition", IntegerType()), StructField("offset", LongType())]
+    + list(EVENT_PAYLOAD_WITH_CHANNEL.fields)
+    + [StructField("raw_json", StringType()), StructField("kafka_timestamp", TimestampType())]
+)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.config import CLEAN_WATERMARK_DELAY
-from larder.operators.bronze import RECORD_KEY, bronze_records
+from larder.operators.bronze import RECORD_KEY, bronze_records, reparse
 from larder.operators.history import scd2_apply
 from larder.operators.quality import deduplicate_events, flag_events, quarantine, valid_events
 from larder.operators.stock import stock_levels
@@ -216,6 +216,17 @@ def start_dimension(spark: SparkSession, lake: Lakehouse, trigger: Trigger = Tri
     return trigger.apply(writer).start()
 
 
+def start_reparse(spark: SparkSession, lake: Lakehouse, target: str, checkpoint_name: str = "bronze_reparsed",
+                  trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Re-parse the kept payload of bronze under the newer schema into a new table.
+
+    Reads bronze as a stream with its own checkpoint and appends to ``target``;
+    the old table is only read.
+    """
+    bronze = read_table_stream(spark, lake.bronze, BRONZE)
+    return _append_files(reparse(bronze), target, lake.checkpoint(checkpoint_name), trigger, checkpoint_name)
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Valid rows the query's stateful operators dropped as too late, over its progress."""
     total = 0

@@ -12,7 +12,7 @@ from larder.operators.history import seed_dimension
 from larder.operators.stock import low_stock_alerts
 from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_table
 from larder.plans.workspace import new_run_folder
-from larder.schemas import BRONZE, QUARANTINE
+from larder.schemas import BRONZE, QUARANTINE, REPARSED
 from larder.sources.store import BatchAppendTable
 from larder.sources.tables import FEED, PRODUCT_SEED, read_table, table_path
 from larder.streaming import jobs as J
@@ -129,3 +129,12 @@ def silver_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     J.run(J.start_clean(spark, lake))
     fresh = rebuild_silver(spark, lake)
     return J.stored_rows(spark, fresh.quarantine, QUARANTINE)
+
+
+def reparse_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze re-parsed with the ``channel`` field into a new table, on a new checkpoint."""
+    lake = _lake(spark, "reparse_bronze")
+    run_bronze(spark, folder, lake)
+    target = lake.table("bronze", "inventory_events_raw_v2")
+    J.run(J.start_reparse(spark, lake, target))
+    return spark.read.schema(REPARSED).parquet(target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from larder.plans import catalogue_queries as cq
@@ -61,9 +63,8 @@ def test_query_matches_reference_sql(spark, tables, query, sql, drop):
     assert_same_rows(query(spark, tables), sql, tables, drop)
 
 
-@pytest.mark.parametrize("query,sql,drop", CASES[:6] + CASES[18:25], ids=[c[0].__name__ for c in CASES[:6] + CASES[18:25]])
+@pytest.mark.parametrize("query,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql_on_odd_rows(spark, query, sql, drop):
-    import os
-
+    """The same on the small tables with NULLs, repeated rows and repeated keys."""
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(query(spark, odd), sql, odd, drop)

@@ -70,3 +70,22 @@ def test_bronze_stream_rerun_adds_nothing(spark, tmp_path, deliveries):
     for _ in range(3):
         J.run(J.start_bronze(J.read_feed_stream(spark, landing), lake))
     assert J.stored_rows(spark, lake.bronze, BRONZE).count() == len(day1) - 1
+
+
+def test_reparse_writes_a_new_table_and_leaves_bronze_alone(spark, tmp_path, deliveries):
+    from larder.schemas import PAYLOAD_FIELDS, REPARSED
+
+    day1, _ = deliveries
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    _deliver(spark, landing, day1)
+    J.run(J.start_bronze(J.read_feed_stream(spark, landing), lake))
+    before = J.stored_rows(spark, lake.bronze, BRONZE).collect()
+    target = lake.table("bronze", "inventory_events_raw_v2")
+    J.run(J.start_reparse(spark, lake, target))
+    J.run(J.start_reparse(spark, lake, target))  # restart: nothing new
+    reparsed = spark.read.schema(REPARSED).parquet(target)
+    shared = ["partition", "offset", *PAYLOAD_FIELDS, "raw_json", "kafka_timestamp"]
+    bronze_now = J.stored_rows(spark, lake.bronze, BRONZE)
+    assert bronze_now.count() == len(before)
+    assert reparsed.count() == len(before)
+    assert reparsed.select(*shared).exceptAll(bronze_now.select(*shared)).count() == 0
