@@ -201,8 +201,7 @@ SELECT event_id FROM clean WHERE movement_type = 'RESTOCK' AND quantity_change <
 """
 
 # Price dimension seeded from the catalogue file, then one type-2 step with all updates.
-DIMENSION_STEP = FEED_LAYERS + r""",
-seed AS (
+SEED_FROM_CATALOGUE = r"""
     SELECT StockCode AS product_id, description AS product_description,
         CASE WHEN regexp_full_match(unit_price, ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *')
              THEN CAST(trim(unit_price) AS DOUBLE) END AS unit_price,
@@ -210,7 +209,18 @@ seed AS (
         TIMESTAMPTZ '9999-12-31 23:59:59+00' AS effective_end_ts,
         true AS is_current
     FROM product_seed
-),
+"""
+
+STORED_VERSIONS = """
+    SELECT product_id, product_description, unit_price, effective_start_ts, effective_end_ts, is_current
+    FROM product_versions
+"""
+
+
+def dimension_step(start: str) -> str:
+    """The feed layers, then ``seed`` (the starting dimension) and one type-2 step as ``backfill``."""
+    return FEED_LAYERS + """,
+seed AS (""" + start + """),
 updates AS (
     SELECT * FROM clean WHERE event_type = 'price_update' AND new_price IS NOT NULL AND event_ts IS NOT NULL
 ),
@@ -246,6 +256,10 @@ backfill AS (
 )
 """
 
+
+DIMENSION_STEP = dimension_step(SEED_FROM_CATALOGUE)
+SCD2_APPLY_TO_EXISTING = dimension_step(STORED_VERSIONS) + "SELECT * FROM backfill"
+
 DIM_PRODUCT_SEED = DIMENSION_STEP + "SELECT * FROM seed"
 LATEST_PRICE_UPDATE = DIMENSION_STEP + "SELECT * FROM latest"
 SCD2_EXPIRED_VERSIONS = DIMENSION_STEP + "SELECT * EXCLUDE (closes) FROM updated WHERE closes"
@@ -362,3 +376,11 @@ FROM clean
 WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT StockCode FROM product_seed)
 GROUP BY product_id
 """
+
+CATALOGUE_TO_DIM_SEED = "WITH catalogue AS (" + PRODUCT_CATALOGUE + """)
+SELECT StockCode AS product_id, description AS product_description, unit_price,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS effective_start_ts,
+       TIMESTAMPTZ '9999-12-31 23:59:59+00' AS effective_end_ts,
+       true AS is_current
+FROM catalogue
+"""
