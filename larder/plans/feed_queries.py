@@ -7,7 +7,6 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import audits
 from larder.operators.stock import low_stock_alerts as alerts_view
@@ -114,13 +113,6 @@ def encode_events(spark: SparkSession, folder: str) -> DataFrame:
     return encode(feed_layers(spark, folder).bronze)
 
 
-def feed_day_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """First and last broker time of the feed (used to plan incremental runs)."""
-    return feed_layers(spark, folder).bronze.agg(
-        F.min("kafka_timestamp").alias("first"), F.max("kafka_timestamp").alias("last")
-    )
-
-
 def feed_to_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Feed to alerts as one batch run, writing bronze, quarantine, clean and stock."""
     lake = Lakehouse(new_run_folder(spark, "feed_to_low_stock_alerts"))

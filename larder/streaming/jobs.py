@@ -30,7 +30,7 @@ from larder.operators.history import scd2_apply
 from larder.operators.quality import deduplicate_events, flag_events, quarantine, valid_events
 from larder.operators.stock import stock_levels
 from larder.plans.lakehouse import Lakehouse
-from larder.schemas import BRONZE, CLEAN, FEED, QUARANTINE
+from larder.schemas import BRONZE, CLEAN, FEED
 from larder.sources.store import BatchAppendTable, is_file
 
 # Copies of one bus record carry the same broker time; state for the record
@@ -240,7 +240,3 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 def stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a table written by a file sink or batch-id folders."""
     return spark.read.schema(schema).parquet(path)
-
-
-def stored_stock(spark: SparkSession, lake: Lakehouse) -> DataFrame | None:
-    return lake.stock_snapshots(spark).read()

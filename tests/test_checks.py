@@ -99,3 +99,10 @@ def test_check_report_counts_violations(spark):
     )
     got = {r["check_name"]: (r["violations"], r["passed"]) for r in report.collect()}
     assert got == {"not_null.clean.event_id": (1, False), "unique": (1, False)}
+
+
+def test_not_null_returns_the_null_rows(spark):
+    df = spark.createDataFrame([("a", 1), (None, 2), (None, 3)], "event_id string, n int")
+    assert sorted(r["n"] for r in checks.not_null(df, "event_id").collect()) == [2, 3]
+    assert checks.accepted_values(spark.createDataFrame([("audit",), ("price_update",), (None,)], "event_type string"),
+                                  "event_type").collect()[0]["event_type"] == "audit"
