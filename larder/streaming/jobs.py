@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.config import CLEAN_WATERMARK_DELAY
@@ -33,6 +34,9 @@ from larder.plans.lakehouse import Lakehouse
 from larder.schemas import BRONZE, CLEAN, FEED
 from larder.sources.store import BatchAppendTable, is_file
 
+# Name of the per-batch count of rows reaching a sink, in the query progress.
+WRITTEN_METRIC = "rows_written"
+
 # Copies of one bus record carry the same broker time; state for the record
 # key is kept this long behind the newest broker time seen.
 RECORD_DEDUP_DELAY = "1 day"
@@ -135,7 +139,8 @@ def start_clean_watermarked(spark: SparkSession, lake: Lakehouse, trigger: Trigg
     bronze = read_table_stream(spark, lake.bronze, BRONZE)
     valid = valid_events(flag_events(bronze))
     deduped = valid.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
-    return _append_files(deduped, lake.clean, lake.checkpoint("clean"), trigger, "clean")
+    written = deduped.observe(WRITTEN_METRIC, F.count(F.lit(1)).alias("rows"))
+    return _append_files(written, lake.clean, lake.checkpoint("clean"), trigger, "clean")
 
 
 def clean_batch_writer(spark: SparkSession, path: str):
@@ -227,14 +232,20 @@ def start_reparse(spark: SparkSession, lake: Lakehouse, target: str, checkpoint_
     return _append_files(reparse(bronze), target, lake.checkpoint(checkpoint_name), trigger, checkpoint_name)
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Valid rows the query's stateful operators dropped as too late, over its progress."""
-    total = 0
+def run_counts(query: StreamingQuery) -> dict[str, int]:
+    """Rows read, rows written and rows dropped behind the watermark over a query's progress.
+
+    Covers the batches of the current run (the progress the query keeps).
+    """
+    read = written = dropped = 0
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
+        read += int(progress["numInputRows"] or 0)
+        observed = (progress.get("observedMetrics") or {}).get(WRITTEN_METRIC)
+        if observed is not None:
+            written += int(observed["rows"] or 0)
+        for op in progress.get("stateOperators") or []:
+            dropped += int(op.get("numRowsDroppedByWatermark") or 0)
+    return {"rows_read": read, "rows_written": written, "dropped_by_watermark": dropped}
 
 
 def stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -12,7 +12,7 @@ from larder.operators.history import seed_dimension
 from larder.operators.stock import low_stock_alerts
 from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_table
 from larder.plans.workspace import new_run_folder
-from larder.schemas import BRONZE, QUARANTINE, REPARSED
+from larder.schemas import BRONZE, CLEAN, QUARANTINE, REPARSED
 from larder.sources.store import BatchAppendTable
 from larder.sources.tables import FEED, PRODUCT_SEED, read_table, table_path
 from larder.streaming import jobs as J
@@ -32,8 +32,6 @@ def run_bronze(spark: SparkSession, folder: str, lake: Lakehouse) -> None:
 
 def clean_table(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """The exact clean table written by :func:`larder.streaming.jobs.start_clean`."""
-    from larder.schemas import CLEAN
-
     table = BatchAppendTable(spark, lake.clean).read(schema=CLEAN)
     if table is None:
         return spark.createDataFrame([], CLEAN)
@@ -57,8 +55,6 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean table as a stream with a three-hour event-time watermark and id dedup within it."""
-    from larder.schemas import CLEAN
-
     lake = _lake(spark, "stream_clean")
     run_bronze(spark, folder, lake)
     J.run(J.start_clean_watermarked(spark, lake))

@@ -7,10 +7,11 @@ from datetime import timedelta
 import pytest
 
 from larder.operators.bronze import bronze_from_feed
-from larder.operators.quality import clean_events, flag_events, quarantine
+from larder.operators.quality import clean_events, flag_events, quarantine, valid_events
 from larder.operators.stock import stock_levels
 from larder.plans.lakehouse import Lakehouse
-from larder.schemas import BRONZE, FEED, QUARANTINE
+from larder.schemas import BRONZE, CLEAN, FEED, QUARANTINE
+from larder.sources.store import BatchAppendTable
 from larder.streaming import jobs as J
 from larder.streaming.queries import clean_table, run_chain
 from tests.helpers import T0, movement, price_update, record
@@ -89,3 +90,44 @@ def test_reparse_writes_a_new_table_and_leaves_bronze_alone(spark, tmp_path, del
     assert bronze_now.count() == len(before)
     assert reparsed.count() == len(before)
     assert reparsed.select(*shared).exceptAll(bronze_now.select(*shared)).count() == 0
+
+
+def test_a_batch_that_fails_after_writing_is_redone_without_duplicates(spark, tmp_path, deliveries):
+    """Crash the clean sink after it wrote its rows, before Spark commits the batch; then restart."""
+    day1, day2 = deliveries
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    _deliver(spark, landing, day1)
+    _deliver(spark, landing, day2)
+    J.run(J.start_bronze(J.read_feed_stream(spark, landing), lake))
+
+    write = J.clean_batch_writer(spark, lake.clean)
+
+    def crash_after_write(batch, batch_id):
+        write(batch, batch_id)
+        raise RuntimeError("simulated loss of the job after the write")
+
+    bronze = J.read_table_stream(spark, lake.bronze, BRONZE)
+    failing = (
+        valid_events(flag_events(bronze)).writeStream.foreachBatch(crash_after_write)
+        .option("checkpointLocation", lake.checkpoint("clean")).trigger(availableNow=True).start()
+    )
+    with pytest.raises(Exception):
+        failing.awaitTermination()
+    assert BatchAppendTable(spark, lake.clean).batches()  # the rows of the failed batch are on disk
+    J.run(J.start_clean(spark, lake))                     # restart on the same checkpoint
+    stored = BatchAppendTable(spark, lake.clean).read(schema=CLEAN)
+    expected = clean_events(flag_events(bronze_from_feed(spark.createDataFrame(day1 + day2, FEED))))
+    assert stored.count() == expected.count()
+    assert _drop_time(stored).exceptAll(_drop_time(expected)).count() == 0
+
+
+def test_stock_snapshot_of_a_retried_batch_is_not_rewritten(spark, tmp_path, deliveries):
+    day1, _ = deliveries
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    _deliver(spark, landing, day1)
+    run_chain(spark, J.read_feed_stream(spark, landing), lake)
+    snapshots = lake.stock_snapshots(spark)
+    first = snapshots.read().collect()
+    batch = snapshots.batches()[-1]
+    assert not snapshots.commit(spark.createDataFrame([], snapshots.read().schema), batch)
+    assert sorted(map(tuple, snapshots.read().collect())) == sorted(map(tuple, first))
