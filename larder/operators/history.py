@@ -79,12 +79,15 @@ def latest_price_update(updates: DataFrame) -> DataFrame:
     )
 
 
-def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = OPEN_END):
+def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = OPEN_END,
+                 skip_stale: bool = True):
     """Apply one step and return ``(updated_rows, closed_rows, opened_rows)``.
 
     ``updated_rows`` is every existing row after the step (closed ones with
     their new end), ``closed_rows`` those the step closed and ``opened_rows``
-    the new current versions.
+    the new current versions.  With ``skip_stale=False`` an update older than
+    the current version still closes it (ending it before it started) and
+    becomes current, which is how an unguarded merge behaves.
     """
     u = latest.select(
         "product_id",
@@ -93,10 +96,11 @@ def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = O
         F.col("event_ts").alias("_u_ts"),
     )
     joined = dimension.join(u, "product_id", "left")
+    started = (F.col("effective_start_ts") <= F.col("_u_ts")) if skip_stale else F.lit(True)
     closes = (
         F.col("is_current")
         & F.col("_u_ts").isNotNull()
-        & (F.col("effective_start_ts") <= F.col("_u_ts"))
+        & started
         & ~F.col("unit_price").eqNullSafe(F.col("_u_price"))
     )
     marked = joined.withColumn("_closes", F.coalesce(closes, F.lit(False)))
@@ -119,10 +123,13 @@ def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = O
         F.col("effective_start_ts").alias("_d_start"),
         F.col("unit_price").alias("_d_price"),
     )
+    not_closed = F.col("_d_price").eqNullSafe(F.col("unit_price"))
+    if skip_stale:
+        not_closed = (F.col("_d_start") > F.col("event_ts")) | not_closed
     survivor = (
         (F.col("_d_product") == F.col("product_id"))
         & F.coalesce(F.col("_d_current"), F.lit(False))
-        & ((F.col("_d_start") > F.col("event_ts")) | F.col("_d_price").eqNullSafe(F.col("unit_price")))
+        & not_closed
     )
     opened = latest.join(stays_current, survivor, "left_anti").select(
         "product_id",
@@ -136,10 +143,12 @@ def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = O
     return updated.select(*DIMENSION_COLUMNS), closed, opened
 
 
-def scd2_apply(dimension: DataFrame, updates: DataFrame, open_end: datetime = OPEN_END) -> DataFrame:
+def scd2_apply(dimension: DataFrame, updates: DataFrame, open_end: datetime = OPEN_END,
+               skip_stale: bool = True) -> DataFrame:
     """The dimension after applying one batch of (clean) price updates."""
     updated, _, opened = scd2_changes(
-        dimension.select(*DIMENSION_COLUMNS), latest_price_update(price_updates(updates)), open_end
+        dimension.select(*DIMENSION_COLUMNS), latest_price_update(price_updates(updates)), open_end,
+        skip_stale,
     )
     return updated.unionByName(opened)
 

@@ -101,6 +101,17 @@ def test_an_update_older_than_the_current_version_is_skipped(spark, seeded):
         ("p", 10.0, T0, T2, False), ("p", 15.0, T2, END, True)]
 
 
+def test_without_the_stale_guard_an_old_update_ends_a_version_before_it_started(spark, seeded):
+    from larder.operators import checks
+
+    newer = scd2_apply(seeded, _updates(spark, [(15.0, T2, "p")]))
+    newer = spark.createDataFrame(newer.collect(), DIMENSION)
+    unguarded = scd2_apply(newer, _updates(spark, [(12.0, T1, "p")], 1), skip_stale=False)
+    assert _rows(unguarded) == [
+        ("p", 10.0, T0, T2, False), ("p", 12.0, T1, END, True), ("p", 15.0, T2, T1, False)]
+    assert checks.overlapping_versions(unguarded).count() == 2
+
+
 def test_a_product_without_current_row_gets_one(spark):
     closed = _dim(spark, [("p", "MUG", 10.0, T0, T1, False)])
     assert _rows(_apply(spark, closed, [(12.0, T2, "p")])) == [
