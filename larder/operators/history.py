@@ -115,23 +115,12 @@ def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = O
         (F.col("is_current") & ~F.col("_closes")).alias("is_current"),
         "_closes",
     )
-    # A product keeps a current version when one of its current rows is not
-    # closed: it started after the update or already has the update's price.
-    stays_current = dimension.select(
-        F.col("product_id").alias("_d_product"),
-        F.col("is_current").alias("_d_current"),
-        F.col("effective_start_ts").alias("_d_start"),
-        F.col("unit_price").alias("_d_price"),
-    )
-    not_closed = F.col("_d_price").eqNullSafe(F.col("unit_price"))
-    if skip_stale:
-        not_closed = (F.col("_d_start") > F.col("event_ts")) | not_closed
-    survivor = (
-        (F.col("_d_product") == F.col("product_id"))
-        & F.coalesce(F.col("_d_current"), F.lit(False))
-        & not_closed
-    )
-    opened = latest.join(stays_current, survivor, "left_anti").select(
+    # Products that still have a current version after the step.  The
+    # distinct runs after the join (usually a broadcast of the one-row-per-
+    # product update side) and combines partially before its shuffle, so a
+    # product with a long history reaches the anti-join as a single row.
+    still_current = updated.filter(F.col("is_current")).select("product_id").distinct()
+    opened = latest.join(still_current, "product_id", "left_anti").select(
         "product_id",
         "product_description",
         "unit_price",
