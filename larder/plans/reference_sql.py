@@ -384,3 +384,14 @@ SELECT StockCode AS product_id, description AS product_description, unit_price,
        true AS is_current
 FROM catalogue
 """
+
+PRICE_HISTORY_FIRST30 = DIMENSION_STEP + """,
+history AS (
+    SELECT * FROM backfill
+    WHERE product_id IN (SELECT product_id FROM backfill GROUP BY product_id HAVING count(*) > 1)
+)
+SELECT * FROM history
+ORDER BY product_id, effective_start_ts, effective_end_ts, unit_price NULLS FIRST,
+         product_description NULLS FIRST, is_current
+LIMIT 30
+"""

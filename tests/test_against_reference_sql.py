@@ -11,7 +11,7 @@ from larder.plans import check_queries as kq
 from larder.plans import feed_queries as fq
 from larder.plans import history_queries as hq
 from larder.plans import reference_sql as R
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duckdb_rows, normalise
 
 CASES = [
     (fq.bronze_ingest, R.BRONZE_PAYLOAD, ("ingestion_timestamp",)),
@@ -44,6 +44,7 @@ CASES = [
     (hq.products_with_history, R.PRODUCTS_WITH_HISTORY, ()),
     (hq.dim_current_prices, R.DIM_CURRENT_PRICES, ()),
     (hq.price_as_of, R.PRICE_AS_OF, ()),
+    (hq.price_history_first30, R.PRICE_HISTORY_FIRST30, ()),
     (kq.check_one_current_per_product, R.CHECK_ONE_CURRENT_PER_PRODUCT, ()),
     (kq.check_overlapping_versions, R.CHECK_OVERLAPPING_VERSIONS, ()),
     (kq.check_version_gaps, R.CHECK_VERSION_GAPS, ()),
@@ -66,6 +67,12 @@ def test_query_matches_reference_sql(spark, tables, query, sql, drop):
     assert_same_rows(query(spark, tables), sql, tables, drop)
 
 
+def test_price_history_page_keeps_its_order(spark, tables):
+    got = hq.price_history_first30(spark, tables).collect()
+    _, want = duckdb_rows(R.PRICE_HISTORY_FIRST30, tables)
+    assert [normalise([r]) for r in got] == [normalise([r]) for r in want]
+
+
 @pytest.mark.parametrize("query,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql_on_odd_rows(spark, query, sql, drop):
     """The same on the small tables with NULLs, repeated rows and repeated keys."""
