@@ -2,7 +2,8 @@
 
 Parquet has no transactional replace or merge, so tables that are rewritten
 as a whole (stock, the price dimension) are kept as **snapshots**: one folder
-per batch id, committed by Spark's ``_SUCCESS`` marker.  Readers take the
+per batch id, committed by a marker file written once the write job has
+succeeded (clusters may switch Spark's own ``_SUCCESS`` file off).  Readers take the
 newest committed snapshot; a step for batch ``n`` builds on the newest
 snapshot before ``n`` and a batch id already committed is never rewritten,
 so a retried batch yields the same table.  The folder names are the record of
@@ -20,6 +21,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
+COMMIT_MARKER = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,7 +44,7 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
     for status in fs.listStatus(hpath):
         m = _BATCH_DIR.match(status.getPath().getName())
         if status.isDirectory() and m:
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
             if fs.exists(marker):
                 out.append(int(m.group(1)))
     return sorted(out)
@@ -52,6 +54,17 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
+def write_committed(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df``, then mark the folder committed.
+
+    A failed or interrupted write leaves no marker, so readers ignore the
+    folder and a retry overwrites it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    fs, _, jvm = _fs(df.sparkSession, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER), True).close()
+
+
 class SnapshotTable:
     """A table replaced in full per batch, kept as committed per-batch snapshots."""
 
@@ -79,7 +92,7 @@ class SnapshotTable:
         """
         if batch_id in self.batches():
             return False
-        df.write.mode("overwrite").parquet(batch_path(self.path, batch_id))
+        write_committed(df, batch_path(self.path, batch_id))
         return True
 
 
@@ -105,7 +118,7 @@ class BatchAppendTable:
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Write the rows of one micro-batch; a retry overwrites only its own folder."""
-        df.write.mode("overwrite").parquet(batch_path(self.path, batch_id))
+        write_committed(df, batch_path(self.path, batch_id))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
