@@ -131,3 +131,18 @@ def test_stock_snapshot_of_a_retried_batch_is_not_rewritten(spark, tmp_path, del
     batch = snapshots.batches()[-1]
     assert not snapshots.commit(spark.createDataFrame([], snapshots.read().schema), batch)
     assert sorted(map(tuple, snapshots.read().collect())) == sorted(map(tuple, first))
+
+
+def test_continuous_trigger_processes_new_files_until_stopped(spark, tmp_path, deliveries):
+    day1, day2 = deliveries
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    _deliver(spark, landing, day1)
+    query = J.start_bronze(J.read_feed_stream(spark, landing), lake, J.Trigger(processing_time="1 second"))
+    try:
+        query.processAllAvailable()
+        assert J.stored_rows(spark, lake.bronze, BRONZE).count() == len(day1) - 1
+        _deliver(spark, landing, day2)
+        query.processAllAvailable()
+        assert J.stored_rows(spark, lake.bronze, BRONZE).count() == len(day1) + len(day2) - 1
+    finally:
+        query.stop()
