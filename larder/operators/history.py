@@ -135,10 +135,19 @@ def scd2_changes(dimension: DataFrame, latest: DataFrame, open_end: datetime = O
 def scd2_apply(dimension: DataFrame, updates: DataFrame, open_end: datetime = OPEN_END,
                skip_stale: bool = True) -> DataFrame:
     """The dimension after applying one batch of (clean) price updates."""
-    updated, _, opened = scd2_changes(
-        dimension.select(*DIMENSION_COLUMNS), latest_price_update(price_updates(updates)), open_end,
-        skip_stale,
+    return scd2_apply_latest(
+        dimension, latest_price_update(price_updates(updates)), open_end, skip_stale
     )
+
+
+def scd2_apply_latest(dimension: DataFrame, latest: DataFrame, open_end: datetime = OPEN_END,
+                      skip_stale: bool = True) -> DataFrame:
+    """The dimension after one step, given at most one latest update per product.
+
+    ``latest`` has ``product_id, product_description, unit_price, event_ts``
+    (see :func:`latest_price_update`).
+    """
+    updated, _, opened = scd2_changes(dimension.select(*DIMENSION_COLUMNS), latest, open_end, skip_stale)
     return updated.unionByName(opened)
 
 

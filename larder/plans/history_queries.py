@@ -61,15 +61,19 @@ def scd2_new_versions(spark: SparkSession, folder: str) -> DataFrame:
     return _one_step(spark, folder)[2]
 
 
-def apply_batches(snapshots: SnapshotTable, batches: list[tuple[int, DataFrame]]) -> DataFrame:
-    """Apply clean-event batches in order, one committed snapshot per batch id.
-
-    Each step builds on the newest snapshot before its batch id, read back from
-    storage, so lineage stays short and a retried batch id is skipped.
+def apply_batches(snapshots: SnapshotTable, batches: list[tuple[int, DataFrame]],
+                  latest_only: bool = False) -> DataFrame:
+    """Apply batches in order, one committed snapshot per batch id.
+
+    A batch holds clean events, or with ``latest_only`` already one latest
+    update per product.  Each step builds on the newest snapshot before its
+    batch id, read back from storage, so lineage stays short and a retried
+    batch id is skipped.
     """
-    for batch_id, clean in batches:
+    for batch_id, batch in batches:
         previous = snapshots.read(before=batch_id)
-        snapshots.commit(H.scd2_apply(previous, clean), batch_id)
+        step = H.scd2_apply_latest(previous, batch) if latest_only else H.scd2_apply(previous, batch)
+        snapshots.commit(step, batch_id)
     return snapshots.read()
 
 
@@ -81,13 +85,14 @@ def dim_product_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) -> list[tuple[int, DataFrame]]:
-    """Price updates split into one batch per UTC broker day, ascending (ids from 1).
+    """Each product's latest price update per UTC broker day, one batch per day (ids from 1).
 
     A step uses only each product's latest update of its batch, so the staged
     table keeps just that row per product and day (a top-1 window that Spark
-    limits per partition before the shuffle).  It is written partitioned by
-    day, so each batch reads only its own folder.  Only the list of days (one
-    row per day) reaches the driver.
+    limits per partition before the shuffle), in the layout of
+    :func:`larder.operators.history.latest_price_update`.  It is written
+    partitioned by day, so each batch reads only its own folder.  Only the
+    list of days (one row per day) reaches the driver.
     """
     updates = H.price_updates(clean).filter(F.col("event_ts").isNotNull()).select(
         "event_type", "product_id", "product_description", "new_price", "event_ts",
@@ -95,9 +100,10 @@ def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) ->
         utc_day(F.col("kafka_timestamp")).alias("day"),
     )
     newest_first = [F.desc(c) for c in ("event_ts", "kafka_timestamp", "partition", "offset")]
-    keep_first(updates, ["product_id", "day"], newest_first).write.mode("overwrite").partitionBy(
-        "day"
-    ).parquet(staging)
+    latest = keep_first(updates, ["product_id", "day"], newest_first).select(
+        "product_id", "product_description", F.col("new_price").alias("unit_price"), "event_ts", "day"
+    )
+    latest.write.mode("overwrite").partitionBy("day").parquet(staging)
     staged = spark.read.parquet(staging)
     days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
     return [(i + 1, staged.filter(F.col("day") == d).drop("day")) for i, d in enumerate(days)]
@@ -108,7 +114,8 @@ def dim_product_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "dim_product_daily_batches")
     snapshots = SnapshotTable(spark, run + "/dim_product")
     snapshots.commit(_seed(spark, folder), 0)
-    return apply_batches(snapshots, daily_update_batches(spark, _clean(spark, folder), run + "/updates"))
+    batches = daily_update_batches(spark, _clean(spark, folder), run + "/updates")
+    return apply_batches(snapshots, batches, latest_only=True)
 
 
 def scd2_apply_to_existing(spark: SparkSession, folder: str) -> DataFrame:

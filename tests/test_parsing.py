@@ -104,3 +104,23 @@ def test_malformed_time_leaves_lateness_null(spark):
     p["event_timestamp"] = "2026-02-30T10:00:00+00:00"
     row = with_lateness(bronze_from_feed(feed(spark, [record(p, 1)]))).collect()[0]
     assert row["event_ts"] is None and row["late_by_minutes"] is None and row["is_late"] is None
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    from datetime import date
+
+    from larder.functions import utc_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2026-03-01 23:30:00",), ("2026-03-01T23:30:00-05:00",)], "s string")
+        rows = df.select(
+            F.unix_seconds(parse_event_time(F.col("s"))).alias("epoch"),
+            utc_day(parse_event_time(F.col("s"))).alias("day"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    first = int(datetime(2026, 3, 1, 23, 30, tzinfo=timezone.utc).timestamp())
+    assert [r["epoch"] for r in rows] == [first, first + 5 * 3600]
+    assert [r["day"] for r in rows] == [date(2026, 3, 1), date(2026, 3, 2)]
