@@ -4,25 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from larder.schemas import EVENT_PAYLOAD
 
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
-def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD) -> Column:
-    """Parse a JSON object into a struct of the declared fields.
+
+def _text_fields(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+
+
+def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_text: bool = True) -> Column:
+    """Parse a JSON object into a struct of the declared fields (text fields as variants).
 
     Parsing is permissive and never fails the job: fields are matched by exact
     name, a field that is absent, null or of the wrong JSON type is NULL on its
     own (a quantity sent as text or beyond 32 bits, a price sent as text), and
-    text that is not a complete JSON object yields all-NULL fields.  Bare
-    ``NaN`` prices are accepted and stay NaN.  Unknown fields are ignored.
+    text that is not a JSON object yields a NULL struct.  Bare ``NaN`` prices
+    are accepted and stay NaN.  Unknown fields are ignored.
+
+    With ``strict_text`` (the default) text fields come back as variants, to
+    be narrowed by :func:`payload_fields`; ``strict_text=False`` reads them
+    straight as text, which is about twice as fast but keeps the JSON text of
+    a number or object sent in place of text.
     """
-    return F.from_json(
-        raw_json,
-        schema,
-        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
+    if not strict_text:
+        return F.from_json(raw_json, schema, _JSON_OPTIONS)
+    text = _text_fields(schema)
+    as_read = StructType(
+        [StructField(f.name, VariantType() if f.name in text else f.dataType) for f in schema.fields]
     )
+    return F.from_json(raw_json, as_read, _JSON_OPTIONS)
+
+
+def payload_fields(parsed: str, schema: StructType = EVENT_PAYLOAD, strict_text: bool = True) -> list[Column]:
+    """The declared fields of a struct column made by :func:`parse_payload`.
+
+    A text field keeps its value only when the JSON value was a string.  Use
+    it in a projection after the one that parses, so each record is parsed
+    once however many fields are read.
+    """
+    text = _text_fields(schema) if strict_text else []
+    out = []
+    for f in schema.fields:
+        value = F.col(parsed).getField(f.name)
+        if f.name in text:
+            value = F.when(
+                F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string")
+            )
+        out.append(value.alias(f.name))
+    return out
 
 
 def encode_payload(columns: list[str]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions import encode_payload, parse_payload
+from larder.functions import encode_payload, parse_payload, payload_fields
 from larder.schemas import (
     BRONZE_COLUMNS,
     EVENT_PAYLOAD,
@@ -43,10 +43,12 @@ def parse_events(envelope: DataFrame) -> DataFrame:
     """Parse the eleven payload fields from ``raw_json`` beside the envelope.
 
     No row is dropped: a payload that is not a JSON object gives NULL fields.
+    The JSON is parsed in one projection and the fields are read in the next,
+    so each record is parsed once.
     """
     return envelope.select(
-        parse_payload(F.col("raw_json"), EVENT_PAYLOAD).alias("data"), *envelope.columns
-    ).select("data.*", *envelope.columns).select(*BRONZE_COLUMNS)
+        parse_payload(F.col("raw_json"), EVENT_PAYLOAD).alias("_payload"), *envelope.columns
+    ).select(*payload_fields("_payload", EVENT_PAYLOAD), *envelope.columns).select(*BRONZE_COLUMNS)
 
 
 def bronze_records(feed: DataFrame, ingestion_ts: Column | None = None) -> DataFrame:
@@ -75,17 +77,16 @@ def encode_events(bronze: DataFrame) -> DataFrame:
 
 def reparse(bronze: DataFrame) -> DataFrame:
     """Rebuild parsed rows from the kept raw payload under the payload schema with ``channel``."""
-    fields = [f.name for f in EVENT_PAYLOAD_WITH_CHANNEL.fields]
     return bronze.select(
         "partition",
         "offset",
-        parse_payload(F.col("raw_json"), EVENT_PAYLOAD_WITH_CHANNEL).alias("data"),
+        parse_payload(F.col("raw_json"), EVENT_PAYLOAD_WITH_CHANNEL).alias("_payload"),
         "raw_json",
         "kafka_timestamp",
     ).select(
         "partition",
         "offset",
-        *[F.col("data." + f).alias(f) for f in fields],
+        *payload_fields("_payload", EVENT_PAYLOAD_WITH_CHANNEL),
         "raw_json",
         "kafka_timestamp",
     )

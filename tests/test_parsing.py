@@ -30,6 +30,15 @@ def test_fields_of_the_wrong_type_are_null_on_their_own(spark):
     assert rows[4]["product_id"] == "café "
 
 
+def test_a_number_or_object_sent_as_text_is_null(spark):
+    rows = _bronze(spark, [
+        record(None, 1, raw='{"event_id": 12, "product_id": {"k": 1}, "event_type": ["x"], "movement_type": true}'),
+        record(None, 2, raw='{"event_id": "12", "product_id": "k", "warehouse_id": null}'),
+    ])
+    assert [rows[1][c] for c in ("event_id", "product_id", "event_type", "movement_type")] == [None] * 4
+    assert (rows[2]["event_id"], rows[2]["product_id"], rows[2]["warehouse_id"]) == ("12", "k", None)
+
+
 def test_text_that_is_not_a_json_object_gives_all_null_fields(spark):
     rows = _bronze(spark, [
         record(None, 1, raw='{"event_id": "a", "product_id": "p'),
