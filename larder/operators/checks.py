@@ -217,7 +217,7 @@ def version_gaps(dimension: DataFrame) -> DataFrame:
 
 
 def violation_count(name: str, violations: DataFrame) -> DataFrame:
-    """One report row for a check: its name, violation count and verdict."""
+    """One report row for a check: its name, violation count and whether it passed."""
     return violations.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(name).alias("check_name"),
         "violations",

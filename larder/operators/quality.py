@@ -70,7 +70,7 @@ def with_lateness(df: DataFrame, threshold_minutes: int = LATE_THRESHOLD_MINUTES
 
 
 def flag_events(bronze: DataFrame, threshold_minutes: int = LATE_THRESHOLD_MINUTES) -> DataFrame:
-    """Bronze rows with lateness columns and the validation verdict."""
+    """Bronze rows with lateness columns and the validation outcome."""
     return with_validation(with_lateness(bronze, threshold_minutes))
 
 
