@@ -54,3 +54,23 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
         )
         .select(*SUMMARY_COLUMNS)
     )
+
+
+def stock_by_warehouse(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Stock per product, description and warehouse, with the country from the warehouse list.
+
+    Rows that differ only in the country spelling sent by the feed are merged;
+    the country comes from the list (NULL for a warehouse it does not name).
+    The re-aggregation runs over stock rows, which combine partially before
+    the shuffle, and then meets the small warehouse list.
+    """
+    merged = stock.groupBy("product_id", "product_description", "warehouse_id").agg(
+        F.sum("quantity_on_hand").cast("long").alias("quantity_on_hand"),
+        F.sum("movement_count").cast("long").alias("movement_count"),
+        F.max("last_movement_ts").alias("last_movement_ts"),
+    )
+    listed = warehouses.select("warehouse_id", "country")
+    return merged.join(listed, "warehouse_id", "left").select(
+        "product_id", "product_description", "warehouse_id", "country",
+        "quantity_on_hand", "movement_count", "last_movement_ts",
+    )

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import audits
 from larder.operators.stock import low_stock_alerts as alerts_view
 from larder.operators.stock import quarantine_summary as summary_view
+from larder.operators.stock import stock_by_warehouse as stock_by_warehouse_view
 from larder.plans.batch_build import build_feed_tables, build_stock
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.workspace import new_run_folder
 from larder.operators.bronze import encode_events as encode
 from larder.plans.layers import feed_layers
-from larder.sources.tables import read_feed
+from larder.sources.tables import WAREHOUSES, read_feed, read_table
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,3 +130,10 @@ def feed_to_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     summary = summary_view(quarantined)
     summary.createOrReplaceTempView("quarantine_summary")
     return summary
+
+
+def stock_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock per product and warehouse, country taken from the warehouse list."""
+    return stock_by_warehouse_view(
+        feed_layers(spark, folder).stock, read_table(spark, folder, WAREHOUSES)
+    )

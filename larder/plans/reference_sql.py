@@ -395,3 +395,16 @@ ORDER BY product_id, effective_start_ts, effective_end_ts, unit_price NULLS FIRS
          product_description NULLS FIRST, is_current
 LIMIT 30
 """
+
+STOCK_BY_WAREHOUSE = FEED_LAYERS + """,
+merged AS (
+    SELECT product_id, product_description, warehouse_id,
+           CAST(sum(quantity_on_hand) AS BIGINT) AS quantity_on_hand,
+           CAST(sum(movement_count) AS BIGINT) AS movement_count,
+           max(last_movement_ts) AS last_movement_ts
+    FROM stock GROUP BY product_id, product_description, warehouse_id
+)
+SELECT m.product_id, m.product_description, m.warehouse_id, w.country,
+       m.quantity_on_hand, m.movement_count, m.last_movement_ts
+FROM merged m LEFT JOIN warehouse_list w USING (warehouse_id)
+"""

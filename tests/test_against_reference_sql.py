@@ -56,6 +56,7 @@ CASES = [
     (cq.warehouse_list_from_lines, R.WAREHOUSE_LIST_FROM_LINES, ()),
     (kq.warehouse_country_mismatches, R.WAREHOUSE_COUNTRY_MISMATCHES, ()),
     (kq.unknown_products, R.UNKNOWN_PRODUCTS, ()),
+    (fq.stock_by_warehouse, R.STOCK_BY_WAREHOUSE, ()),
     (hq.scd2_apply_to_existing, R.SCD2_APPLY_TO_EXISTING, ()),
     (cq.catalogue_to_dim_seed, R.CATALOGUE_TO_DIM_SEED, ()),
     (cq.reference_data_prep, R.PRODUCT_CATALOGUE, ()),
