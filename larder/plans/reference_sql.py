@@ -2,7 +2,8 @@
 
 Each constant is a complete query over the stored tables registered as views
 under their own names (``inventory_feed``, ``product_seed``,
-``product_versions``, ``retail_lines``).  They restate the rules of the
+``product_versions``, ``retail_lines``, ``warehouse_list``).  Times are
+returned as plain UTC timestamps, like Spark's.  They restate the rules of the
 library in plain SQL, row by row, so that tests can compare the Spark jobs
 with an independent formulation.  Processing-time columns are left out.
 """
@@ -16,7 +17,7 @@ WITH landed AS (
     FROM inventory_feed
 ),
 envelope AS (
-    SELECT decode(value) AS raw_json, "timestamp" AS kafka_timestamp, "partition", "offset"
+    SELECT decode(value) AS raw_json, timezone('UTC', "timestamp") AS kafka_timestamp, "partition", "offset"
     FROM landed
 ),
 valid_json AS (
@@ -55,12 +56,12 @@ timed AS (
                  || coalesce(nullif(regexp_extract(event_timestamp, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)', 1), ''), ':00')
                  || coalesce(nullif(regexp_extract(event_timestamp, '(Z|[+-]\d{2}:\d{2})$', 1), ''), 'Z')
                  AS TIMESTAMPTZ)
-        END AS event_ts
+        END AS event_ts_tz
     FROM bronze
 ),
 late AS (
-    SELECT *,
-        (epoch_us(kafka_timestamp) // 1000000) - (epoch_us(event_ts) // 1000000) AS late_s
+    SELECT * EXCLUDE (event_ts_tz), timezone('UTC', event_ts_tz) AS event_ts,
+        (epoch_us(kafka_timestamp) // 1000000) - (epoch_us(timezone('UTC', event_ts_tz)) // 1000000) AS late_s
     FROM timed
 ),
 flagged AS (
@@ -205,14 +206,16 @@ SEED_FROM_CATALOGUE = r"""
     SELECT StockCode AS product_id, description AS product_description,
         CASE WHEN regexp_full_match(unit_price, ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *')
              THEN CAST(trim(unit_price) AS DOUBLE) END AS unit_price,
-        TIMESTAMPTZ '2026-01-01 00:00:00+00' AS effective_start_ts,
-        TIMESTAMPTZ '9999-12-31 23:59:59+00' AS effective_end_ts,
+        TIMESTAMP '2026-01-01 00:00:00' AS effective_start_ts,
+        TIMESTAMP '9999-12-31 23:59:59' AS effective_end_ts,
         true AS is_current
     FROM product_seed
 """
 
 STORED_VERSIONS = """
-    SELECT product_id, product_description, unit_price, effective_start_ts, effective_end_ts, is_current
+    SELECT product_id, product_description, unit_price,
+           timezone('UTC', effective_start_ts) AS effective_start_ts,
+           timezone('UTC', effective_end_ts) AS effective_end_ts, is_current
     FROM product_versions
 """
 
@@ -245,7 +248,7 @@ updated AS (
 ),
 opened AS (
     SELECT product_id, product_description, unit_price, event_ts AS effective_start_ts,
-        TIMESTAMPTZ '9999-12-31 23:59:59+00' AS effective_end_ts, true AS is_current
+        TIMESTAMP '9999-12-31 23:59:59' AS effective_end_ts, true AS is_current
     FROM latest
     WHERE product_id NOT IN (SELECT product_id FROM updated WHERE is_current AND product_id IS NOT NULL)
 ),
@@ -281,7 +284,7 @@ SELECT product_id, product_description, unit_price, effective_start_ts FROM back
 """
 PRICE_AS_OF = DIMENSION_STEP + """
 SELECT product_id, product_description, unit_price FROM backfill
-WHERE effective_start_ts <= TIMESTAMPTZ '2026-03-20 00:00:00+00' AND TIMESTAMPTZ '2026-03-20 00:00:00+00' < effective_end_ts
+WHERE effective_start_ts <= TIMESTAMP '2026-03-20 00:00:00' AND TIMESTAMP '2026-03-20 00:00:00' < effective_end_ts
 """
 SEED_STATS = DIMENSION_STEP + """
 SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE is_current) AS BIGINT) AS current_rows FROM seed
@@ -303,21 +306,26 @@ FROM product_versions a JOIN product_versions b
 """
 
 CHECK_VERSION_GAPS = """
-WITH ordered AS (
-    SELECT *, lag(effective_end_ts) OVER (PARTITION BY product_id ORDER BY effective_start_ts, effective_end_ts) AS prev_end
+WITH versions AS (
+    SELECT product_id, timezone('UTC', effective_start_ts) AS effective_start_ts,
+           timezone('UTC', effective_end_ts) AS effective_end_ts
     FROM product_versions
+),
+ordered AS (
+    SELECT *, lag(effective_end_ts) OVER (PARTITION BY product_id ORDER BY effective_start_ts, effective_end_ts) AS prev_end
+    FROM versions
 )
 SELECT product_id, 'gap' AS issue, prev_end AS at FROM ordered WHERE effective_start_ts > prev_end
 UNION ALL
-SELECT product_id, 'inverted' AS issue, effective_start_ts AS at FROM product_versions WHERE effective_start_ts > effective_end_ts
+SELECT product_id, 'inverted' AS issue, effective_start_ts AS at FROM versions WHERE effective_start_ts > effective_end_ts
 UNION ALL
-SELECT product_id, 'equal_start' AS issue, effective_start_ts AS at FROM product_versions
+SELECT product_id, 'equal_start' AS issue, effective_start_ts AS at FROM versions
 GROUP BY product_id, effective_start_ts HAVING count(*) >= 2
 """
 
 # Reference data from retail lines.
 RETAIL_CLEAN = r"""
-SELECT * FROM retail_lines
+SELECT * REPLACE (timezone('UTC', InvoiceDate) AS InvoiceDate) FROM retail_lines
 WHERE Description IS NOT NULL AND Price > 0
   AND NOT coalesce(starts_with(Invoice, 'C'), false)
   AND coalesce(regexp_matches(StockCode, '^[0-9]{5}'), false)
@@ -379,8 +387,8 @@ GROUP BY product_id
 
 CATALOGUE_TO_DIM_SEED = "WITH catalogue AS (" + PRODUCT_CATALOGUE + """)
 SELECT StockCode AS product_id, description AS product_description, unit_price,
-       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS effective_start_ts,
-       TIMESTAMPTZ '9999-12-31 23:59:59+00' AS effective_end_ts,
+       TIMESTAMP '2026-01-01 00:00:00' AS effective_start_ts,
+       TIMESTAMP '9999-12-31 23:59:59' AS effective_end_ts,
        true AS is_current
 FROM catalogue
 """
