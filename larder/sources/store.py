@@ -36,17 +36,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids with a committed folder under ``table``, ascending."""
+    """Batch ids with a committed folder under ``table``, ascending.
+
+    One glob for the commit markers lists them all, so the cost does not grow
+    with a call per batch folder.
+    """
     fs, hpath, jvm = _fs(spark, table)
-    if not fs.exists(hpath):
-        return []
+    pattern = jvm.org.apache.hadoop.fs.Path(hpath, "batch_id=*/" + COMMIT_MARKER)
+    found = fs.globStatus(pattern)
     out = []
-    for status in fs.listStatus(hpath):
-        m = _BATCH_DIR.match(status.getPath().getName())
-        if status.isDirectory() and m:
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-            if fs.exists(marker):
-                out.append(int(m.group(1)))
+    for status in found or []:
+        m = _BATCH_DIR.match(status.getPath().getParent().getName())
+        if m:
+            out.append(int(m.group(1)))
     return sorted(out)
 
 
