@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from larder.schemas import EVENT_PAYLOAD
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+# Non-numeric number tokens the JSON reader accepts: NaN, Infinity, INF, signed.
+NON_NUMERIC_NUMBER = r"(?<![A-Za-z0-9_.])[+-]?(NaN|Infinity|INF)(?![A-Za-z0-9_])"
 
 
 def _text_fields(schema: StructType) -> list[str]:
@@ -25,9 +27,10 @@ def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_t
     are accepted and stay NaN.  Unknown fields are ignored.
 
     With ``strict_text`` (the default) text fields come back as variants, to
-    be narrowed by :func:`payload_fields`; ``strict_text=False`` reads them
-    straight as text, which is about twice as fast but keeps the JSON text of
-    a number or object sent in place of text.
+    be narrowed by :func:`payload_fields`, and text after the object (a
+    second value, junk) voids the record.  ``strict_text=False`` reads text
+    fields straight as text and ignores trailing text, which is faster but
+    keeps the JSON text of a number or object sent in place of text.
     """
     if not strict_text:
         return F.from_json(raw_json, schema, _JSON_OPTIONS)
@@ -35,7 +38,12 @@ def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_t
     as_read = StructType(
         [StructField(f.name, VariantType() if f.name in text else f.dataType) for f in schema.fields]
     )
-    return F.from_json(raw_json, as_read, _JSON_OPTIONS)
+    # Wrapped in brackets, the text is an array of exactly one element only
+    # when it holds one complete JSON value and nothing after it.  Bare NaN
+    # and infinities, which the parse accepts, are turned into 0 for this test.
+    plain = F.regexp_replace(raw_json, NON_NUMERIC_NUMBER, "0")
+    single_value = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == F.lit(1)
+    return F.when(single_value, F.from_json(raw_json, as_read, _JSON_OPTIONS))
 
 
 def payload_fields(parsed: str, schema: StructType = EVENT_PAYLOAD, strict_text: bool = True) -> list[Column]:

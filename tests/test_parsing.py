@@ -45,8 +45,11 @@ def test_text_that_is_not_a_json_object_gives_all_null_fields(spark):
         record(None, 2, raw='[{"event_id": "a"}]'),
         record(None, 3, raw=''),
         record(None, 4, raw=None),
+        record(None, 5, raw='{"event_id": "a", "product_id": "p"} trailing'),
+        record(None, 6, raw='{"event_id": "a"} {"event_id": "b"}'),
+        record(None, 7, raw='{"event_id": "a"}, {"event_id": "b"}'),
     ])
-    for off in (1, 2, 3, 4):
+    for off in (1, 2, 3, 4, 5, 6, 7):
         assert all(rows[off][c] is None for c in ("event_id", "product_id", "event_type"))
     assert rows[1]["raw_json"].startswith('{"event_id"')
     assert rows[4]["raw_json"] is None
