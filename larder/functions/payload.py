@@ -41,7 +41,8 @@ def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_t
     # Wrapped in brackets, the text is an array of exactly one element only
     # when it holds one complete JSON value and nothing after it.  Bare NaN
     # and infinities, which the parse accepts, are turned into 0 for this test.
-    plain = F.regexp_replace(raw_json, NON_NUMERIC_NUMBER, "0")
+    maybe_non_numeric = raw_json.contains("NaN") | raw_json.contains("Inf") | raw_json.contains("INF")
+    plain = F.when(maybe_non_numeric, F.regexp_replace(raw_json, NON_NUMERIC_NUMBER, "0")).otherwise(raw_json)
     single_value = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == F.lit(1)
     return F.when(single_value, F.from_json(raw_json, as_read, _JSON_OPTIONS))
 
