@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common import stored
@@ -213,7 +213,8 @@ def _confirmed(texts: DataFrame, sketches: DataFrame, candidates: DataFrame, how
     block = F.pmod(F.xxhash64("node", "root"), F.col("blocks")).cast("int")
     members = one_each.join(blocks, "root").withColumn("block", block)
     members = members.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-    placed = texts.join(members, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    # The members grow with the corpus, so they are never broadcast.
+    placed = texts.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     pairs = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).filter(
         "other <> block OR blocks = 1"
     )
@@ -222,3 +223,20 @@ def _confirmed(texts: DataFrame, sketches: DataFrame, candidates: DataFrame, how
         .groupBy("root", "i", "j")
         .applyInArrow(_linker(how), "a bigint, b bigint")
     )
+
+
+def without_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
+    """One row of every near-duplicate group, the one with the smallest ``doc_id``, columns unchanged.
+
+    Edge cases are those of ``near_duplicates``; texts without words all stay,
+    except repeated rows of one ``doc_id``.
+    """
+    found = near_duplicates(docs, how)
+    group = F.coalesce("group_key", F.xxhash64("doc_id", "text_hash"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = stored(found.groupBy(group.alias("g")).agg(F.min(order).alias("first")).select("first.*"), "kept")
+    first = first.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).hint("merge")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    kept = rows.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(1)))
+    return kept.withColumn("n", repeat).filter("n = 1").select("row.*")

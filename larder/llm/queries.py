@@ -8,8 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe_counts, mixing, near_duplicates, quality_ledger
+from larder.llm import (
+    bpe_counts,
+    decontamination,
+    licences,
+    mixing,
+    near_duplicates,
+    quality_ledger,
+    site_lines,
+    surrogates,
+    warc_archives,
+)
 from larder.llm.common import documents
+from larder.plans.workspace import new_run_folder
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +52,44 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     how = near_duplicates.Similarity(shingle_words=3, percent=85, bands=36)
     found = near_duplicates.near_duplicates(documents(spark, folder), how)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its site repeats."""
+    cleaned = site_lines.drop_site_lines(documents(spark, folder))
+    return cleaned.select("row.doc_id", "row.source", "text", "n_lines", "n_dropped")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the number of agreeing words."""
+    return decontamination.leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def declared_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document declares."""
+    return licences.licence_scan(documents(spark, folder)).select("row.doc_id", "licences", "sentences")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back, duplicates as revisits."""
+    path = new_run_folder(spark, "archives")
+    warc_archives.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    pages = warc_archives.read_archives(spark, path)
+    stored_here = F.col("type") == "response"
+    return pages.select(
+        "page_id",
+        F.when(stored_here, F.octet_length("payload")).otherwise(F.col("length")).cast("long").alias("payload_bytes"),
+        F.when(stored_here, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        "refers_to",
+    )
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates.
+
+    The key comes from the setting ``spark.larder.surrogateKey``; a fixed one
+    for trial runs is used where it is unset.
+    """
+    key = spark.conf.get("spark.larder.surrogateKey", "trial run")
+    return surrogates.with_surrogates(documents(spark, folder), key).select("row.doc_id", "text", "n_replaced")
