@@ -103,13 +103,19 @@ def targets(sizes: DataFrame, how: Mix = Mix()) -> DataFrame:
 
 
 def deal(sources: DataFrame, how: Mix = Mix()) -> DataFrame:
-    """Every slot of the mix: ``shard, slot, source, stream, block``."""
+    """Every slot of the mix: ``shard, slot, source, stream, block``.
+
+    The result grows with the mix though it is made from few rows, so joins must
+    not broadcast it.
+    """
     seed = F.lit(how.seed)
     runs = sources.filter("slots > 0").select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOT_RUN).cast("long"))).alias("begin")
     )
     end = F.least(F.col("begin") + SLOT_RUN, F.col("slots")) - 1
-    numbered = runs.repartition("stream", "begin").select("*", F.explode(F.sequence("begin", end)).alias("i"))
+    # A number of partitions of its own, since the few small rows here stand for many slots.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = runs.repartition(tasks, "stream", "begin").select("*", F.explode(F.sequence("begin", end)).alias("i"))
     place = permuted(F.col("first_slot") + F.col("i"), F.col("all_slots"), seed)
     block = permuted(F.col("i") % F.col("blocks"), F.col("blocks"), F.xxhash64(seed, "stream"))
     return numbered.select("source", "stream", place.alias("place"), block.alias("block")).select(
@@ -160,7 +166,7 @@ def document_shares(
     row = ["stream", "bucket", "n", "doc_id", "source", "size"]
     taken = (
         pieces.withColumn("overlap", overlap)
-        .join(copies, ["stream", "block"], "left")
+        .join(copies.hint("merge"), ["stream", "block"], "left")
         .groupBy(*row)
         .agg(F.sum(F.col("overlap") * F.coalesce("copies", F.lit(0))).alias("taken"))
     )
@@ -198,4 +204,4 @@ def mixed_blocks(
         )
 
     parts = packed.select("doc_id", "stream", F.inline(F.transform(blocks, cut)))
-    return deal(sources, how).join(parts, ["stream", "block"]).select("shard", "slot", "part", "source", "doc_id", "text")
+    return deal(sources, how).hint("merge").join(parts, ["stream", "block"]).select("shard", "slot", "part", "source", "doc_id", "text")
