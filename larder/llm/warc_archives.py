@@ -98,7 +98,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     revisit = F.when(F.col("page_id") != F.col("stored"), F.col("stored"))
     (
         known.join(stored_pages.drop("n"), "digest", "left")
-        .select("page_id", "url", F.when(revisit.isNull(), F.col("html")).alias("html"), "digest", "length", revisit.alias("refers_to"), F.expr("uuid()").alias("record_id"))
+        .select(
+            # As text, since pandas would turn numbers with gaps into floats.
+            F.col("page_id").cast("string").alias("page_id"),
+            "url",
+            F.when(revisit.isNull(), F.col("html")).alias("html"),
+            "digest",
+            "length",
+            revisit.cast("string").alias("refers_to"),
+            F.expr("uuid()").alias("record_id"),
+        )
         .mapInPandas(_all_records, "value string")
         .write.option("lineSep", "\r\n\r\n")
         .option("compression", "gzip")
