@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "build":
         report = build_and_check(
             spark, read_feed(spark, args.tables), read_table(spark, args.tables, PRODUCT_SEED),
-            Lakehouse(args.out),
+            Lakehouse(args.out), register=True,
         )
         report.show(truncate=False)
         try:
@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         stats.show()
     else:
         feed = J.read_feed_stream(spark, table_path(args.tables, "inventory_feed"))
-        run_chain(spark, feed, Lakehouse(args.out))
+        run_chain(spark, feed, Lakehouse(args.out).current(spark))
     return 0
 
 

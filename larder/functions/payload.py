@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from larder.schemas import EVENT_PAYLOAD
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 # Non-numeric number tokens the JSON reader accepts: NaN, Infinity, INF, signed.
 NON_NUMERIC_NUMBER = r"(?<![A-Za-z0-9_.])[+-]?(NaN|Infinity|INF)(?![A-Za-z0-9_])"
 

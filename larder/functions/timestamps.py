@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # The accepted wire form of an event time: a date, then T or a blank, hh:mm,
 # optional :ss with an optional fraction, and an optional offset Z or +hh:mm/-hh:mm.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

@@ -16,7 +16,7 @@ from larder.operators.bronze import bronze_from_feed
 from larder.operators.history import scd2_apply, seed_dimension
 from larder.operators.quality import clean_events, flag_events, quarantine
 from larder.operators.stock import stock_levels
-from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_marts, register_table
+from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_marts, register_table, register_view
 from larder.plans.quality_report import full_check_report
 from larder.sources.store import write_table
 
@@ -41,19 +41,25 @@ def build_feed_tables(spark: SparkSession, feed: DataFrame, lake: Lakehouse) ->
     return bronze, quarantined, clean
 
 
-def build_stock(spark: SparkSession, clean: DataFrame, lake: Lakehouse, batch_id: int = 0) -> DataFrame:
-    """Replace the stock table in full from the stored clean table."""
+def build_stock(spark: SparkSession, clean: DataFrame, lake: Lakehouse, batch_id: int | None = None) -> DataFrame:
+    """Replace the stock table in full from the stored clean table.
+
+    A new run takes the next batch id; a retry passes the id of the run it repeats.
+    """
     snapshots = lake.stock_snapshots(spark)
-    snapshots.commit(stock_levels(clean), batch_id)
+    snapshots.commit(stock_levels(clean), snapshots.next_batch() if batch_id is None else batch_id)
     return snapshots.read()
 
 
 def build_dimension(spark: SparkSession, catalogue: DataFrame, clean: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Seed the dimension when absent (batch 0), then apply all stored price updates (batch 1)."""
+    """Seed the dimension when absent, then apply all stored price updates as the next batch.
+
+    Updates that an earlier run applied change nothing.
+    """
     snapshots = lake.dimension_snapshots(spark)
     if not snapshots.exists():
         snapshots.commit(seed_dimension(catalogue), 0)
-    snapshots.commit(scd2_apply(snapshots.read(before=1), clean), 1)
+    snapshots.commit(scd2_apply(snapshots.read(), clean), snapshots.next_batch())
     return snapshots.read()
 
 
@@ -69,12 +75,18 @@ def build_all(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake:
         bronze = register_table(spark, "bronze.inventory_events_raw", lake.bronze)
         quarantined = register_table(spark, "silver.inventory_events_quarantine", lake.quarantine)
         clean = register_table(spark, "silver.inventory_events", lake.clean)
+        stock = register_view(spark, "gold.stock_levels", stock, lake.stock_snapshots(spark).newest())
+        dimension = register_view(spark, "gold.dim_product", dimension, lake.dimension_snapshots(spark).newest())
     alerts, summary = register_marts(spark, stock, quarantined, threshold)
     return BuiltTables(bronze, quarantined, clean, stock, dimension, alerts, summary)
 
 
-def build_and_check(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake: Lakehouse) -> DataFrame:
-    """The whole build followed by the check report (read back from storage)."""
-    t = build_all(spark, feed, catalogue, lake)
+def build_and_check(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake: Lakehouse,
+                    register: bool = False) -> DataFrame:
+    """The whole build followed by the check report (read back from storage).
+
+    ``register`` names the tables in the session catalog; trial runs leave it alone.
+    """
+    t = build_all(spark, feed, catalogue, lake, register=register)
     report = full_check_report(t.bronze, t.clean, t.quarantine, t.stock, t.dimension, t.alerts, t.summary)
     return write_table(report, lake.table("gold", "check_report"))

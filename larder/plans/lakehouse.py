@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import LOW_STOCK_THRESHOLD
 from larder.operators.stock import low_stock_alerts, quarantine_summary
-from larder.sources.store import SnapshotTable
+from larder.sources.store import SnapshotTable, batch_path, committed_batches, write_committed
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,22 @@ class Lakehouse:
             return f"{self.root.rstrip('/')}/_checkpoints/{name}"
         return f"{self.root.rstrip('/')}/_checkpoints/gen={self.generation}/{name}"
 
-    def next_generation(self) -> "Lakehouse":
+    def current(self, spark: SparkSession) -> "Lakehouse":
+        """The generation that the last finished rebuild made current."""
+        return Lakehouse(self.root, max(committed_batches(spark, self._generations), default=0))
+
+    def next_generation(self, spark: SparkSession) -> "Lakehouse":
         """The same bronze table with a fresh, empty silver and gold generation."""
-        return Lakehouse(self.root, self.generation + 1)
+        return Lakehouse(self.root, self.current(spark).generation + 1)
+
+    def make_current(self, spark: SparkSession) -> None:
+        """Record this generation as the one that later jobs find."""
+        if self.generation not in committed_batches(spark, self._generations):
+            write_committed(spark.range(1), batch_path(self._generations, self.generation))
+
+    @property
+    def _generations(self) -> str:
+        return f"{self.root.rstrip('/')}/_generations"
 
     @property
     def bronze(self) -> str:
@@ -76,6 +89,13 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def register_view(spark: SparkSession, name: str, table: DataFrame, path: str) -> DataFrame:
+    """Lasting catalog view ``name`` over the columns of ``table`` stored under ``path``."""
+    columns = ", ".join(f"`{c}`" for c in table.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def register_marts(spark: SparkSession, stock: DataFrame, quarantined: DataFrame, threshold: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Expose the low-stock and quarantine-summary marts as views over the stored tables."""
     alerts = low_stock_alerts(stock, LOW_STOCK_THRESHOLD if threshold is None else threshold)

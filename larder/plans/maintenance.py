@@ -1,10 +1,9 @@
-"""Maintenance of stored tables: column renames and payload re-parsing."""
+"""Maintenance of stored tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from larder.operators.bronze import reparse
 from larder.sources.store import SnapshotTable
 
 
@@ -23,12 +22,3 @@ def rename_stored_column(snapshots: SnapshotTable, old: str, new: str) -> DataFr
         batches = snapshots.batches()
         snapshots.commit(current.withColumnRenamed(old, new), batches[-1] + 1)
     return snapshots.read()
-
-
-def reparse_bronze_table(spark: SparkSession, bronze: DataFrame, target: str) -> DataFrame:
-    """Parse the kept payload again under the newer schema into a new table.
-
-    The old table is untouched; the new one has its own folder.
-    """
-    reparse(bronze).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)

@@ -10,13 +10,15 @@ so a retried batch yields the same table.  The folder names are the record of
 applied batch ids.
 
 Append-only tables written from ``foreachBatch`` get one folder per batch id
-under the table, overwritten on a retry, so a retried batch is not appended
-twice.
+under the table.  A folder is written aside and appears under its final name in one
+rename, complete and committed, so streams that read the table never see part
+of a batch, and a retried batch finds its rows in place and adds nothing.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,14 +59,18 @@ def batch_path(table: str, batch_id: int) -> str:
 
 
 def write_committed(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df``, then mark the folder committed.
+    """Write ``df`` aside, mark it committed, and rename it to ``path``.
 
-    A failed or interrupted write leaves no marker, so readers ignore the
-    folder and a retry overwrites it.
+    An interrupted write leaves nothing at ``path``; what it left aside lies in a
+    folder that readers ignore.
     """
-    df.write.mode("overwrite").parquet(path)
-    fs, _, jvm = _fs(df.sparkSession, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER), True).close()
+    table, name = path.rstrip("/").rsplit("/", 1)
+    aside = f"{table}/_writing/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(aside)
+    fs, source, jvm = _fs(df.sparkSession, aside)
+    fs.create(jvm.org.apache.hadoop.fs.Path(source, COMMIT_MARKER), True).close()
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(path)):
+        raise OSError(f"could not publish {path}")
 
 
 class SnapshotTable:
@@ -87,6 +93,14 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(batch_path(self.path, ids[-1]))
 
+    def newest(self) -> str:
+        """Folder of the newest committed snapshot."""
+        return batch_path(self.path, self.batches()[-1])
+
+    def next_batch(self) -> int:
+        """The batch id of a new run."""
+        return max(self.batches(), default=-1) + 1
+
     def commit(self, df: DataFrame, batch_id: int) -> bool:
         """Write ``df`` as the snapshot of ``batch_id`` unless that batch is committed.
 
@@ -119,8 +133,9 @@ class BatchAppendTable:
         return reader.parquet(*[batch_path(self.path, b) for b in ids]).drop("batch_id")
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        """Write the rows of one micro-batch; a retry overwrites only its own folder."""
-        write_committed(df, batch_path(self.path, batch_id))
+        """Write the rows of one micro-batch unless that batch is committed."""
+        if batch_id not in self.batches():
+            write_committed(df, batch_path(self.path, batch_id))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -6,12 +6,11 @@ Sources and sinks:
   offset, timestamp``).  ``read_feed_stream`` reads landed files; on a
   cluster with the Kafka connector, ``read_kafka`` subscribes to the topic
   with the same envelope;
-* append-only layers (bronze, quarantine, the watermarked clean stream) use
+* append-only layers (quarantine, the watermarked clean stream) use
   Spark's Parquet file sink, which commits each micro-batch exactly once
   through its metadata log; readers of those folders see committed files only;
-* the exact clean sink, stock and the price dimension are written from
-  ``foreachBatch`` keyed by batch id, so a retried micro-batch rewrites its
-  own output instead of adding to it.
+* bronze, the exact clean sink, stock and the price dimension are written from
+  ``foreachBatch`` keyed by batch id, so a retried micro-batch adds nothing.
 
 All jobs default to the ``availableNow`` trigger: process the backlog, then
 stop.  Passing ``processing_time`` runs them continuously.
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.config import CLEAN_WATERMARK_DELAY
-from larder.operators.bronze import RECORD_KEY, bronze_records, reparse
+from larder.operators.bronze import bronze_records, land_once, reparse
 from larder.operators.history import scd2_apply
 from larder.operators.quality import deduplicate_events, flag_events, quarantine, valid_events
 from larder.operators.stock import stock_levels
@@ -37,10 +36,6 @@ from larder.sources.store import BatchAppendTable, is_file
 # Name of the per-batch count of rows reaching a sink, in the query progress.
 WRITTEN_METRIC = "rows_written"
 
-# Copies of one bus record carry the same broker time; state for the record
-# key is kept this long behind the newest broker time seen.
-RECORD_DEDUP_DELAY = "1 day"
-
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to one topic from the earliest offset (needs the Kafka connector)."""
@@ -72,7 +67,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """New rows of a stored append-only table as a stream."""
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)
@@ -105,17 +100,35 @@ def _append_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, n
     return trigger.apply(writer).start()
 
 
-def start_bronze(feed: DataFrame, lake: Lakehouse, trigger: Trigger = Trigger(),
-                 dedup_delay: str = RECORD_DEDUP_DELAY) -> StreamingQuery:
-    """Land each bus record once into bronze, payload parsed.
+def bronze_batch_writer(spark: SparkSession, path: str):
+    """foreachBatch function landing each record of one topic once, however late it arrives.
 
-    A bus reads each offset once; records landed twice upstream are dropped
-    by record key while the key is in state.
+    Copies within the batch collapse; stored rows are compared only within the
+    offsets the batch spans, which Parquet statistics prune to few files.
     """
-    landed = feed.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return _append_files(
-        bronze_records(landed), lake.bronze, lake.checkpoint("bronze"), trigger, "bronze"
+    table = BatchAppendTable(spark, path)
+    record = ["partition", "offset"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        landed = land_once(batch)
+        earlier = table.read(before=batch_id, schema=BRONZE)
+        if earlier is not None:
+            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+            stored = earlier.select(*record).filter(F.col("offset").between(low, high))
+            landed = landed.join(stored, record, "left_anti")
+        table.append(bronze_records(landed), batch_id)
+
+    return write
+
+
+def start_bronze(feed: DataFrame, lake: Lakehouse, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Land each bus record once into bronze, payload parsed; no record is too late."""
+    writer = (
+        feed.writeStream.foreachBatch(bronze_batch_writer(feed.sparkSession, lake.bronze))
+        .option("checkpointLocation", lake.checkpoint("bronze"))
+        .queryName("bronze")
     )
+    return trigger.apply(writer).start()
 
 
 def start_quarantine(spark: SparkSession, lake: Lakehouse, trigger: Trigger = Trigger()) -> StreamingQuery:
@@ -148,8 +161,7 @@ def clean_batch_writer(spark: SparkSession, path: str):
 
     Within a micro-batch the first row by (broker time, partition, offset)
     wins; ids already stored by an earlier batch are dropped with an anti-join
-    on the id column only.  Each batch writes its own folder, so a retry
-    replaces it.
+    on the id column only.  Each batch writes its own folder once.
     """
     table = BatchAppendTable(spark, path)
 
@@ -250,4 +262,4 @@ def run_counts(query: StreamingQuery) -> dict[str, int]:
 
 def stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a table written by a file sink or batch-id folders."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

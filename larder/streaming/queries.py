@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.history import seed_dimension
 from larder.operators.stock import low_stock_alerts
-from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_table
+from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_view
 from larder.plans.workspace import new_run_folder
 from larder.schemas import BRONZE, CLEAN, QUARANTINE, REPARSED
 from larder.sources.store import BatchAppendTable
@@ -97,23 +97,24 @@ def stream_feed_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return low_stock_alerts(lake.stock_snapshots(spark).read())
 
 
-def rebuild_silver(spark: SparkSession, lake: Lakehouse, register: bool = True) -> Lakehouse:
+def rebuild_silver(spark: SparkSession, lake: Lakehouse, register: bool = False) -> Lakehouse:
     """Reset silver: new quarantine and clean tables from all of bronze, fresh checkpoints.
 
-    The catalog entries of the old silver tables are dropped and pointed at
-    the new generation; bronze is left unchanged.  The retired generation's
-    files stay in place for the storage retention policy to remove.
+    Each rebuild takes the next generation and makes it current once both
+    tables are complete; ``lake.current(spark)`` finds it later.  With
+    ``register`` the silver names in the catalog then point to it.  Bronze is
+    left unchanged, and the retired generation's files stay in place for the
+    storage retention policy to remove.
     """
-    fresh = lake.next_generation()
-    if register:
-        ensure_namespaces(spark, lake, ("silver",))
-        for name in ("silver.inventory_events_quarantine", "silver.inventory_events"):
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    fresh = lake.next_generation(spark)
     J.run(J.start_quarantine(spark, fresh))
     J.run(J.start_clean(spark, fresh))
+    fresh.make_current(spark)
     if register:
-        register_table(spark, "silver.inventory_events_quarantine", fresh.quarantine)
-        register_table(spark, "silver.inventory_events", fresh.clean)
+        ensure_namespaces(spark, lake, ("silver",))
+        quarantined = J.stored_rows(spark, fresh.quarantine, QUARANTINE)
+        register_view(spark, "silver.inventory_events_quarantine", quarantined, fresh.quarantine)
+        register_view(spark, "silver.inventory_events", clean_table(spark, fresh), fresh.clean)
     return fresh
 
 

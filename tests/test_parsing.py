@@ -136,3 +136,11 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
     first = int(datetime(2026, 3, 1, 23, 30, tzinfo=timezone.utc).timestamp())
     assert [r["epoch"] for r in rows] == [first, first + 5 * 3600]
     assert [r["day"] for r in rows] == [date(2026, 3, 1), date(2026, 3, 2)]
+
+
+def test_a_time_with_a_trailing_line_break_and_single_quotes_are_null(spark):
+    row = spark.range(1).select(
+        parse_event_time(F.lit("2026-03-01T10:00:00Z\n")).alias("at"),
+        parse_payload(F.lit("{'event_id': 'a'}")).alias("payload"),
+    ).first()
+    assert row.at is None and (row.payload is None or row.payload.event_id is None)

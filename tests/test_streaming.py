@@ -9,11 +9,12 @@ import pytest
 from larder.operators.bronze import bronze_from_feed
 from larder.operators.quality import clean_events, flag_events, quarantine, valid_events
 from larder.operators.stock import stock_levels
+from larder.plans.batch_build import build_all
 from larder.plans.lakehouse import Lakehouse
 from larder.schemas import BRONZE, CLEAN, FEED, QUARANTINE
 from larder.sources.store import BatchAppendTable
 from larder.streaming import jobs as J
-from larder.streaming.queries import clean_table, run_chain
+from larder.streaming.queries import clean_table, rebuild_silver, run_chain
 from tests.helpers import T0, movement, price_update, record
 
 
@@ -146,3 +147,56 @@ def test_continuous_trigger_processes_new_files_until_stopped(spark, tmp_path, d
         assert J.stored_rows(spark, lake.bronze, BRONZE).count() == len(day1) + len(day2) - 1
     finally:
         query.stop()
+
+
+def test_records_delivered_late_are_landed_once(spark, tmp_path, deliveries):
+    day1, day2 = deliveries
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    late = [r for r in day2 if r not in day1]
+    old = [(*r[:5], r[5] - timedelta(days=9), *r[6:]) for r in late]
+    for delivery in (day1, old, old):
+        _deliver(spark, landing, delivery)
+        J.run(J.start_bronze(J.read_feed_stream(spark, landing), lake))
+    assert J.stored_rows(spark, lake.bronze, BRONZE).count() == len(day1) - 1 + len(late)
+
+
+def test_stock_counts_a_retried_clean_batch_once(spark, tmp_path, deliveries):
+    day1, _ = deliveries
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    _deliver(spark, landing, day1)
+    J.run(J.start_bronze(J.read_feed_stream(spark, landing), lake))
+    write = J.clean_batch_writer(spark, lake.clean)
+    batch = valid_events(flag_events(J.stored_rows(spark, lake.bronze, BRONZE)))
+    write(batch, 0)
+    J.run(J.start_stock(spark, lake))
+    write(batch, 0)  # the same micro-batch again, as after a lost job
+    J.run(J.start_stock(spark, lake))
+    expected = stock_levels(clean_events(flag_events(bronze_from_feed(spark.createDataFrame(day1, FEED)))))
+    assert sorted(map(str, lake.stock_snapshots(spark).read().collect())) == sorted(map(str, expected.collect()))
+
+
+def test_every_silver_rebuild_starts_anew(spark, tmp_path, deliveries):
+    day1, _ = deliveries
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    _deliver(spark, landing, day1)
+    run_chain(spark, J.read_feed_stream(spark, landing), lake)
+    expected = clean_events(flag_events(bronze_from_feed(spark.createDataFrame(day1, FEED))))
+    for generation in (1, 2):
+        assert rebuild_silver(spark, lake, register=True).generation == generation
+        assert lake.current(spark).generation == generation
+        assert spark.table("silver.inventory_events").columns == CLEAN.fieldNames()
+        assert _drop_time(spark.table("silver.inventory_events")).exceptAll(_drop_time(expected)).count() == 0
+        assert spark.table("silver.inventory_events").count() == expected.count()
+
+
+def test_a_second_build_replaces_stock_and_keeps_prices(spark, tmp_path, deliveries):
+    day1, day2 = deliveries
+    lake = Lakehouse(str(tmp_path / "lake"))
+    catalogue = spark.createDataFrame([], "StockCode string, description string, unit_price string")
+    for records in (day1, day1 + day2, day1 + day2):
+        feed = spark.createDataFrame(records, FEED)
+        built = build_all(spark, feed, catalogue, lake, register=False)
+        expected = stock_levels(clean_events(flag_events(bronze_from_feed(feed))))
+        assert sorted(map(str, built.stock.collect())) == sorted(map(str, expected.collect()))
+        versions = built.dimension.collect()
+    assert sorted(map(str, versions)) == sorted(map(str, lake.dimension_snapshots(spark).read(before=3).collect()))
