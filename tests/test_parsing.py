@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from larder.functions import parse_event_time
+from larder.functions import parse_event_time, parse_payload
 from larder.operators.bronze import bronze_from_feed
 from larder.operators.quality import with_lateness
 from tests.helpers import T0, feed, movement, price_update, record
