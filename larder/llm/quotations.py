@@ -22,19 +22,22 @@ def _passage(line: Column) -> Column:
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """First message and depth of every message's chain of replies, by pointer doubling."""
-    chains = stored(
-        replies.select(
-            "conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"), F.col("reply_to").isNotNull().cast("long").alias("depth")
-        ),
-        "chains",
+    """First message and depth of every message's chain of replies, by pointer doubling.
+
+    Messages that have reached the start of their chain are not joined again.
+    """
+    first = F.col("reply_to").isNull()
+    chains = replies.select(
+        "conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"), (~first).cast("long").alias("depth"), first.alias("ended")
     )
-    while True:
-        above = chains.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"))
-        further = stored(chains.join(above, ["conv_id", "thread"]), "chains")
-        if further.filter("up <> thread").isEmpty():
-            return chains
-        chains = further.select("conv_id", "turn", F.col("up").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"))
+    while not chains.filter("NOT ended").isEmpty():
+        above = chains.select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"), F.col("ended").alias("end")
+        )
+        moved = chains.filter("NOT ended").join(above, ["conv_id", "thread"])
+        moved = moved.select("conv_id", "turn", F.col("up").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), F.col("end").alias("ended"))
+        chains = stored(chains.filter("ended").unionByName(moved), "chains")
+    return chains.drop("ended")
 
 
 def linked_replies(messages: DataFrame) -> DataFrame:
