@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, VariantType
 
 from larder.schemas import EVENT_PAYLOAD
 
@@ -13,12 +13,13 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowS
 NON_NUMERIC_NUMBER = r"(?<![A-Za-z0-9_.])[+-]?(NaN|Infinity|INF)(?![A-Za-z0-9_])"
 
 
-def _text_fields(schema: StructType) -> list[str]:
-    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+# Fields read as variants first, and the JSON types each kind accepts.  The plain
+# reader would take a number for a text, and the text "NaN" for a number.
+_ACCEPTED = {StringType(): "^STRING$", DoubleType(): "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"}
 
 
 def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_text: bool = True) -> Column:
-    """Parse a JSON object into a struct of the declared fields (text fields as variants).
+    """Parse a JSON object into a struct of the declared fields (text and prices as variants).
 
     Parsing is permissive and never fails the job: fields are matched by exact
     name, a field that is absent, null or of the wrong JSON type is NULL on its
@@ -26,7 +27,7 @@ def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_t
     text that is not a JSON object yields a NULL struct.  Bare ``NaN`` prices
     are accepted and stay NaN.  Unknown fields are ignored.
 
-    With ``strict_text`` (the default) text fields come back as variants, to
+    With ``strict_text`` (the default) text and price fields come back as variants, to
     be narrowed by :func:`payload_fields`, and text after the object (a
     second value, junk) voids the record.  ``strict_text=False`` reads text
     fields straight as text and ignores trailing text, which is faster but
@@ -34,9 +35,8 @@ def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_t
     """
     if not strict_text:
         return F.from_json(raw_json, schema, _JSON_OPTIONS)
-    text = _text_fields(schema)
     as_read = StructType(
-        [StructField(f.name, VariantType() if f.name in text else f.dataType) for f in schema.fields]
+        [StructField(f.name, VariantType() if f.dataType in _ACCEPTED else f.dataType) for f in schema.fields]
     )
     # Wrapped in brackets, the text is an array of exactly one element only
     # when it holds one complete JSON value and nothing after it.  Bare NaN
@@ -50,18 +50,17 @@ def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_t
 def payload_fields(parsed: str, schema: StructType = EVENT_PAYLOAD, strict_text: bool = True) -> list[Column]:
     """The declared fields of a struct column made by :func:`parse_payload`.
 
-    A text field keeps its value only when the JSON value was a string.  Use
+    A text field keeps its value only when the JSON value was a string, a price
+    only when it was a number.  Use
     it in a projection after the one that parses, so each record is parsed
     once however many fields are read.
     """
-    text = _text_fields(schema) if strict_text else []
     out = []
     for f in schema.fields:
         value = F.col(parsed).getField(f.name)
-        if f.name in text:
-            value = F.when(
-                F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string")
-            )
+        if strict_text and f.dataType in _ACCEPTED:
+            accepted = F.schema_of_variant(value).rlike(_ACCEPTED[f.dataType])
+            value = F.when(accepted, F.variant_get(value, "$", f.dataType.simpleString()))
         out.append(value.alias(f.name))
     return out
 

@@ -5,10 +5,11 @@ Each returns a small DataFrame; none brings rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import utc_day
+from larder.schemas import PAYLOAD_FIELDS
 
 
 def event_type_counts(bronze: DataFrame) -> DataFrame:
@@ -104,3 +105,75 @@ def reconciliation_gap(flagged: DataFrame, clean: DataFrame, quarantined: DataFr
         )
         .withColumn("other_losses", F.col("gap") - F.col("duplicates_removed"))
     )
+
+
+def offset_audit(feed: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+    """Records that never arrived or landed more than once, per topic and bus partition.
+
+    The bus numbers the records of a partition without gaps, so an offset
+    missing between the first and the last is a lost record.  Gaps are found
+    within chunks of offsets, then between the chunks, so a busy partition is
+    spread over many tasks.
+    """
+    partition = ["topic", "partition"]
+    records = feed.groupBy(*partition, "offset").agg(F.count(F.lit(1)).alias("n"))
+    records = records.withColumn("chunk", F.floor(F.col("offset") / chunk))
+    previous = F.lag("offset").over(Window.partitionBy(*partition, "chunk").orderBy("offset"))
+    missing_from = F.when(F.col("offset") > previous + 1, previous + 1)
+    chunks = (
+        records.withColumn("missing", missing_from)
+        .groupBy(*partition, "chunk")
+        .agg(
+            F.sum("n").alias("landed"),
+            F.count(F.lit(1)).alias("records"),
+            F.min("offset").alias("low"),
+            F.max("offset").alias("high"),
+            F.count("missing").alias("gaps"),
+            F.min("missing").alias("missing"),
+        )
+    )
+    before = F.lag("high").over(Window.partitionBy(*partition).orderBy("chunk"))
+    return (
+        chunks.withColumn("between", F.when(F.col("low") > before + 1, before + 1))
+        .groupBy(*partition)
+        .agg(
+            F.sum("landed").alias("landed_rows"),
+            F.sum("records").alias("record_count"),
+            (F.sum("landed") - F.sum("records")).alias("repeated_rows"),
+            F.min("low").alias("first_offset"),
+            F.max("high").alias("last_offset"),
+            (F.max("high") - F.min("low") + 1 - F.sum("records")).alias("missing_offsets"),
+            (F.sum("gaps") + F.count("between")).alias("gap_count"),
+            F.min(F.least("missing", "between")).alias("first_missing_offset"),
+        )
+    )
+
+
+def conflicting_event_ids(flagged: DataFrame) -> DataFrame:
+    """Ids of valid events that were sent again with different content.
+
+    The clean table keeps the first record of an id, so a later correction is
+    lost; ``kept_*`` and ``last_*`` show what it said and what was sent last.
+    Rows of equal content are combined before their id is, so an id sent very
+    often costs no more than its distinct contents.
+    """
+    arrival = F.struct("kafka_timestamp", "partition", "offset")
+    contents = (
+        flagged.filter(~F.col("is_invalid"))
+        .groupBy(*PAYLOAD_FIELDS)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    )
+    return (
+        contents.groupBy("event_id")
+        .agg(
+            F.sum("n").alias("record_count"),
+            F.count(F.lit(1)).alias("content_count"),
+            F.min_by("quantity_change", "first").alias("kept_quantity"),
+            F.max_by("quantity_change", "last").alias("last_quantity"),
+            F.min_by("new_price", "first").alias("kept_price"),
+            F.max_by("new_price", "last").alias("last_price"),
+            F.min("first.kafka_timestamp").alias("first_seen"),
+            F.max("last.kafka_timestamp").alias("last_seen"),
+        )
+        .filter("content_count > 1")
+    )

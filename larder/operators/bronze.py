@@ -43,11 +43,12 @@ def parse_events(envelope: DataFrame) -> DataFrame:
     """Parse the eleven payload fields from ``raw_json`` beside the envelope.
 
     No row is dropped: a payload that is not a JSON object gives NULL fields.
-    The JSON is parsed in one projection and the fields are read in the next,
-    so each record is parsed once.
+    The payload is exploded from an array of one, which later filters cannot be
+    pushed below, so each record is parsed once however many fields they test.
     """
+    payload = F.explode_outer(F.array(parse_payload(F.col("raw_json"), EVENT_PAYLOAD)))
     return envelope.select(
-        parse_payload(F.col("raw_json"), EVENT_PAYLOAD).alias("_payload"), *envelope.columns
+        payload.alias("_payload"), *envelope.columns
     ).select(*payload_fields("_payload", EVENT_PAYLOAD), *envelope.columns).select(*BRONZE_COLUMNS)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.config import LOW_STOCK_THRESHOLD
+from larder.functions import utc_day
 from larder.schemas import ALERT_COLUMNS, STOCK_KEYS, SUMMARY_COLUMNS
 
 
@@ -74,3 +75,44 @@ def stock_by_warehouse(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
         "product_id", "product_description", "warehouse_id", "country",
         "quantity_on_hand", "movement_count", "last_movement_ts",
     )
+
+
+def stock_value(stock: DataFrame, prices: DataFrame) -> DataFrame:
+    """Units, and their worth at current prices, per warehouse.
+
+    ``prices`` has ``product_id`` and ``unit_price``; a product listed twice
+    takes its highest price.  Stock without a price (missing, NULL or NaN)
+    counts as units and as an unpriced product, not as value.
+    """
+    units = stock.groupBy("product_id", "warehouse_id").agg(
+        F.coalesce(F.sum("quantity_on_hand"), F.lit(0)).alias("units")
+    )
+    price = prices.groupBy("product_id").agg(F.max(F.nanvl("unit_price", F.lit(None))).alias("price"))
+    return units.join(price, "product_id", "left").groupBy("warehouse_id").agg(
+        F.count(F.lit(1)).alias("product_count"),
+        F.sum("units").alias("units_on_hand"),
+        F.coalesce(F.sum(F.col("units") * F.col("price")), F.lit(0.0)).alias("stock_value"),
+        F.count_if(F.col("price").isNull()).alias("unpriced_products"),
+    )
+
+
+def stock_daily_close(clean: DataFrame) -> DataFrame:
+    """Units in, units out and closing stock per product, warehouse and day with movements.
+
+    Days are UTC days of the event time, so a late event counts on the day it
+    happened; movements without an event time are left out.  The running sum
+    reads one row per day, never single movements.
+    """
+    quantity = F.coalesce(F.col("quantity_change"), F.lit(0)).cast("long")
+    days = (
+        movements(clean)
+        .filter(F.col("event_ts").isNotNull())
+        .groupBy("product_id", "warehouse_id", utc_day(F.col("event_ts")).alias("stock_day"))
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("units_in"),
+            F.sum(F.least(quantity, F.lit(0))).alias("units_out"),
+            F.count(F.lit(1)).alias("movement_count"),
+        )
+    )
+    so_far = Window.partitionBy("product_id", "warehouse_id").orderBy("stock_day")
+    return days.withColumn("closing_quantity", F.sum(F.col("units_in") + F.col("units_out")).over(so_far))

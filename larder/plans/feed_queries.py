@@ -12,6 +12,7 @@ from larder.operators import audits
 from larder.operators.stock import low_stock_alerts as alerts_view
 from larder.operators.stock import quarantine_summary as summary_view
 from larder.operators.stock import stock_by_warehouse as stock_by_warehouse_view
+from larder.operators.stock import stock_daily_close as daily_close
 from larder.plans.batch_build import build_feed_tables, build_stock
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.workspace import new_run_folder
@@ -137,3 +138,18 @@ def stock_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return stock_by_warehouse_view(
         feed_layers(spark, folder).stock, read_table(spark, folder, WAREHOUSES)
     )
+
+
+def stock_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing stock per product and warehouse for each day with movements."""
+    return daily_close(feed_layers(spark, folder).clean)
+
+
+def feed_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost and repeated records per bus partition."""
+    return audits.offset_audit(read_feed(spark, folder))
+
+
+def conflicting_event_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids sent again with different content."""
+    return audits.conflicting_event_ids(feed_layers(spark, folder).flagged)

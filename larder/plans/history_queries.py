@@ -11,9 +11,10 @@ from larder.config import HISTORY_PAGE_ROWS
 from larder.functions import utc_day
 from larder.operators import history as H
 from larder.operators.quality import keep_first
+from larder.operators.stock import stock_value
 from larder.plans.layers import feed_layers
 from larder.plans.workspace import new_run_folder
-from larder.sources.store import SnapshotTable
+from larder.sources.store import SnapshotTable, write_table
 from larder.sources.tables import PRODUCT_SEED, PRODUCT_VERSIONS, read_table
 
 PRICE_AS_OF = datetime(2026, 3, 20, 0, 0, 0, tzinfo=timezone.utc)
@@ -27,8 +28,13 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return feed_layers(spark, folder).clean
 
 
+def _latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's newest price update, stored because a type-2 step reads it twice."""
+    return write_table(latest_price_update(spark, folder), new_run_folder(spark, "latest_price_update") + "/latest")
+
+
 def _backfilled(spark: SparkSession, folder: str) -> DataFrame:
-    return H.scd2_apply(_seed(spark, folder), _clean(spark, folder))
+    return H.scd2_apply_latest(_seed(spark, folder), _latest(spark, folder))
 
 
 def dim_product_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +53,7 @@ def latest_price_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _one_step(spark: SparkSession, folder: str):
-    latest = H.latest_price_update(H.price_updates(_clean(spark, folder)))
-    return H.scd2_changes(_seed(spark, folder), latest)
+    return H.scd2_changes(_seed(spark, folder), _latest(spark, folder))
 
 
 def scd2_expired_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,19 +66,16 @@ def scd2_new_versions(spark: SparkSession, folder: str) -> DataFrame:
     return _one_step(spark, folder)[2]
 
 
-def apply_batches(snapshots: SnapshotTable, batches: list[tuple[int, DataFrame]],
-                  latest_only: bool = False) -> DataFrame:
+def apply_batches(snapshots: SnapshotTable, batches: list[tuple[int, DataFrame]]) -> DataFrame:
     """Apply batches in order, one committed snapshot per batch id.
 
-    A batch holds clean events, or with ``latest_only`` already one latest
-    update per product.  Each step builds on the newest snapshot before its
+    A batch holds one latest update per product.  Each step builds on the newest snapshot before its
     batch id, read back from storage, so lineage stays short and a retried
     batch id is skipped.
     """
     for batch_id, batch in batches:
         previous = snapshots.read(before=batch_id)
-        step = H.scd2_apply_latest(previous, batch) if latest_only else H.scd2_apply(previous, batch)
-        snapshots.commit(step, batch_id)
+        snapshots.commit(H.scd2_apply_latest(previous, batch), batch_id)
     return snapshots.read()
 
 
@@ -81,7 +83,7 @@ def dim_product_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Seed the dimension, then apply all stored price updates as batch 1."""
     snapshots = SnapshotTable(spark, new_run_folder(spark, "dim_product_backfill") + "/dim_product")
     snapshots.commit(_seed(spark, folder), 0)
-    return apply_batches(snapshots, [(1, _clean(spark, folder))])
+    return apply_batches(snapshots, [(1, _latest(spark, folder))])
 
 
 def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) -> list[tuple[int, DataFrame]]:
@@ -115,23 +117,23 @@ def dim_product_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = SnapshotTable(spark, run + "/dim_product")
     snapshots.commit(_seed(spark, folder), 0)
     batches = daily_update_batches(spark, _clean(spark, folder), run + "/updates")
-    return apply_batches(snapshots, batches, latest_only=True)
+    return apply_batches(snapshots, batches)
 
 
 def scd2_apply_to_existing(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all stored price updates into the stored, imperfect history table."""
     snapshots = SnapshotTable(spark, new_run_folder(spark, "scd2_apply_to_existing") + "/dim_product")
     snapshots.commit(read_table(spark, folder, PRODUCT_VERSIONS), 0)
-    return apply_batches(snapshots, [(1, _clean(spark, folder))])
+    return apply_batches(snapshots, [(1, _latest(spark, folder))])
 
 
 def scd2_rerun_same_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the same batch twice under one batch id; the retry changes nothing."""
     snapshots = SnapshotTable(spark, new_run_folder(spark, "scd2_rerun_same_batch") + "/dim_product")
     snapshots.commit(_seed(spark, folder), 0)
-    clean = _clean(spark, folder)
-    apply_batches(snapshots, [(1, clean)])
-    return apply_batches(snapshots, [(1, clean)])
+    latest = _latest(spark, folder)
+    apply_batches(snapshots, [(1, latest)])
+    return apply_batches(snapshots, [(1, latest)])
 
 
 def price_as_of(spark: SparkSession, folder: str, at: datetime = PRICE_AS_OF) -> DataFrame:
@@ -162,3 +164,8 @@ def price_history_first30(spark: SparkSession, folder: str, limit: int = HISTORY
 def dim_current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The current price list."""
     return H.current_prices(_backfilled(spark, folder))
+
+
+def stock_value_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """What the stock of every warehouse is worth at current prices."""
+    return stock_value(feed_layers(spark, folder).stock, dim_current_prices(spark, folder))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.bronze import bronze_from_feed
+from larder.operators.bronze import bronze_from_feed, bronze_records
 from larder.operators.quality import clean_events, flag_events, quarantine
 from larder.operators.stock import low_stock_alerts, quarantine_summary, stock_levels
 from larder.sources.tables import read_feed
@@ -45,5 +45,11 @@ def layers_from_bronze(bronze: DataFrame) -> FeedLayers:
 
 
 def feed_layers(spark: SparkSession, folder: str) -> FeedLayers:
-    """All layers of the feed stored in ``folder``."""
-    return layers_from_bronze(bronze_from_feed(read_feed(spark, folder)))
+    """All layers of the feed stored in ``folder``.
+
+    Copies of a record share its event id, so the clean table, which keeps one
+    row per id, is built without first landing each record once.
+    """
+    feed = read_feed(spark, folder)
+    layers = layers_from_bronze(bronze_from_feed(feed))
+    return replace(layers, clean=clean_events(flag_events(bronze_records(feed))))

@@ -416,3 +416,67 @@ SELECT m.product_id, m.product_description, m.warehouse_id, w.country,
        m.quantity_on_hand, m.movement_count, m.last_movement_ts
 FROM merged m LEFT JOIN warehouse_list w USING (warehouse_id)
 """
+
+STOCK_DAILY_CLOSE = FEED_LAYERS + """,
+days AS (
+    SELECT product_id, warehouse_id, CAST(event_ts AS DATE) AS stock_day,
+           CAST(coalesce(sum(quantity_change) FILTER (WHERE quantity_change > 0), 0) AS BIGINT) AS units_in,
+           CAST(coalesce(sum(quantity_change) FILTER (WHERE quantity_change < 0), 0) AS BIGINT) AS units_out,
+           count(*) AS movement_count
+    FROM clean WHERE event_type = 'inventory_movement' AND event_ts IS NOT NULL
+    GROUP BY ALL
+)
+SELECT d.*, (SELECT CAST(sum(e.units_in + e.units_out) AS BIGINT) FROM days e
+             WHERE e.product_id = d.product_id AND e.warehouse_id = d.warehouse_id AND e.stock_day <= d.stock_day) AS closing_quantity
+FROM days d
+"""
+
+FEED_OFFSET_AUDIT = """
+WITH records AS (
+    SELECT topic, "partition", "offset", count(*) AS n,
+           lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS following
+    FROM inventory_feed GROUP BY topic, "partition", "offset"
+)
+SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS landed_rows, count(*) AS record_count,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (WHERE following > "offset" + 1) AS gap_count,
+       min("offset" + 1) FILTER (WHERE following > "offset" + 1) AS first_missing_offset
+FROM records GROUP BY topic, "partition"
+"""
+
+CONFLICTING_EVENT_IDS = FEED_LAYERS + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_timestamp DESC, "partition" DESC, "offset" DESC) AS newest
+    FROM flagged WHERE NOT is_invalid
+),
+contents AS (
+    SELECT event_id, count(*) AS n FROM (
+        SELECT DISTINCT event_id, event_type, product_id, product_description, warehouse_id, warehouse_country,
+               movement_type, quantity_change, old_price, new_price, event_timestamp
+        FROM ranked
+    ) GROUP BY event_id HAVING count(*) > 1
+),
+seen AS (
+    SELECT event_id, count(*) AS n, min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
+    FROM ranked GROUP BY event_id
+)
+SELECT event_id, s.n AS record_count, c.n AS content_count,
+       k.quantity_change AS kept_quantity, r.quantity_change AS last_quantity,
+       k.new_price AS kept_price, r.new_price AS last_price, s.first_seen, s.last_seen
+FROM contents c JOIN seen s USING (event_id) JOIN clean k USING (event_id) JOIN ranked r USING (event_id)
+WHERE r.newest = 1
+"""
+
+# Sums of doubles depend on their order, so the value is rounded to cents.
+STOCK_VALUE_BY_WAREHOUSE = DIMENSION_STEP + """,
+units AS (
+    SELECT product_id, warehouse_id, coalesce(sum(quantity_on_hand), 0) AS units FROM stock GROUP BY ALL
+),
+prices AS (
+    SELECT product_id, max(unit_price) AS price FROM backfill WHERE is_current AND NOT isnan(unit_price) GROUP BY product_id
+)
+SELECT warehouse_id, count(*) AS product_count, CAST(sum(units) AS BIGINT) AS units_on_hand,
+       round(coalesce(sum(units * price), 0.0), 2) AS stock_value, count(*) FILTER (WHERE price IS NULL) AS unpriced_products
+FROM units LEFT JOIN prices USING (product_id) GROUP BY warehouse_id
+"""

@@ -17,12 +17,14 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 # Decoded rows are wider than compressed Parquet; a shuffle of parsed events
 # carries roughly this many bytes per stored byte.
 SHUFFLE_EXPANSION = 3.0
+# Spark's driver tracks every map output per partition; beyond this many, partitions grow instead.
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def shuffle_partitions(input_bytes: int, cores: int) -> int:
-    """Enough partitions for about 128 MB each after decoding, and at least two per core."""
+    """Enough partitions for about 128 MB each after decoding, at least two per core, at most ``MAX_SHUFFLE_PARTITIONS``."""
     by_size = math.ceil(input_bytes * SHUFFLE_EXPANSION / TARGET_PARTITION_BYTES)
-    return max(2 * cores, by_size)
+    return min(max(2 * cores, by_size), MAX_SHUFFLE_PARTITIONS)
 
 
 def recommended_settings(input_bytes: int, cores: int) -> dict[str, str]:

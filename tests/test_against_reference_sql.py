@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import catalogue_queries as cq
 from larder.plans import check_queries as kq
@@ -57,6 +58,9 @@ CASES = [
     (kq.warehouse_country_mismatches, R.WAREHOUSE_COUNTRY_MISMATCHES, ()),
     (kq.unknown_products, R.UNKNOWN_PRODUCTS, ()),
     (fq.stock_by_warehouse, R.STOCK_BY_WAREHOUSE, ()),
+    (fq.stock_daily_close, R.STOCK_DAILY_CLOSE, ()),
+    (fq.feed_offset_audit, R.FEED_OFFSET_AUDIT, ()),
+    (fq.conflicting_event_ids, R.CONFLICTING_EVENT_IDS, ()),
     (hq.scd2_apply_to_existing, R.SCD2_APPLY_TO_EXISTING, ()),
     (cq.catalogue_to_dim_seed, R.CATALOGUE_TO_DIM_SEED, ()),
     (cq.reference_data_prep, R.PRODUCT_CATALOGUE, ()),
@@ -68,6 +72,13 @@ def test_query_matches_reference_sql(spark, tables, query, sql, drop):
     assert_same_rows(query(spark, tables), sql, tables, drop)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stock_value_matches_reference_sql(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    found = hq.stock_value_by_warehouse(spark, tables).withColumn("stock_value", F.round("stock_value", 2))
+    assert_same_rows(found, R.STOCK_VALUE_BY_WAREHOUSE, tables)
+
+
 def test_price_history_page_keeps_its_order(spark, tables):
     got = hq.price_history_first30(spark, tables).collect()
     _, want = duckdb_rows(R.PRICE_HISTORY_FIRST30, tables)

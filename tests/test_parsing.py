@@ -30,6 +30,17 @@ def test_fields_of_the_wrong_type_are_null_on_their_own(spark):
     assert rows[4]["product_id"] == "café "
 
 
+def test_prices_sent_as_text_are_null_even_when_they_read_nan(spark):
+    rows = _bronze(spark, [
+        record(None, 1, raw='{"event_id": "NaN", "new_price": "NaN", "old_price": "Infinity"}'),
+        record(None, 2, raw='{"event_id": "b", "new_price": true, "old_price": 3}'),
+        record(None, 3, raw='{"event_id": "c", "new_price": 3.1550000000000002, "old_price": 1e400}'),
+    ])
+    assert (rows[1]["event_id"], rows[1]["new_price"], rows[1]["old_price"]) == ("NaN", None, None)
+    assert (rows[2]["new_price"], rows[2]["old_price"]) == (None, 3.0)
+    assert rows[3]["new_price"] == 3.1550000000000002 and rows[3]["old_price"] == math.inf
+
+
 def test_a_number_or_object_sent_as_text_is_null(spark):
     rows = _bronze(spark, [
         record(None, 1, raw='{"event_id": 12, "product_id": {"k": 1}, "event_type": ["x"], "movement_type": true}'),
