@@ -25,6 +25,7 @@ from larder.sizing import apply_settings, folder_bytes, recommended_settings
 from larder.sources.tables import PRODUCT_SEED, RETAIL_LINES, read_feed, read_table, table_path
 from larder.streaming import jobs as J
 from larder.streaming.queries import run_chain
+from larder.streaming.refresh import register
 
 
 def _session(input_folder: str) -> SparkSession:
@@ -69,7 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         stats.show()
     else:
         feed = J.read_feed_stream(spark, table_path(args.tables, "inventory_feed"))
-        run_chain(spark, feed, Lakehouse(args.out).current(spark))
+        lake = Lakehouse(args.out).current(spark)
+        run_chain(spark, feed, lake, read_table(spark, args.tables, PRODUCT_SEED))
+        register(spark, lake)
     return 0
 
 

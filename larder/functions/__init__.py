@@ -1,7 +1,7 @@
 """Column-level building blocks: each returns a Column built from Spark built-ins."""
 
 from larder.functions.numbers import parse_decimal_text
-from larder.functions.payload import encode_payload, parse_payload, payload_fields
+from larder.functions.payload import encode_payload, parse_payload, payload_fields, sent_fields
 from larder.functions.timestamps import (
     constant_timestamp,
     lateness_tenths,
@@ -17,5 +17,6 @@ __all__ = [
     "parse_event_time",
     "parse_payload",
     "payload_fields",
+    "sent_fields",
     "utc_day",
 ]

@@ -38,13 +38,37 @@ def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_t
     as_read = StructType(
         [StructField(f.name, VariantType() if f.dataType in _ACCEPTED else f.dataType) for f in schema.fields]
     )
-    # Wrapped in brackets, the text is an array of exactly one element only
-    # when it holds one complete JSON value and nothing after it.  Bare NaN
-    # and infinities, which the parse accepts, are turned into 0 for this test.
+    return F.when(_single_value(raw_json), F.from_json(raw_json, as_read, _JSON_OPTIONS))
+
+
+def _single_value(raw_json: Column) -> Column:
+    """Whether the text holds one complete JSON value and nothing after it.
+
+    Wrapped in brackets, only such a text is an array of exactly one element.
+    Bare NaN and infinities, which the parse accepts, are turned into 0 for this test.
+    """
     maybe_non_numeric = raw_json.contains("NaN") | raw_json.contains("Inf") | raw_json.contains("INF")
     plain = F.when(maybe_non_numeric, F.regexp_replace(raw_json, NON_NUMERIC_NUMBER, "0")).otherwise(raw_json)
-    single_value = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == F.lit(1)
-    return F.when(single_value, F.from_json(raw_json, as_read, _JSON_OPTIONS))
+    return F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == F.lit(1)
+
+
+def sent_fields(raw_json: Column) -> Column:
+    """The distinct ``field`` and ``json_type`` pairs of a JSON object, whatever its fields.
+
+    NULL for text that is not one complete object.
+    """
+    parsed = F.map_entries(F.from_json(raw_json, "map<string, variant>", _JSON_OPTIONS))
+
+    def json_type(value: Column) -> Column:
+        kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        return (
+            F.when(value.isNull() | (kind == "VOID"), "null")
+            .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+            .otherwise("number")
+        )
+
+    pairs = F.transform(parsed, lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+    return F.when(_single_value(raw_json), F.array_distinct(pairs))
 
 
 def payload_fields(parsed: str, schema: StructType = EVENT_PAYLOAD, strict_text: bool = True) -> list[Column]:
@@ -68,7 +92,11 @@ def payload_fields(parsed: str, schema: StructType = EVENT_PAYLOAD, strict_text:
 def encode_payload(columns: list[str]) -> Column:
     """Encode the given columns as one JSON object, leaving NULL fields out.
 
-    An all-NULL row encodes as ``{}``.  NaN prices are written as ``NaN``,
-    which :func:`parse_payload` reads back as NaN.
+    An all-NULL row encodes as ``{}``.  NaN prices are written as a bare ``NaN``,
+    which :func:`parse_payload` reads back as NaN; the JSON writer would quote
+    it, and a quoted price is a text.  Quotes inside texts are escaped, so the
+    replacement meets prices only.
     """
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "true"})
+    prices = "|".join(f.name for f in EVENT_PAYLOAD.fields if f.dataType == DoubleType())
+    encoded = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "true"})
+    return F.regexp_replace(encoded, rf'"({prices})":"(NaN|-?Infinity)"', '"$1":$2')

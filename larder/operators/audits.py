@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from larder.functions import utc_day
-from larder.schemas import PAYLOAD_FIELDS
+from larder.functions import sent_fields, utc_day
+from larder.schemas import EVENT_PAYLOAD, PAYLOAD_FIELDS
 
 
 def event_type_counts(bronze: DataFrame) -> DataFrame:
@@ -177,3 +178,23 @@ def conflicting_event_ids(flagged: DataFrame) -> DataFrame:
         )
         .filter("content_count > 1")
     )
+
+
+def payload_schema_drift(envelope: DataFrame, declared: StructType = EVENT_PAYLOAD) -> DataFrame:
+    """Fields and JSON types that producers really send, beside the declared type.
+
+    ``envelope`` has ``raw_json`` and ``kafka_timestamp``.  Fields are found in
+    the data; ``declared_type`` is NULL for those the schema does not know.
+    """
+    kinds = {f.name: "string" if isinstance(f.dataType, StringType) else "number" for f in declared.fields}
+    known = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+    return (
+        envelope.select("kafka_timestamp", F.inline(sent_fields(F.col("raw_json"))))
+        .groupBy("field", "json_type")
+        .agg(
+            F.count(F.lit(1)).alias("record_count"),
+            F.min("kafka_timestamp").alias("first_seen"),
+            F.max("kafka_timestamp").alias("last_seen"),
+        )
+        .select("field", "json_type", F.try_element_at(known, F.col("field")).alias("declared_type"), "record_count", "first_seen", "last_seen")
+    )

@@ -62,17 +62,22 @@ def bronze_from_feed(feed: DataFrame, ingestion_ts: Column | None = None) -> Dat
     return bronze_records(land_once(feed), ingestion_ts)
 
 
+def message_key() -> Column:
+    """Key of a published event: its product id, or ``unknown`` without one."""
+    return F.coalesce(F.col("product_id"), F.lit("unknown"))
+
+
 def encode_events(bronze: DataFrame) -> DataFrame:
     """Publish parsed events back as keyed JSON messages.
 
-    The key is the product id, or ``unknown`` without one; the value holds
-    exactly the non-NULL payload fields.
+    The value holds exactly the non-NULL payload fields.
     """
     return bronze.select(
         "partition",
         "offset",
-        F.coalesce(F.col("product_id"), F.lit("unknown")).alias("key"),
+        message_key().alias("key"),
         encode_payload(PAYLOAD_FIELDS).alias("value"),
+        F.col("kafka_timestamp").alias("timestamp"),
     )
 
 

@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.config import OPEN_END, SEED_START
-from larder.functions import constant_timestamp, parse_decimal_text
+from larder.functions import constant_timestamp, parse_decimal_text, utc_day
 from larder.operators.quality import keep_first
 from larder.schemas import DIMENSION_COLUMNS
 
@@ -151,6 +151,74 @@ def scd2_apply_latest(dimension: DataFrame, latest: DataFrame, open_end: datetim
     return updated.unionByName(opened)
 
 
+def repaired_history(versions: DataFrame, open_end: datetime = OPEN_END) -> DataFrame:
+    """A history without gaps, overlaps or missing current versions.
+
+    Of versions with the same start, the one that lasted longest stays.  Each
+    version then ends where the product's next one starts; the last stays open
+    and is the current one, even if it was stored as closed.  No product and no
+    start is lost, and repairing a sound history changes nothing.
+    """
+    longest = F.max(F.struct("effective_end_ts", "is_current", "unit_price", "product_description")).alias("v")
+    next_start = F.lead("effective_start_ts").over(Window.partitionBy("product_id").orderBy("effective_start_ts"))
+    return (
+        versions.groupBy("product_id", "effective_start_ts").agg(longest)
+        .withColumn("next_start", next_start)
+        .select(
+            "product_id", "v.product_description", "v.unit_price", "effective_start_ts",
+            F.coalesce("next_start", constant_timestamp(open_end)).alias("effective_end_ts"),
+            F.col("next_start").isNull().alias("is_current"),
+        )
+    )
+
+
+def stale_updates(updates: DataFrame, current: DataFrame) -> DataFrame:
+    """Updates older than their product's current version, per product and broker day.
+
+    ``updates`` has ``product_id, broker_day, event_ts``; ``current`` the start of
+    the current version each day began with: ``product_id, broker_day,
+    current_start_ts``.  ``day_skipped`` tells that no newer update came that day.
+    """
+    stale = F.col("event_ts") < F.col("current_start_ts")
+    return (
+        updates.join(current, ["product_id", "broker_day"])
+        .groupBy("product_id", "broker_day")
+        .agg(
+            F.count_if(stale).alias("stale_updates"),
+            F.max(F.when(stale, F.col("event_ts"))).alias("newest_stale_ts"),
+            F.max("current_start_ts").alias("current_start_ts"),
+            F.bool_and(stale).alias("day_skipped"),
+        )
+        .filter("stale_updates > 0")
+    )
+
+
+def sales_value_daily(clean: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Sales per UTC day and warehouse, each valued at the price in force when it happened.
+
+    Late sales count on the day they happened.  Sales without a price (no
+    version at that time, or a NULL or NaN price) count as units, not as value.
+    """
+    sales = clean.filter("event_type = 'inventory_movement' AND movement_type = 'SALE' AND event_ts IS NOT NULL").select(
+        "product_id", "warehouse_id", "event_ts", (-F.coalesce("quantity_change", F.lit(0)).cast("long")).alias("units")
+    )
+    prices = dimension.select(
+        F.col("product_id").alias("priced_id"), "effective_start_ts", "effective_end_ts",
+        F.nanvl("unit_price", F.lit(None)).alias("price"),
+    )
+    in_force = (
+        (F.col("product_id") == F.col("priced_id"))
+        & (F.col("effective_start_ts") <= F.col("event_ts"))
+        & (F.col("event_ts") < F.col("effective_end_ts"))
+    )
+    return sales.join(prices, in_force, "left").groupBy(utc_day(F.col("event_ts")).alias("sale_day"), "warehouse_id").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.sum("units").alias("units_sold"),
+        F.coalesce(F.sum(F.col("units") * F.col("price")), F.lit(0.0)).alias("sales_value"),
+        F.coalesce(F.sum(F.when(F.col("price").isNull(), F.col("units"))), F.lit(0)).alias("unpriced_units"),
+    )
+
+
 def versions_as_of(dimension: DataFrame, at: datetime) -> DataFrame:
     """Versions valid at an instant: start <= at < end."""
     t = constant_timestamp(at) if at.microsecond == 0 else F.lit(at)

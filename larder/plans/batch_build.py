@@ -15,10 +15,10 @@ from larder.config import LOW_STOCK_THRESHOLD
 from larder.operators.bronze import bronze_from_feed
 from larder.operators.history import scd2_apply, seed_dimension
 from larder.operators.quality import clean_events, flag_events, quarantine
-from larder.operators.stock import stock_levels
-from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_marts, register_table, register_view
+from larder.operators.stock import low_stock_alerts, quarantine_summary, stock_levels
+from larder.plans.lakehouse import Lakehouse, register_layers
 from larder.plans.quality_report import full_check_report
-from larder.sources.store import write_table
+from larder.sources.store import SnapshotTable
 
 
 @dataclass
@@ -32,23 +32,22 @@ class BuiltTables:
     summary: DataFrame
 
 
+def build_quarantine(spark: SparkSession, feed: DataFrame, lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
+    """Write bronze, then quarantine from the stored bronze table."""
+    bronze = SnapshotTable(spark, lake.bronze).replace(bronze_from_feed(feed))
+    return bronze, SnapshotTable(spark, lake.quarantine).replace(quarantine(flag_events(bronze)))
+
+
 def build_feed_tables(spark: SparkSession, feed: DataFrame, lake: Lakehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write bronze, then quarantine and clean from the stored bronze table."""
-    bronze = write_table(bronze_from_feed(feed), lake.bronze)
-    flagged = flag_events(bronze)
-    quarantined = write_table(quarantine(flagged), lake.quarantine)
-    clean = write_table(clean_events(flagged), lake.clean)
+    bronze, quarantined = build_quarantine(spark, feed, lake)
+    clean = SnapshotTable(spark, lake.clean).replace(clean_events(flag_events(bronze)))
     return bronze, quarantined, clean
 
 
-def build_stock(spark: SparkSession, clean: DataFrame, lake: Lakehouse, batch_id: int | None = None) -> DataFrame:
-    """Replace the stock table in full from the stored clean table.
-
-    A new run takes the next batch id; a retry passes the id of the run it repeats.
-    """
-    snapshots = lake.stock_snapshots(spark)
-    snapshots.commit(stock_levels(clean), snapshots.next_batch() if batch_id is None else batch_id)
-    return snapshots.read()
+def build_stock(spark: SparkSession, clean: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Replace the stock table in full from the stored clean table."""
+    return lake.stock_snapshots(spark).replace(stock_levels(clean))
 
 
 def build_dimension(spark: SparkSession, catalogue: DataFrame, clean: DataFrame, lake: Lakehouse) -> DataFrame:
@@ -59,25 +58,26 @@ def build_dimension(spark: SparkSession, catalogue: DataFrame, clean: DataFrame,
     snapshots = lake.dimension_snapshots(spark)
     if not snapshots.exists():
         snapshots.commit(seed_dimension(catalogue), 0)
-    snapshots.commit(scd2_apply(snapshots.read(), clean), snapshots.next_batch())
-    return snapshots.read()
+    return snapshots.replace(scd2_apply(snapshots.read(), clean))
 
 
 def build_all(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake: Lakehouse,
               threshold: int = LOW_STOCK_THRESHOLD, register: bool = True) -> BuiltTables:
-    """Run every batch step in dependency order and expose the marts as views."""
-    if register:
-        ensure_namespaces(spark, lake)
+    """Run every batch step in dependency order; ``register`` names the tables and marts in the catalog."""
     bronze, quarantined, clean = build_feed_tables(spark, feed, lake)
     stock = build_stock(spark, clean, lake)
     dimension = build_dimension(spark, catalogue, clean, lake)
+    alerts, summary = low_stock_alerts(stock, threshold), quarantine_summary(quarantined)
     if register:
-        bronze = register_table(spark, "bronze.inventory_events_raw", lake.bronze)
-        quarantined = register_table(spark, "silver.inventory_events_quarantine", lake.quarantine)
-        clean = register_table(spark, "silver.inventory_events", lake.clean)
-        stock = register_view(spark, "gold.stock_levels", stock, lake.stock_snapshots(spark).newest())
-        dimension = register_view(spark, "gold.dim_product", dimension, lake.dimension_snapshots(spark).newest())
-    alerts, summary = register_marts(spark, stock, quarantined, threshold)
+        tables = {
+            "bronze.inventory_events_raw": (bronze, lake.bronze),
+            "silver.inventory_events_quarantine": (quarantined, lake.quarantine),
+            "silver.inventory_events": (clean, lake.clean),
+            "gold.stock_levels": (stock, lake.stock),
+            "gold.dim_product": (dimension, lake.dimension),
+        }
+        newest = {name: (table, SnapshotTable(spark, path).newest()) for name, (table, path) in tables.items()}
+        alerts, summary = register_layers(spark, lake, newest, threshold)
     return BuiltTables(bronze, quarantined, clean, stock, dimension, alerts, summary)
 
 
@@ -89,4 +89,4 @@ def build_and_check(spark: SparkSession, feed: DataFrame, catalogue: DataFrame,
     """
     t = build_all(spark, feed, catalogue, lake, register=register)
     report = full_check_report(t.bronze, t.clean, t.quarantine, t.stock, t.dimension, t.alerts, t.summary)
-    return write_table(report, lake.table("gold", "check_report"))
+    return SnapshotTable(spark, lake.table("gold", "check_report")).replace(report)

@@ -7,17 +7,20 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import audits
 from larder.operators.stock import low_stock_alerts as alerts_view
 from larder.operators.stock import quarantine_summary as summary_view
 from larder.operators.stock import stock_by_warehouse as stock_by_warehouse_view
 from larder.operators.stock import stock_daily_close as daily_close
-from larder.plans.batch_build import build_feed_tables, build_stock
+from larder.plans.batch_build import build_feed_tables, build_quarantine, build_stock
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.workspace import new_run_folder
+from larder.operators.bronze import decode_envelope, land_once
 from larder.operators.bronze import encode_events as encode
 from larder.plans.layers import feed_layers
+from larder.sources.messages import publish
 from larder.sources.tables import WAREHOUSES, read_feed, read_table
 
 
@@ -111,8 +114,10 @@ def reconciliation_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed events as keyed JSON messages."""
-    return encode(feed_layers(spark, folder).bronze)
+    """Parsed events as keyed JSON messages, as read back from the folder they are published to."""
+    path = new_run_folder(spark, "encode_events") + "/messages"
+    sent = publish(encode(feed_layers(spark, folder).bronze), path, "encoded-events")
+    return sent.select("partition", "offset", F.col("key").cast("string"), F.col("value").cast("string"))
 
 
 def feed_to_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +132,7 @@ def feed_to_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def feed_to_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Feed to the quarantine summary as one batch run, writing bronze and quarantine."""
     lake = Lakehouse(new_run_folder(spark, "feed_to_quarantine_summary"))
-    _, quarantined, _ = build_feed_tables(spark, read_feed(spark, folder), lake)
+    _, quarantined = build_quarantine(spark, read_feed(spark, folder), lake)
     summary = summary_view(quarantined)
     summary.createOrReplaceTempView("quarantine_summary")
     return summary
@@ -150,6 +155,11 @@ def feed_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.offset_audit(read_feed(spark, folder))
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types of the payloads as sent, against the declared schema."""
+    return audits.payload_schema_drift(decode_envelope(land_once(read_feed(spark, folder))))
+
+
 def conflicting_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids sent again with different content."""
     return audits.conflicting_event_ids(feed_layers(spark, folder).flagged)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from larder.operators import history as H
 from larder.operators.quality import keep_first
 from larder.operators.stock import stock_value
 from larder.plans.layers import feed_layers
+from larder.plans.quality_report import history_report, raise_on_failure
 from larder.plans.workspace import new_run_folder
 from larder.sources.store import SnapshotTable, write_table
 from larder.sources.tables import PRODUCT_SEED, PRODUCT_VERSIONS, read_table
@@ -86,8 +87,8 @@ def dim_product_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return apply_batches(snapshots, [(1, _latest(spark, folder))])
 
 
-def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) -> list[tuple[int, DataFrame]]:
-    """Each product's latest price update per UTC broker day, one batch per day (ids from 1).
+def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) -> list[tuple[date, DataFrame]]:
+    """Each product's latest price update per UTC broker day, one batch per day.
 
     A step uses only each product's latest update of its batch, so the staged
     table keeps just that row per product and day (a top-1 window that Spark
@@ -105,19 +106,55 @@ def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) ->
     latest = keep_first(updates, ["product_id", "day"], newest_first).select(
         "product_id", "product_description", F.col("new_price").alias("unit_price"), "event_ts", "day"
     )
-    latest.write.mode("overwrite").partitionBy("day").parquet(staging)
+    latest.write.partitionBy("day").parquet(staging)
     staged = spark.read.parquet(staging)
     days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
-    return [(i + 1, staged.filter(F.col("day") == d).drop("day")) for i, d in enumerate(days)]
+    return [(d, staged.filter(F.col("day") == d).drop("day")) for d in days]
+
+
+def _apply_daily(spark: SparkSession, folder: str, clean: DataFrame, run: str) -> tuple[SnapshotTable, list[date]]:
+    """The dimension after every broker day, and the days; day ``i`` of them is batch ``i + 1``."""
+    snapshots = SnapshotTable(spark, run + "/dim_product")
+    snapshots.commit(_seed(spark, folder), 0)
+    batches = daily_update_batches(spark, clean, run + "/updates")
+    apply_batches(snapshots, [(i, batch) for i, (_, batch) in enumerate(batches, 1)])
+    return snapshots, [day for day, _ in batches]
 
 
 def dim_product_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Apply price updates one broker day at a time, as successive micro-batches."""
     run = new_run_folder(spark, "dim_product_daily_batches")
-    snapshots = SnapshotTable(spark, run + "/dim_product")
-    snapshots.commit(_seed(spark, folder), 0)
-    batches = daily_update_batches(spark, _clean(spark, folder), run + "/updates")
-    return apply_batches(snapshots, batches)
+    return _apply_daily(spark, folder, _clean(spark, folder), run)[0].read()
+
+
+def sales_value_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per warehouse, valued at the price in force when each sale happened."""
+    run = new_run_folder(spark, "sales_value_daily")
+    clean = write_table(_clean(spark, folder), run + "/clean")
+    return H.sales_value_daily(clean, _apply_daily(spark, folder, clean, run)[0].read())
+
+
+def price_update_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Price updates that came too late to count, per product and broker day."""
+    run = new_run_folder(spark, "price_update_staleness")
+    updates = H.price_updates(_clean(spark, folder)).filter("event_ts IS NOT NULL").select(
+        "event_type", "product_id", "product_description", "new_price", "event_ts", "kafka_timestamp", "partition", "offset"
+    )
+    updates = write_table(updates, run + "/price_updates")
+    snapshots, days = _apply_daily(spark, folder, updates, run)
+    began_with = spark.createDataFrame(list(enumerate(days)), "batch_id int, broker_day date")
+    current = snapshots.read_all().filter("is_current").join(began_with, "batch_id").select(
+        "product_id", "broker_day", F.col("effective_start_ts").alias("current_start_ts")
+    )
+    return H.stale_updates(updates.withColumn("broker_day", utc_day(F.col("kafka_timestamp"))), current)
+
+
+def repair_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history repaired, written, and checked; a violation fails the job."""
+    run = new_run_folder(spark, "repair_price_history")
+    repaired = write_table(H.repaired_history(read_table(spark, folder, PRODUCT_VERSIONS)), run + "/dim_product")
+    raise_on_failure(history_report(repaired))
+    return repaired
 
 
 def scd2_apply_to_existing(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import LOW_STOCK_THRESHOLD
-from larder.operators.stock import low_stock_alerts, quarantine_summary
+from larder.schemas import ALERT_COLUMNS
 from larder.sources.store import SnapshotTable, batch_path, committed_batches, write_committed
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Folders of every table and checkpoint, grouped by layer namespace."""
+    """Folders of every table and checkpoint, grouped by layer namespace.
+
+    A root belongs either to batch builds, which replace every table as a new
+    snapshot, or to streams, which append to bronze and silver.
+    """
 
     root: str
     # Silver and everything built on it live in one generation; a rebuild from
@@ -74,21 +78,14 @@ class Lakehouse:
         return SnapshotTable(spark, self.dimension)
 
 
-def ensure_namespaces(spark: SparkSession, lake: Lakehouse, names=("bronze", "silver", "gold")) -> None:
+def ensure_namespaces(spark: SparkSession, lake: Lakehouse, names=("bronze", "silver", "gold"), prefix: str = "") -> None:
     """Create the layer namespaces in the session catalog if absent, located under the root."""
     for ns in names:
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{lake.root.rstrip('/')}/{ns}'"
+            f"CREATE DATABASE IF NOT EXISTS {prefix}{ns} LOCATION '{lake.root.rstrip('/')}/{ns}'"
         )
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point catalog table ``name`` at the Parquet folder ``path`` (replacing an older entry)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.table(name)
-
-
 def register_view(spark: SparkSession, name: str, table: DataFrame, path: str) -> DataFrame:
     """Lasting catalog view ``name`` over the columns of ``table`` stored under ``path``."""
     columns = ", ".join(f"`{c}`" for c in table.columns)
@@ -96,10 +93,26 @@ def register_view(spark: SparkSession, name: str, table: DataFrame, path: str) -
     return spark.table(name)
 
 
-def register_marts(spark: SparkSession, stock: DataFrame, quarantined: DataFrame, threshold: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Expose the low-stock and quarantine-summary marts as views over the stored tables."""
-    alerts = low_stock_alerts(stock, LOW_STOCK_THRESHOLD if threshold is None else threshold)
-    summary = quarantine_summary(quarantined)
-    alerts.createOrReplaceTempView("low_stock_alerts")
-    summary.createOrReplaceTempView("quarantine_summary")
-    return alerts, summary
+def register_layers(spark: SparkSession, lake: Lakehouse, tables: dict[str, tuple[DataFrame, str]],
+                    threshold: int = LOW_STOCK_THRESHOLD, prefix: str = "") -> tuple[DataFrame, DataFrame]:
+    """Make the stored tables and the two marts readable by name, in views that outlast the session.
+
+    ``tables`` maps ``bronze.inventory_events_raw``,
+    ``silver.inventory_events_quarantine``, ``silver.inventory_events``,
+    ``gold.stock_levels`` and ``gold.dim_product`` to a table and its folder.
+    ``prefix`` goes before the namespaces, for deployments that share a catalog.
+    Returns the alerts and the quarantine summary.
+    """
+    ensure_namespaces(spark, lake, prefix=prefix)
+    for name, (table, path) in tables.items():
+        register_view(spark, prefix + name, table, path)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {prefix}gold.low_stock_alerts AS SELECT {', '.join(ALERT_COLUMNS)} "
+        f"FROM {prefix}gold.stock_levels WHERE quantity_on_hand < {int(threshold)}"
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {prefix}gold.quarantine_summary AS SELECT quarantine_reason, count(*) AS event_count, "
+        "min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen "
+        f"FROM {prefix}silver.inventory_events_quarantine GROUP BY quarantine_reason"
+    )
+    return spark.table(f"{prefix}gold.low_stock_alerts"), spark.table(f"{prefix}gold.quarantine_summary")

@@ -44,6 +44,15 @@ def full_check_report(bronze, clean, quarantined, stock, dimension, alerts, summ
     return checks.check_report(listed, nulls)
 
 
+def history_report(dimension: DataFrame) -> DataFrame:
+    """One row per check of a price history: one current version, no overlaps, no gaps."""
+    return checks.check_report([
+        ("one_current_per_product", checks.one_current_per_product(dimension)),
+        ("no_overlapping_versions", checks.overlapping_versions(dimension)),
+        ("no_version_gaps", checks.version_gaps(dimension)),
+    ])
+
+
 def failed_checks(report: DataFrame) -> list[str]:
     """Names of failing checks (the report has one small row per check)."""
     return [r["check_name"] for r in report.filter(~F.col("passed")).select("check_name").collect()]

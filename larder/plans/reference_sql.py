@@ -480,3 +480,47 @@ SELECT warehouse_id, count(*) AS product_count, CAST(sum(units) AS BIGINT) AS un
        round(coalesce(sum(units * price), 0.0), 2) AS stock_value, count(*) FILTER (WHERE price IS NULL) AS unpriced_products
 FROM units LEFT JOIN prices USING (product_id) GROUP BY warehouse_id
 """
+
+# Repaired history: the longest version per start, each ending where the next one starts.
+REPAIR_PRICE_HISTORY = """
+WITH longest AS (
+    SELECT * FROM product_versions
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, effective_start_ts
+        ORDER BY effective_end_ts DESC, is_current DESC, unit_price DESC NULLS LAST, product_description DESC NULLS LAST
+    ) = 1
+)
+SELECT product_id, product_description, unit_price, timezone('UTC', effective_start_ts) AS effective_start_ts,
+    coalesce(timezone('UTC', lead(effective_start_ts) OVER later), TIMESTAMP '9999-12-31 23:59:59') AS effective_end_ts,
+    lead(effective_start_ts) OVER later IS NULL AS is_current
+FROM longest
+WINDOW later AS (PARTITION BY product_id ORDER BY effective_start_ts)
+"""
+
+# Fields and JSON types of every payload object.
+PAYLOAD_SCHEMA_DRIFT = FEED_LAYERS + """
+, sent AS (
+    SELECT DISTINCT o."partition", o."offset", o.kafka_timestamp, e.key AS field,
+        CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+    FROM objects AS o, json_each(o.j) AS e
+    WHERE o.obj
+)
+SELECT field, json_type,
+    CASE WHEN field IN ('quantity_change', 'old_price', 'new_price') THEN 'number'
+        WHEN field IN ('event_id', 'event_type', 'product_id', 'product_description', 'warehouse_id',
+            'warehouse_country', 'movement_type', 'event_timestamp') THEN 'string' END AS declared_type,
+    count(*) AS record_count, min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
+FROM sent GROUP BY field, json_type
+"""
+
+# Every retail line, as the extracts hold them.
+ALL_RETAIL_LINES = "SELECT * REPLACE (timezone('UTC', InvoiceDate) AS InvoiceDate) FROM retail_lines"
+
+# Clean events without their place on the bus, which a replay may change.
+REPLAYED_CLEAN = FEED_LAYERS + """
+SELECT event_id, event_type, product_id, product_description, warehouse_id, warehouse_country,
+    movement_type, quantity_change, old_price, new_price, event_timestamp, kafka_timestamp, event_ts,
+    late_by_minutes, is_late
+FROM clean
+"""

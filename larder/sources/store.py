@@ -97,10 +97,20 @@ class SnapshotTable:
         """Folder of the newest committed snapshot."""
         return batch_path(self.path, self.batches()[-1])
 
+    def read_all(self) -> DataFrame:
+        """Every committed snapshot, told apart by ``batch_id``."""
+        paths = [batch_path(self.path, b) for b in self.batches()]
+        return self.spark.read.option("basePath", self.path).parquet(*paths)
+
     def next_batch(self) -> int:
         """The batch id of a new run."""
         return max(self.batches(), default=-1) + 1
 
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Commit ``df`` as the snapshot of a new run and read it back."""
+        self.commit(df, self.next_batch())
+        return self.read()
+
     def commit(self, df: DataFrame, batch_id: int) -> bool:
         """Write ``df`` as the snapshot of ``batch_id`` unless that batch is committed.
 
@@ -138,7 +148,7 @@ class BatchAppendTable:
             write_committed(df, batch_path(self.path, batch_id))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a batch table and return a DataFrame reading it back from storage."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return a DataFrame reading it back from storage."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

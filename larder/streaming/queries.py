@@ -7,12 +7,15 @@ tables and checkpoints, then returns the final table read from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.operators.bronze import message_key
 from larder.operators.history import seed_dimension
 from larder.operators.stock import low_stock_alerts
 from larder.plans.lakehouse import Lakehouse, ensure_namespaces, register_view
 from larder.plans.workspace import new_run_folder
 from larder.schemas import BRONZE, CLEAN, QUARANTINE, REPARSED
+from larder.sources.messages import publish
 from larder.sources.store import BatchAppendTable
 from larder.sources.tables import FEED, PRODUCT_SEED, read_table, table_path
 from larder.streaming import jobs as J
@@ -75,19 +78,32 @@ def stream_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "stream_dim_product")
     run_bronze(spark, folder, lake)
     J.run(J.start_clean(spark, lake))
+    seed_if_absent(spark, read_table(spark, folder, PRODUCT_SEED), lake)
+    J.run(J.start_dimension(spark, lake))
+    return lake.dimension_snapshots(spark).read()
+
+
+def seed_if_absent(spark: SparkSession, catalogue: DataFrame, lake: Lakehouse) -> None:
+    """Start the price dimension from the catalogue unless it exists."""
     snapshots = lake.dimension_snapshots(spark)
     if not snapshots.exists():
-        snapshots.commit(seed_dimension(read_table(spark, folder, PRODUCT_SEED)), 0)
-    J.run(J.start_dimension(spark, lake))
-    return snapshots.read()
+        snapshots.commit(seed_dimension(catalogue), 0)
 
 
-def run_chain(spark: SparkSession, feed: DataFrame, lake: Lakehouse) -> None:
-    """Feed to bronze to quarantine and clean to stock, each stream on its own checkpoint."""
+def run_silver(spark: SparkSession, feed: DataFrame, lake: Lakehouse) -> None:
+    """Feed to bronze, then to quarantine and clean, each stream on its own checkpoint."""
     J.run(J.start_bronze(feed, lake))
     J.run(J.start_quarantine(spark, lake))
     J.run(J.start_clean(spark, lake))
+
+
+def run_chain(spark: SparkSession, feed: DataFrame, lake: Lakehouse, catalogue: DataFrame | None = None) -> None:
+    """Feed to silver to stock and, given a catalogue to start from, to the price dimension."""
+    run_silver(spark, feed, lake)
     J.run(J.start_stock(spark, lake))
+    if catalogue is not None:
+        seed_if_absent(spark, catalogue, lake)
+        J.run(J.start_dimension(spark, lake))
 
 
 def stream_feed_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,13 +137,35 @@ def rebuild_silver(spark: SparkSession, lake: Lakehouse, register: bool = False)
 def silver_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Build bronze and silver as streams, then rebuild silver from the retained bronze table."""
     lake = _lake(spark, "silver_rebuild_from_bronze")
-    run_bronze(spark, folder, lake)
-    J.run(J.start_quarantine(spark, lake))
-    J.run(J.start_clean(spark, lake))
+    run_silver(spark, _feed(spark, folder), lake)
     fresh = rebuild_silver(spark, lake)
     return J.stored_rows(spark, fresh.quarantine, QUARANTINE)
 
 
+def replay_bronze(spark: SparkSession, bronze: DataFrame, root: str, topic: str = "replay") -> Lakehouse:
+    """Publish retained bronze records to a new topic and build fresh tables from its start.
+
+    Messages carry the raw payload as it was received, and keep partition,
+    offset and broker time, hence their order.  ``root`` is the new deployment's
+    folder; the tables that ``bronze`` comes from are only read.
+    """
+    messages = bronze.select(
+        message_key().alias("key"), F.col("raw_json").alias("value"), "partition", "offset", F.col("kafka_timestamp").alias("timestamp")
+    )
+    publish(messages, f"{root}/messages", topic)
+    fresh = Lakehouse(f"{root}/lake")
+    run_silver(spark, J.read_feed_stream(spark, f"{root}/messages"), fresh)
+    return fresh
+
+
+def bronze_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table built anew from the bronze table's own records, sent to an empty topic."""
+    lake = _lake(spark, "bronze_replay")
+    run_bronze(spark, folder, lake)
+    fresh = replay_bronze(spark, J.stored_rows(spark, lake.bronze, BRONZE), new_run_folder(spark, "bronze_replay"))
+    return clean_table(spark, fresh).drop("partition", "offset", "ingestion_timestamp")
+
+
 def reparse_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze re-parsed with the ``channel`` field into a new table, on a new checkpoint."""
     lake = _lake(spark, "reparse_bronze")

@@ -12,6 +12,7 @@ from larder.plans import check_queries as kq
 from larder.plans import feed_queries as fq
 from larder.plans import history_queries as hq
 from larder.plans import reference_sql as R
+from larder.streaming import queries as sq
 from tests.conftest import assert_same_rows, duckdb_rows, normalise
 
 CASES = [
@@ -64,6 +65,9 @@ CASES = [
     (hq.scd2_apply_to_existing, R.SCD2_APPLY_TO_EXISTING, ()),
     (cq.catalogue_to_dim_seed, R.CATALOGUE_TO_DIM_SEED, ()),
     (cq.reference_data_prep, R.PRODUCT_CATALOGUE, ()),
+    (hq.repair_price_history, R.REPAIR_PRICE_HISTORY, ()),
+    (fq.payload_schema_drift, R.PAYLOAD_SCHEMA_DRIFT, ()),
+    (sq.bronze_replay, R.REPLAYED_CLEAN, ()),
 ]
 
 
