@@ -18,11 +18,14 @@ stop.  Passing ``processing_time`` runs them continuously.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from queue import Queue
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from larder.config import CLEAN_WATERMARK_DELAY
 from larder.operators.bronze import bronze_records, land_once, reparse
@@ -65,9 +68,12 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """New rows of a stored append-only table as a stream."""
-    return spark.readStream.schema(schema).parquet(path).select(*schema.fieldNames())
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)
@@ -141,7 +147,7 @@ def start_quarantine(spark: SparkSession, lake: Lakehouse, trigger: Trigger = Tr
 
 
 def start_clean_watermarked(spark: SparkSession, lake: Lakehouse, trigger: Trigger = Trigger(),
-                            delay: str = CLEAN_WATERMARK_DELAY) -> StreamingQuery:
+                            delay: str = CLEAN_WATERMARK_DELAY, files_per_batch: int | None = None) -> StreamingQuery:
     """Clean events with an event-time watermark and deduplication by id within it.
 
     State stays bounded: an id is forgotten once the watermark passes it, and
@@ -149,7 +155,7 @@ def start_clean_watermarked(spark: SparkSession, lake: Lakehouse, trigger: Trigg
     ``numRowsDroppedByWatermark`` in the query progress).  Rows without an
     event time pass.
     """
-    bronze = read_table_stream(spark, lake.bronze, BRONZE)
+    bronze = read_table_stream(spark, lake.bronze, BRONZE, files_per_batch)
     valid = valid_events(flag_events(bronze))
     deduped = valid.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
     written = deduped.observe(WRITTEN_METRIC, F.count(F.lit(1)).alias("rows"))
@@ -244,20 +250,47 @@ def start_reparse(spark: SparkSession, lake: Lakehouse, target: str, checkpoint_
     return _append_files(reparse(bronze), target, lake.checkpoint(checkpoint_name), trigger, checkpoint_name)
 
 
-def run_counts(query: StreamingQuery) -> dict[str, int]:
-    """Rows read, rows written and rows dropped behind the watermark over a query's progress.
+class _Counts(StreamingQueryListener):
+    """Sums over every batch of a run; a query itself remembers only its latest ones."""
+
+    def __init__(self) -> None:
+        self.of_run: dict[str, Counter] = defaultdict(Counter)
+        self.ended: Queue[str] = Queue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        written = progress.observedMetrics.get(WRITTEN_METRIC)
+        self.of_run[str(progress.runId)].update(
+            rows_read=progress.numInputRows,
+            rows_written=written["rows"] if written else 0,
+            dropped_by_watermark=sum(op.numRowsDroppedByWatermark for op in progress.stateOperators),
+        )
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.put(str(event.runId))
+
+
+def run_counted(spark: SparkSession, start: Callable[[], StreamingQuery]) -> Counter:
+    """Run an ``availableNow`` query to its end and count its rows.
 
-    Covers the batches of the current run (the progress the query keeps).
+    Returns ``rows_read``, ``rows_written`` and ``dropped_by_watermark`` over
+    all batches of the run.
     """
-    read = written = dropped = 0
-    for progress in query.recentProgress:
-        read += int(progress["numInputRows"] or 0)
-        observed = (progress.get("observedMetrics") or {}).get(WRITTEN_METRIC)
-        if observed is not None:
-            written += int(observed["rows"] or 0)
-        for op in progress.get("stateOperators") or []:
-            dropped += int(op.get("numRowsDroppedByWatermark") or 0)
-    return {"rows_read": read, "rows_written": written, "dropped_by_watermark": dropped}
+    counts = _Counts()
+    spark.streams.addListener(counts)
+    try:
+        query = run(start())
+        while counts.ended.get() != str(query.runId):
+            pass
+        return counts.of_run[str(query.runId)]
+    finally:
+        spark.streams.removeListener(counts)
 
 
 def stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -200,3 +200,17 @@ def test_a_second_build_replaces_stock_and_keeps_prices(spark, tmp_path, deliver
         assert sorted(map(str, built.stock.collect())) == sorted(map(str, expected.collect()))
         versions = built.dimension.collect()
     assert sorted(map(str, versions)) == sorted(map(str, lake.dimension_snapshots(spark).read(before=3).collect()))
+
+
+def test_counts_cover_every_batch_of_a_run(spark, tmp_path):
+    """The session remembers two batches only, the run has one per file."""
+    landing, lake = str(tmp_path / "landing"), Lakehouse(str(tmp_path / "lake"))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        for hour in (0, 1, 9, 10, 2):
+            _deliver(spark, landing, [record(movement(event_id=f"e{hour}", when=T0 + timedelta(hours=hour)), hour)])
+            J.run(J.start_bronze(J.read_feed_stream(spark, landing), lake))
+        counts = J.run_counted(spark, lambda: J.start_clean_watermarked(spark, lake, files_per_batch=1))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert counts == {"rows_read": 5, "rows_written": 4, "dropped_by_watermark": 1}
