@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.config import EVENT_TYPES, MOVEMENT_TYPES
 from larder.operators.audits import layer_totals
+from larder.operators.sliced_windows import with_earlier_days, with_neighbour
 
 
 def null_counts(df: DataFrame, table_name: str, columns: Iterable[str]) -> DataFrame:
@@ -105,21 +106,20 @@ def _versions_in_start_order(dimension: DataFrame) -> DataFrame:
     separate positions.  ``below`` counts the product's versions that start at
     or before this one's start, so positions ``below`` onwards start later.
     """
-    product = Window.partitionBy("product_id")
-    return dimension.select(
+    product = Window.partitionBy("product_id", "_day")
+    return with_earlier_days(dimension, "product_id", "effective_start_ts", F.lit(1)).select(
         "product_id",
         "effective_start_ts",
         "effective_end_ts",
         (
-            F.row_number().over(product.orderBy("effective_start_ts", "effective_end_ts")) - 1
+            F.col("_carried") + F.row_number().over(product.orderBy("effective_start_ts", "effective_end_ts")) - 1
         ).alias("pos"),
-        F.count(F.lit(1))
-        .over(
-            product.orderBy("effective_start_ts").rangeBetween(
-                Window.unboundedPreceding, Window.currentRow
+        (
+            F.col("_carried")
+            + F.count(F.lit(1)).over(
+                product.orderBy("effective_start_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
             )
-        )
-        .alias("below"),
+        ).alias("below"),
     )
 
 
@@ -138,12 +138,13 @@ def _with_starts_before_end(ranked: DataFrame) -> DataFrame:
         ranked.select(*columns, F.col("effective_end_ts").alias("_t"), F.lit(0).alias("_is_start"))
     )
     running = (
-        Window.partitionBy("product_id")
+        Window.partitionBy("product_id", "_day")
         .orderBy("_t", "_is_start", "pos")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        points.withColumn("starts_before", F.sum("_is_start").over(running))
+        with_earlier_days(points, "product_id", "_t", F.col("_is_start"))
+        .withColumn("starts_before", F.col("_carried") + F.sum("_is_start").over(running))
         .filter(F.col("_is_start") == 0)
         .select(*columns, "starts_before")
     )
@@ -194,13 +195,8 @@ def version_gaps(dimension: DataFrame) -> DataFrame:
     * ``inverted``: a version whose start is after its end; ``at`` is its start;
     * ``equal_start``: once per product and start shared by two or more rows.
     """
-    ordered = Window.partitionBy("product_id").orderBy("effective_start_ts", "effective_end_ts")
-    with_prev = dimension.select(
-        "product_id",
-        "effective_start_ts",
-        "effective_end_ts",
-        F.lag("effective_end_ts").over(ordered).alias("prev_end"),
-    )
+    end = "effective_end_ts"
+    with_prev = with_neighbour(dimension, "product_id", ["effective_start_ts", end], end, "prev_end")
     gaps = with_prev.filter(F.col("effective_start_ts") > F.col("prev_end")).select(
         "product_id", F.lit("gap").alias("issue"), F.col("prev_end").alias("at")
     )

@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import OPEN_END, SEED_START
 from larder.functions import constant_timestamp, parse_decimal_text, utc_day
 from larder.operators.quality import keep_first
+from larder.operators.sliced_windows import with_neighbour
 from larder.schemas import DIMENSION_COLUMNS
 
 
@@ -160,15 +161,12 @@ def repaired_history(versions: DataFrame, open_end: datetime = OPEN_END) -> Data
     start is lost, and repairing a sound history changes nothing.
     """
     longest = F.max(F.struct("effective_end_ts", "is_current", "unit_price", "product_description")).alias("v")
-    next_start = F.lead("effective_start_ts").over(Window.partitionBy("product_id").orderBy("effective_start_ts"))
-    return (
-        versions.groupBy("product_id", "effective_start_ts").agg(longest)
-        .withColumn("next_start", next_start)
-        .select(
-            "product_id", "v.product_description", "v.unit_price", "effective_start_ts",
-            F.coalesce("next_start", constant_timestamp(open_end)).alias("effective_end_ts"),
-            F.col("next_start").isNull().alias("is_current"),
-        )
+    kept = versions.groupBy("product_id", "effective_start_ts").agg(longest)
+    start = "effective_start_ts"
+    return with_neighbour(kept, "product_id", [start], start, "next_start", ahead=True).select(
+        "product_id", "v.product_description", "v.unit_price", "effective_start_ts",
+        F.coalesce("next_start", constant_timestamp(open_end)).alias("effective_end_ts"),
+        F.col("next_start").isNull().alias("is_current"),
     )
 
 

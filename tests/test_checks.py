@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from larder.operators import checks
 from larder.operators.audits import layer_totals
 from larder.schemas import DIMENSION
@@ -106,3 +108,16 @@ def test_not_null_returns_the_null_rows(spark):
     assert sorted(r["n"] for r in checks.not_null(df, "event_id").collect()) == [2, 3]
     assert checks.accepted_values(spark.createDataFrame([("audit",), ("price_update",), (None,)], "event_type string"),
                                   "event_type").collect()[0]["event_type"] == "audit"
+
+
+def test_overlaps_of_one_product_with_thousands_of_versions(spark):
+    """Each version lasts a little longer than the step to the next one, several a day and over many days."""
+    versions = spark.range(6000).select(
+        F.lit("p").alias("product_id"),
+        F.timestamp_seconds(1_700_000_000 + F.col("id") * 9_000).alias("effective_start_ts"),
+        F.timestamp_seconds(1_700_000_000 + F.col("id") * 9_000 + 9_001).alias("effective_end_ts"),
+    )
+    assert checks.overlapping_versions(versions).count() == 2 * 5999
+    assert checks.version_gaps(versions).count() == 0
+    without_every_seventh = versions.filter("(unix_seconds(effective_start_ts) - 1700000000) / 9000 % 7 <> 0")
+    assert checks.version_gaps(without_every_seventh).count() == 856
