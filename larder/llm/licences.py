@@ -1,91 +1,81 @@
 """Licence notices in texts, recognised sentence by sentence.
 
-Each sentence of a text is normalised and looked up among known licence
-sentences.  The identifiers found, in text order, are matched against rules:
-ordered sequences of sentences that make up one notice.
+Each sentence of a text is normalised and looked up among the sentences of the
+notices in ``licence_notices.txt``, which are read in the same way.  A licence
+is declared where all sentences of one of its notices are found in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known licence sentences by identifier.
-SENTENCES: dict[str, str] = {
-    "apache-short": "Licensed under the Apache License, Version 2.0.",
-    "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-    "compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "apache-warranty": "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-    'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-    "apache-see": "See the License for the specific language governing permissions and limitations under the License.",
-    "mit-short": "Released under the MIT License.",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
-    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
-    "persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial "
-    "portions of the Software.",
-    "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-    "later version.",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
-    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    "cc-by-short": "Licensed under CC BY 4.0.",
-    "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-}
-
-#: Sentence sequences and the SPDX identifier of the licence they declare.
-RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("Apache-2.0", ("apache-short",)),
-    ("Apache-2.0", ("apache-grant", "apache-copy", "apache-warranty", "apache-see")),
-    ("MIT", ("mit-short",)),
-    ("MIT", ("mit-grant", "mit-notice")),
-    ("GPL-3.0-only", ("gpl3-short",)),
-    ("GPL-3.0-or-later", ("gpl-grant", "gpl-warranty")),
-    ("CC-BY-4.0", ("cc-by-short",)),
-    ("CC-BY-4.0", ("cc-by",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-short",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc",)),
-)
-
-
-def _normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits, everything between them as one blank."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-
-
-def _identifiers(text: Column, boundary: str) -> Column:
-    """Identifiers of the licence sentences of ``text``, in order."""
-    known = F.create_map(*[x for name, s in SENTENCES.items() for x in (_normalised(F.lit(s)), F.lit(name))])
-    return F.filter(
-        F.transform(F.split(text, boundary), lambda s: F.element_at(known, _normalised(s))), lambda i: i.isNotNull()
-    )
+#: Comment marks, list marks and blanks before the first word of a line.
+MARKS = r"(?m)^(?:[^\p{L}\p{N}\n]+|(?:dnl|REM)\s)+(?:\d[.)]\s)?"
+#: Web addresses and copyright lines; they differ between copies of a notice, and often no full stop parts them from it.
+ASIDES = r"(?im)https?://\S+|^copyright\s+(?:\(c\)|©|\d{4}|[\[<])[^\n]*$"
+#: Ends of sentences in texts whose lines are sentences, and in texts wrapped at any word.
+BY_LINE, WRAPPED = r"(?<=[.!?:;])\s+|\s*\n\s*", r"(?<=[.!?:;])\s+|\n\s*\n"
+#: Stands for the words of a notice that differ from work to work.
+ANY = "anywordsofthework"
+
+
+def _plain(text: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, MARKS, ""), ASIDES, "\n\n")
+
+
+def _sentences(plain: Column, boundary: str) -> Column:
+    """Sentences in lower-case letters and digits, everything between them as one blank."""
+    return F.transform(F.split(plain, boundary), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
+
+
+def notices(spark: SparkSession) -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
+    """Identifiers by known sentence, and per notice its licence and the identifiers of its sentences."""
+    table = files(__package__).joinpath("licence_notices.txt").read_text(encoding="utf-8")
+    _, *parts = re.split(r"(?m)^\[(\S+)\] (\S+)\n", table)
+    names, licences, texts = parts[::3], parts[1::3], [re.sub(r"<[^<>]*>", ANY, t) for t in parts[2::3]]
+    read = spark.range(1).select(*[_sentences(_plain(F.lit(t)), WRAPPED).alias(n) for n, t in zip(names, texts)]).first()
+    known: dict[str, str] = {}
+    rules = []
+    for name, licence, sentences in zip(names, licences, read):
+        sentences = [s for s in sentences if re.search("[a-z]", s)]
+        for number, sentence in enumerate(sentences, 1):
+            known.setdefault(sentence, f"{name}-{number}" if len(sentences) > 1 else name)
+        rules.append((licence, tuple(known[s] for s in sentences)))
+    return known, rules
+
+
+def _identifiers(sentences: Column, known: dict[str, str]) -> Column:
+    """Identifiers of the licence sentences among ``sentences``, in order."""
+    fixed = F.create_map(*[F.lit(x) for s, name in known.items() if ANY not in s for x in (s, name)])
+    varied = [(s.replace(ANY, "%"), name) for s, name in known.items() if ANY in s]
+
+    def identifier(sentence: Column) -> Column:
+        return F.coalesce(F.element_at(fixed, sentence), *[F.when(sentence.like(s), F.lit(name)) for s, name in varied])
+
+    return F.filter(F.transform(sentences, identifier), lambda i: i.isNotNull())
 
 
 def licence_scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Licences declared in every row: ``row, licences, sentences``.
 
     ``row`` is a struct of all input columns, ``licences`` the sorted SPDX
-    identifiers whose rule matches, and ``sentences`` the identifiers of the
-    licence sentences in text order.  A rule's sentences must follow each other
+    identifiers of the notices found, and ``sentences`` the identifiers of the
+    licence sentences in text order.  A notice's sentences must follow each other
     with no other licence sentence between them; other text may stand between.
     Sentences are read twice, once ending at line breaks, for notices without
     punctuation around them, and once running over them, for wrapped notices.
     NULL and empty texts have empty arrays; repeated rows repeat their result.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    read = docs.select(
-        F.struct("*").alias("row"),
-        _identifiers(whole, r"(?<=[.!?:])\s+|\s*\n\s*").alias("by_line"),
-        _identifiers(whole, r"(?<=[.!?:])\s+|\n\s*\n").alias("wrapped"),
+    known, rules = notices(docs.sparkSession)
+    plain = docs.select(F.struct("*").alias("row"), _plain(F.coalesce(F.col(text), F.lit(""))).alias("plain"))
+    read = plain.select(
+        "row",
+        _identifiers(_sentences(F.col("plain"), BY_LINE), known).alias("by_line"),
+        _identifiers(_sentences(F.col("plain"), WRAPPED), known).alias("wrapped"),
     )
 
     def declared(rule: tuple[str, ...]) -> Column:
@@ -93,7 +83,7 @@ def licence_scan(docs: DataFrame, text: str = "text") -> DataFrame:
         held = [F.concat(F.lit(","), F.array_join(found, ","), F.lit(",")) for found in ("by_line", "wrapped")]
         return held[0].contains(wanted) | held[1].contains(wanted)
 
-    matches = F.array(*[F.when(declared(rule), F.lit(name)) for name, rule in RULES])
+    matches = F.array(*[F.when(declared(rule), F.lit(name)) for name, rule in rules])
     return read.select(
         "row",
         F.array_sort(F.array_distinct(F.array_compact(matches))).alias("licences"),

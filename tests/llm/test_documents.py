@@ -121,11 +121,59 @@ def test_leaks_survive_substitutions(spark, docs, no_docs):
     assert decontamination.leaks(no_docs, benchmark).count() == decontamination.leaks(texts, benchmark.limit(0)).count() == 0
 
 
+APACHE = """\
+   Copyright [yyyy] [name of copyright owner]
+
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS,
+   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+   See the License for the specific language governing permissions and
+   limitations under the License.
+"""
+GPL3 = """\
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+
+    You should have received a copy of the GNU General Public License
+    along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+
+
+def _licences(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.licence_scan(table).select("row.doc_id", "licences").collect()}
+    return [found[i] for i in range(len(texts))]
+
+
 def test_licence_rules_need_their_sentences_in_order(spark, docs, no_docs):
-    apache = [licences.SENTENCES[f"apache-{p}"] for p in ("grant", "copy", "warranty", "see")]
+    apache = re.split(r"(?<=\.)\n", APACHE.split("\n\n", 1)[1].replace("\n\n", "\n"))
     wrapped = "\n\n".join(apache).replace(" the ", "\nthe ")
     texts = [wrapped, "\n".join(reversed(apache)), "code***\nReleased under the MIT license\nmore", None, "licence"]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.licences for r in licences.licence_scan(table).select("row.doc_id", "licences").collect()}
-    assert found == {0: ["Apache-2.0"], 1: [], 2: ["MIT"], 3: [], 4: []}
+    assert _licences(spark, texts) == [["Apache-2.0"], [], ["MIT"], [], []]
     assert licences.licence_scan(docs).count() == docs.count() and licences.licence_scan(no_docs).count() == 0
+
+
+def test_published_notices_are_found_in_any_comment(spark):
+    for notice, name in ((APACHE, "Apache-2.0"), (GPL3, "GPL-3.0-or-later")):
+        lines = [x.strip() for x in notice.splitlines()]
+        texts = [
+            notice,
+            "code\n" + notice + "code",
+            "/*\n" + "".join(f" * {x}\n" for x in lines) + " */\ncode",
+            "".join(f"# {x}\n" for x in ["Copyright (C) 2020 A. Writer", *lines] if x),
+            " ".join(lines[2:] if name == "Apache-2.0" else lines),
+        ]
+        assert _licences(spark, texts) == [[name]] * len(texts)
