@@ -177,3 +177,71 @@ def test_published_notices_are_found_in_any_comment(spark):
             " ".join(lines[2:] if name == "Apache-2.0" else lines),
         ]
         assert _licences(spark, texts) == [[name]] * len(texts)
+
+
+BSD3 = """\
+Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES.
+"""
+GPL2 = """\
+    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+MPL2 = """\
+  This Source Code Form is subject to the terms of the Mozilla Public
+  License, v. 2.0. If a copy of the MPL was not distributed with this
+  file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+ISC = """\
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+CC0 = """\
+To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.
+"""
+
+
+def test_notices_of_common_licences(spark):
+    lgpl = GPL2.replace("program", "library").replace("General", "Lesser General").replace("version 2 ", "version 2.1 ")
+    clause = BSD3.index("3. Neither"), BSD3.index("THIS SOFTWARE")
+    expected = {
+        BSD3: "BSD-3-Clause",
+        BSD3[: clause[0]] + "\n" + BSD3[clause[1] :]: "BSD-2-Clause",
+        GPL2: "GPL-2.0-or-later",
+        lgpl: "LGPL-2.1-or-later",
+        GPL3.replace("General", "Affero General"): "AGPL-3.0-or-later",
+        MPL2: "MPL-2.0",
+        ISC: "ISC",
+        CC0: "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    assert _licences(spark, list(expected)) == [[name] for name in expected.values()]
