@@ -17,17 +17,50 @@ from larder.llm.common import stored
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|г-н"
 
+#: Secrets that a fixed beginning gives away.
+SECRET = "|".join(
+    (
+        r"A[KS]IA[0-9A-Z]{16}",
+        r"(?:gh[pousr]_|github_pat_|glpat-|[prs]k_(?:live|test)_|sk-|AIza)[\w-]{16,}+",
+        r"xox[a-z]-[\w-]{10,}+",
+        r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    )
+)
+HEX = r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])"
+#: A name under which secrets are assigned, up to the value.
+ASSIGNED = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?\s?[=:]\s?["']?"""
+PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+IPV6_PART = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6}"
+
+#: Entities that start with no letter or digit before them.
+SEPARATE = "|".join(
+    (
+        r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",  # card number
+        HEX,  # key or token in hexadecimal digits
+        r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",  # North American telephone number
+        # Telephone number with a trunk prefix, but no date and no decimal fraction
+        r"(?<!\d[.,])(?!0\.|\d\d[./-]\d\d[./-]\d{4}(?!\d))\(?0(?:[ ()/.-]{0,2}\d){8,11}(?![\p{L}\p{N}])",
+        r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: (?=[A-Z]*\d)[0-9A-Z]{1,3})?)(?![\p{L}\p{N}])",  # IBAN
+        rf"(?<!:)(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{{1,4}}:){{7}}[0-9A-Fa-f]{{1,4}}|(?:{IPV6_PART})?::(?:{IPV6_PART})?)"
+        r"(?:(?:\.\d{1,3}){3})?(?![\p{L}\p{N}:])",  # IPv6 address
+        SECRET,
+        rf"""{ASSIGNED}(?!{SECRET}|{HEX})(?=[^\s"'\d]*\d)[^\s"']{{8,}}+""",
+        rf"{PRIVATE_KEY}(?:[\s\S]{{1,20000}}?(?=-----END)|[^-]++)",
+    )
+)
+
 #: What counts as an entity.  Each pattern can start only where its run of characters starts, so a search is linear.
 ENTITY = "|".join(
     (
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",  # e-mail address
-        r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4}(?!\d)",  # telephone number
+        r"\+\d(?:[ ./-]?\(?\d\)?){7,14}(?!\d)",  # telephone number with its country
         r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",  # IPv4 address
-        r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",  # card number
-        r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])",  # key or token in hexadecimal digits
         rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",  # person with a form of address
+        rf"(?<![\p{{L}}\p{{N}}])(?:{SEPARATE})",
     )
 )
+#: The beginning of an entity that its surrogate keeps.
+KEPT = rf"^({PRIVATE_KEY}|{ASSIGNED}|A[KS]IA|gh[pousr]_|github_pat_|glpat-|[prs]k_(?:live|test)_|sk-|AIza|xox[a-z]-|eyJ|[A-Z]{{2}}(?=\d\d))"
 
 #: Given names by script and gender, and syllables of surnames by script; one for each hexadecimal digit.
 NAMES = {
@@ -103,8 +136,9 @@ def _person(entity: Column, key: str, attempt: int) -> Column:
 def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
     """The ``attempt``-th surrogate of an entity, of its type and in its format.
 
-    Addresses keep their top-level domain, telephone numbers their country, and
-    network addresses are taken from the private range while it lasts.
+    Addresses keep their top-level domain, telephone and account numbers their
+    country, secrets the beginning that tells their kind, and network addresses
+    are taken from the private range while it lasts.
     """
     digest = _digest(key, entity, attempt)
     octets = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5, 7)]
@@ -113,11 +147,14 @@ def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
     head = F.regexp_extract(entity, r"^(\+\d{1,3}[ -]?)", 1)
     domain = F.regexp_extract(entity, r"(\.[^.]+)$", 1)
     token = F.substr(F.repeat(digest, 1 + F.floor(F.length(entity) / 64).cast("int")), F.lit(1), F.length(entity))
+    groups = [F.substring(digest, at, 4) for at in range(1, 29, 4)]
     return (
-        F.when(entity.contains("@"), F.concat(_like(F.regexp_replace(entity, r"\.[^.]+$", ""), digest), domain))
+        F.when(entity.rlike(KEPT), F.concat(F.regexp_extract(entity, KEPT, 1), _like(F.regexp_replace(entity, KEPT, ""), digest)))
+        .when(entity.contains("@"), F.concat(_like(F.regexp_replace(entity, r"\.[^.]+$", ""), digest), domain))
         .when(entity.startswith("+"), F.concat(head, _like(F.regexp_replace(entity, r"^\+\d{1,3}[ -]?", ""), digest)))
         .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.concat_ws(".", *octets))
-        .when(entity.rlike(r"^[\d -]+$"), _like(entity, digest))
+        .when(entity.rlike(r"^[\d ()/.-]+$"), _like(entity, digest))
+        .when(entity.rlike(r"^[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*$"), F.concat_ws(":", F.lit("fd00"), *groups))
         .when(entity.rlike(r"^[0-9a-f]+$"), token)
         .when(entity.rlike(r"^[0-9A-F]+$"), F.upper(token))
         .otherwise(_person(entity, key, attempt))
@@ -151,11 +188,18 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         )
 
 
+def _names(pairs: Column, field: str) -> Column:
+    """The names of all persons in ``pairs``, word by word, without their forms of address."""
+    people = F.filter(pairs, lambda p: p["entity"].rlike(rf"^(?:{FEMALE}|{MALE})\.? \p{{Lu}}"))
+    return F.flatten(F.transform(people, lambda p: F.slice(F.split(p[field], " "), 2, 2)))
+
+
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with all entities replaced: ``row, text, n_replaced``.
 
-    ``row`` is a struct of all input columns, original text included; ``text``
-    is safe to pass on.  NULL stays NULL, and texts without entities are
+    ``row`` is a struct of all input columns, original text included.  The names
+    of a person with a form of address are replaced wherever the text has them;
+    persons who never have one are not detected.  NULL stays NULL, and texts without entities are
     returned as they are and take no part in any shuffle.  Repeated rows get the
     same replacement.
     """
@@ -169,11 +213,25 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         found.select("digest", F.posexplode("found").alias("at", "entity"))
         .join(table, "entity")
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "entity", "surrogate"))).alias("new"))
+        .select("digest", "new", _names(F.col("new"), "entity").alias("names"), _names(F.col("new"), "surrogate").alias("others"))
+        .withColumn("mention", F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("names", "|"), F.lit(r")(?![\p{L}\p{N}])")))
     )
+
+    def mentions(part: Column) -> Column:
+        return F.when(F.size("names") > 0, F.regexp_extract_all(part, F.col("mention"), F.lit(0))).otherwise(F.array().cast("array<string>"))
+
+    def filled(parts: Column, new: Column) -> Column:
+        return F.array_join(F.zip_with(parts, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    def renamed(part: Column) -> Column:
+        other = F.transform(mentions(part), lambda m: F.element_at("others", F.array_position("names", m).cast("int")))
+        return F.when(F.size("names") > 0, filled(F.split(part, F.col("mention"), -1), other)).otherwise(part)
+
     between = F.split("text", ENTITY, -1)
-    joined = F.array_join(F.zip_with(between, F.col("new.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    n_replaced = F.size("new") + F.size(F.flatten(F.transform(between, mentions)))
+    joined = filled(F.transform(between, renamed), F.col("new.surrogate"))
     clean = rows.filter(~holds_entity(F.col("text")))
     return private.join(replaced, "digest").select(
-        "row", joined.alias("text"), F.size("new").cast("long").alias("n_replaced")
+        "row", joined.alias("text"), n_replaced.cast("long").alias("n_replaced")
     ).unionByName(clean.select("row", "text", F.lit(0).cast("long").alias("n_replaced")))
