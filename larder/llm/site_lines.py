@@ -13,15 +13,15 @@ def _line_key(line: Column) -> Column:
 
 
 def drop_site_lines(
-    docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 10
+    docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.05, min_pages: int = 3
 ) -> DataFrame:
     """``docs`` without the lines found on more than ``max_ratio`` of their host's pages.
 
     Returns ``row`` (a struct of all input columns), ``text`` without those
     lines, ``n_lines`` and ``n_dropped``.  A line counts once per page; lines
     are compared without the blanks around them, and lines without a word stay.
-    Fewer than ``min_pages`` pages make no boilerplate, so small hosts keep
-    their lines.  A NULL host is a host of its own; repeated rows are pages of
+    The share decides at every size of host; ``min_pages`` only keeps lines that
+    a page or two of a small host share by chance.  A NULL host is a host of its own; repeated rows are pages of
     their own; a NULL text stays NULL with 0 lines; an empty table gives no
     rows.  A page of nothing but such lines is a copied page, not a frame around
     content, and stays whole for deduplication.

@@ -109,6 +109,13 @@ def test_site_lines(spark, docs, no_docs):
     assert site_lines.drop_site_lines(no_docs).count() == 0
 
 
+def test_site_lines_of_small_sites(spark):
+    rows = [(i, f"menu\nbody {i}" + "\nby chance" * (i < 2), "a") for i in range(9)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.drop_site_lines(pages).select("row.doc_id", "text").collect()}
+    assert found == {i: text.removeprefix("menu\n") for i, text, _ in rows}
+
+
 def test_leaks_survive_substitutions(spark, docs, no_docs):
     item = "The quick brown fox jumps over the lazy dog while seven wizards brew strong coffee near the old mill"
     changed = item.upper().replace("FOX", "CAT").replace("STRONG", "weak")
