@@ -23,15 +23,17 @@ from larder.llm.word_hashes import PUNCTUATION, mix, word_hashes
 MASKS = ("11101101", "1100110101", "1011010011", "1110010111")
 #: Bytes of benchmark text held by a worker at a time; larger benchmarks take several passes.
 SLICE_BYTES = 16 << 20
-#: Share of an item's words that must agree.
+#: Share of an item's words that must agree, or
 LEAST_SHARE = 0.6
+#: words of a passage that must agree, with never more than one other word between two of them.
+LEAST_RUN = 13
 
 HITS = "array<struct<item_id: bigint, matched: bigint, item_words: bigint>>"
 
 
-def _seeds(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _seeds(words: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[int, np.ndarray]]:
     """Per mask, its span and the seed hash at every position."""
-    for number, mask in enumerate(MASKS, 1):
+    for number, mask in enumerate(masks, 1):
         n = len(words) - len(mask) + 1
         if n <= 0:
             continue
@@ -42,6 +44,13 @@ def _seeds(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield len(mask), mix(total)
 
 
+def _longest_run(same: np.ndarray) -> int:
+    """Most agreeing words in a row, where single other words do not end the row."""
+    at = np.flatnonzero(same)
+    ends = np.flatnonzero(np.diff(at) > 2) + 1
+    return int(np.diff(np.concatenate(([0], ends, [len(at)]))).max())
+
+
 class SeedIndex:
     """The seeds of a slice of the benchmark."""
 
@@ -49,10 +58,16 @@ class SeedIndex:
         np.seterr(over="ignore")
         self.ids = ids
         self.words, self.offsets = word_hashes(pa.array(texts, pa.string()), PUNCTUATION)
+        lengths = np.diff(self.offsets)
+        shortest = min(map(len, MASKS))
+        # An item shorter than every seed is a seed of its own, all of whose words are read.
+        self.masks = MASKS + tuple("1" * n for n in np.unique(lengths).tolist() if 0 < n < shortest)
         hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for span, seeds in _seeds(self.words):
+        for span, seeds in _seeds(self.words, self.masks):
             at = np.arange(len(seeds))
             at = at[self.item_of(at) == self.item_of(at + span - 1)]
+            if span < shortest:
+                at = at[lengths[self.item_of(at)] == span]
             hashes.append(seeds[at])
             places.append(at)
         order = np.argsort(every := np.concatenate(hashes), kind="stable")
@@ -68,7 +83,7 @@ class SeedIndex:
         words, rows = word_hashes(texts, PUNCTUATION)
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         hits = [np.zeros((3, 0), np.int64)]
-        for span, seeds in _seeds(words):
+        for span, seeds in _seeds(words, self.masks):
             at = np.flatnonzero(self.known[seeds >> np.uint64(42)])
             row = np.searchsorted(rows, at, "right") - 1
             at, row = (x[at + span <= rows[row + 1]] for x in (at, row))
@@ -78,13 +93,17 @@ class SeedIndex:
             place = self.places[first + np.arange(n.sum())]
             hits.append(np.stack((np.repeat(row, n), self.item_of(place), np.repeat(at, n) - place)))
         matched: dict[tuple[int, int], np.ndarray] = {}
+        copied = set()
         for row, item, shift in np.unique(np.concatenate(hits, axis=1), axis=1).T.tolist():
             begin, end = int(self.offsets[item]), int(self.offsets[item + 1])
             low, high = max(begin, int(rows[row]) - shift), min(end, int(rows[row + 1]) - shift)
             same = matched.setdefault((row, item), np.zeros(end - begin, bool))
-            same[low - begin : high - begin] |= self.words[low:high] == words[low + shift : high + shift]
+            agree = self.words[low:high] == words[low + shift : high + shift]
+            same[low - begin : high - begin] |= agree
+            if _longest_run(agree) >= LEAST_RUN:
+                copied.add((row, item))
         for (row, item), same in matched.items():
-            if same.sum() >= LEAST_SHARE * len(same):
+            if (row, item) in copied or same.sum() >= LEAST_SHARE * len(same):
                 found[row].append({"item_id": self.ids[item], "matched": int(same.sum()), "item_words": len(same)})
         return found
 
@@ -113,8 +132,9 @@ def benchmark_hits(benchmark: DataFrame, text: str = "text") -> Column:
 
     ``benchmark`` has ``item_id`` and ``text``.  Case and ASCII punctuation do
     not matter.  An item is held when ``LEAST_SHARE`` of its words agree at the
-    offsets of its seed hits.  Items shorter than a seed and NULL or empty texts
-    match nothing; repeated items are each reported.  The benchmark is read in
+    offsets of its seed hits, or a passage of ``LEAST_RUN`` words, however long
+    the item is.  Items shorter than a seed are held where all their words follow
+    each other.  NULL or empty texts match nothing; repeated items are each reported.  The benchmark is read in
     slices of bounded size, each of which goes to the workers.
     """
     known = benchmark.filter("text IS NOT NULL AND item_id IS NOT NULL").select(

@@ -128,6 +128,17 @@ def test_leaks_survive_substitutions(spark, docs, no_docs):
     assert decontamination.leaks(no_docs, benchmark).count() == decontamination.leaks(texts, benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_long_items_and_short_items_are_leaks(spark):
+    words = [f"w{i}" for i in range(300)]
+    passage = words[100:270]
+    passage[50::20] = ["other"] * len(passage[50::20])
+    texts = ["a b " + " ".join(passage), "x " + " ".join(words[20:32]) + " y", "Is the sky, blue? Yes", "the sky is blue", "is the sky"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "Is the sky blue?"), (3, "?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.matched, r.item_words) for r in decontamination.leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): (164, 300), (2, 2): (4, 4)}
+
+
 APACHE = """\
    Copyright [yyyy] [name of copyright owner]
 
