@@ -15,6 +15,7 @@ from larder.llm import (
     mixing,
     near_duplicates,
     quality_ledger,
+    repeated_passages,
     site_lines,
     surrogates,
     warc_archives,
@@ -93,3 +94,9 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.larder.surrogateKey", "trial run")
     return surrogates.with_surrogates(documents(spark, folder), key).select("row.doc_id", "text", "n_replaced")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps when strings of 200 bytes found twice are removed."""
+    cleaned = repeated_passages.without_repeats(documents(spark, folder).select("doc_id", "text"))
+    return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

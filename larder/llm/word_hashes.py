@@ -24,7 +24,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE ** i and its inverse modulo 2 ** 64, for i below n."""
     steps = [np.full(n, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
     for s in steps:
@@ -82,7 +82,7 @@ def word_hashes(texts: pa.Array, table: tuple[np.ndarray, np.ndarray] = BLANKS)
         first[rows[np.searchsorted(rows, at) : np.searchsorted(rows, to)] - at] = True
         begin = np.flatnonzero(inside & (first[:-1] | np.concatenate(([True], ~inside[:-1]))))
         stop = np.flatnonzero(inside & (first[1:] | np.concatenate((~inside[1:], [True]))))
-        power, inverse = _powers(max(CHUNK, 1 << (len(part) - 1).bit_length()))
+        power, inverse = powers(max(CHUNK, 1 << (len(part) - 1).bit_length()))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[part] * power[: len(part)])))
         hashes.append(mix((sums[stop + 1] - sums[begin]) * inverse[begin]))
         begins.append(begin + at)
