@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Comment marks, list marks and blanks before the first word of a line.
-MARKS = r"(?m)^(?:[^\p{L}\p{N}\n]+|(?:dnl|REM)\s)+(?:\d[.)]\s)?"
+MARKS = r"(?m)^(?:[^\p{L}\p{N}\n]++|(?:dnl|REM)\s)++(?:\d[.)]\s)?"
 #: Web addresses and copyright lines; they differ between copies of a notice, and often no full stop parts them from it.
 ASIDES = r"(?im)https?://\S+|^copyright\s+(?:\(c\)|©|\d{4}|[\[<])[^\n]*$"
 #: Ends of sentences in texts whose lines are sentences, and in texts wrapped at any word.

@@ -89,10 +89,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by surrogates.
 
-    The key comes from the setting ``spark.larder.surrogateKey``; a fixed one
-    for trial runs is used where it is unset.
+    The secret key is the setting ``spark.larder.surrogateKey``; without one the
+    job fails, since anybody could test guesses against a key that is known.
     """
-    key = spark.conf.get("spark.larder.surrogateKey", "trial run")
+    key = spark.conf.get("spark.larder.surrogateKey", None)
+    if not key:
+        raise ValueError("set spark.larder.surrogateKey to the secret key of the surrogates")
     return surrogates.with_surrogates(documents(spark, folder), key).select("row.doc_id", "text", "n_replaced")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.llm.common import WORD, stored
 
 #: Quote marks before a line, one per level.
-MARKS = r"^(?:[ \t]*>)+[ \t]?"
+MARKS = r"^[ \t>]*>[ \t]?"
 
 
 def _level(line: Column) -> Column:
@@ -53,8 +53,9 @@ def linked_replies(messages: DataFrame) -> DataFrame:
     is the one replied to, the latest if several tie; lines that quote later or
     unknown messages link nothing.  NULL texts stay NULL; messages without
     ``conv_id`` or ``turn`` link to nothing and are threads of their own;
-    repeated rows stay, with the same links.
+    repeated rows stay, with the same links.  Other columns are left out.
     """
+    messages = messages.select("conv_id", "turn", "role", "text")
     lines = messages.filter("conv_id IS NOT NULL AND turn IS NOT NULL").select(
         "conv_id", "turn", F.explode(F.filter(F.split("text", "\n"), lambda x: F.regexp_replace(x, MARKS, "").rlike(WORD))).alias("line")
     )

@@ -2,9 +2,12 @@
 
 Every detected entity is replaced by a made-up one of the same type and format,
 drawn from a keyed hash, so the same entity gets the same surrogate in every
-text and run while the original cannot be told without the key.  All entities
-of the corpus are checked against each other: two never share a surrogate, and
-no surrogate is an entity that really occurs.
+text and run while the original cannot be told without the key.  An entity is
+the same however it is written: numbers with or without separators, addresses in
+either case, persons under any form of address.  Given names and surnames have
+surrogates of their own, so relatives keep a common surname.  All entities of the
+corpus are checked against each other: two never share a surrogate, and no
+surrogate is an entity that really occurs.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ SEPARATE = "|".join(
 #: What counts as an entity.  Each pattern can start only where its run of characters starts, so a search is linear.
 ENTITY = "|".join(
     (
-        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",  # e-mail address
+        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",  # e-mail address
         r"\+\d(?:[ ./-]?\(?\d\)?){7,14}(?!\d)",  # telephone number with its country
         r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",  # IPv4 address
         rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",  # person with a form of address
@@ -62,6 +65,14 @@ ENTITY = "|".join(
 #: The beginning of an entity that its surrogate keeps.
 KEPT = rf"^({PRIVATE_KEY}|{ASSIGNED}|A[KS]IA|gh[pousr]_|github_pat_|glpat-|[prs]k_(?:live|test)_|sk-|AIza|xox[a-z]-|eyJ|[A-Z]{{2}}(?=\d\d))"
 
+PERSON = rf"^(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
+IPV4 = r"^\d{1,3}(?:\.\d{1,3}){3}$"
+NAME = r"(?<![\p{L}\p{N}])\p{Lu}\p{L}++(?!\p{N})"
+#: Numbers of telephones, cards and accounts, which are written with or without separators.
+NUMBER, SEPARATOR = r"^(?:[+(]?\d[\d ()/.-]+|[A-Z]{2}\d\d[0-9A-Z ]+)$", "[ ()/.-]"
+#: Country calling codes; most have three digits.
+CALLING_CODE = r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))"
+
 #: Given names by script and gender, and syllables of surnames by script; one for each hexadecimal digit.
 NAMES = {
     "latin": {
@@ -112,86 +123,152 @@ def _like(entity: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), replaced), "")
 
 
-def _place(digest: Column, at: int) -> Column:
-    return F.conv(F.substring(digest, at, 1), 16, 10).cast("int")
-
-
-def _person(entity: Column, key: str, attempt: int) -> Column:
-    """Form of address kept; given name of the same gender; surname drawn from the surname alone."""
-    address = F.regexp_extract(entity, r"^(\S+) ", 1)
-    words = F.split(entity, " ")
-    surname = _digest(key, F.element_at(words, -1), attempt)
-    given = _digest(key, entity, attempt)
-
-    def named(script: str) -> Column:
-        names = {k: F.array(*map(F.lit, v)) for k, v in NAMES[script].items()}
-        last = F.initcap(F.concat(*[F.get(names["surname"], _place(surname, at)) for at in range(1, 6)]))
-        female = F.get(names["female"], _place(given, 1))
-        first = F.when(address.rlike(rf"^(?:{FEMALE})\.?$"), female).otherwise(F.get(names["male"], _place(given, 1)))
-        return F.when(F.size(words) > 2, F.concat_ws(" ", address, first, last)).otherwise(F.concat_ws(" ", address, last))
-
-    return F.when(entity.rlike(r" \p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
+def _picked(choices: list[str], digest: Column, at: int) -> Column:
+    """One of sixteen choices, by the hexadecimal digit ``at`` of the digest."""
+    return F.get(F.array(*map(F.lit, choices)), F.conv(F.substring(digest, at, 1), 16, 10).cast("int"))
 
 
-def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
-    """The ``attempt``-th surrogate of an entity, of its type and in its format.
-
-    Addresses keep their top-level domain, telephone and account numbers their
-    country, secrets the beginning that tells their kind, and network addresses
-    are taken from the private range while it lasts.
-    """
-    digest = _digest(key, entity, attempt)
+def _plain(value: Column, digest: Column, attempt: int) -> Column:
+    """Surrogate of anything but a name."""
     octets = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5, 7)]
     if attempt < 4:
         octets[0] = F.lit("10")
-    head = F.regexp_extract(entity, r"^(\+\d{1,3}[ -]?)", 1)
-    domain = F.regexp_extract(entity, r"(\.[^.]+)$", 1)
-    token = F.substr(F.repeat(digest, 1 + F.floor(F.length(entity) / 64).cast("int")), F.lit(1), F.length(entity))
+    domain = F.regexp_extract(value, r"(\.[^.]+)$", 1)
+    token = F.substr(F.repeat(digest, 1 + F.floor(F.length(value) / 64).cast("int")), F.lit(1), F.length(value))
     groups = [F.substring(digest, at, 4) for at in range(1, 29, 4)]
-    return (
-        F.when(entity.rlike(KEPT), F.concat(F.regexp_extract(entity, KEPT, 1), _like(F.regexp_replace(entity, KEPT, ""), digest)))
-        .when(entity.contains("@"), F.concat(_like(F.regexp_replace(entity, r"\.[^.]+$", ""), digest), domain))
-        .when(entity.startswith("+"), F.concat(head, _like(F.regexp_replace(entity, r"^\+\d{1,3}[ -]?", ""), digest)))
-        .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.concat_ws(".", *octets))
-        .when(entity.rlike(r"^[\d ()/.-]+$"), _like(entity, digest))
-        .when(entity.rlike(r"^[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*$"), F.concat_ws(":", F.lit("fd00"), *groups))
-        .when(entity.rlike(r"^[0-9a-f]+$"), token)
-        .when(entity.rlike(r"^[0-9A-F]+$"), F.upper(token))
-        .otherwise(_person(entity, key, attempt))
+    # Short addresses have few others like them, so later draws are longer.
+    more = F.translate(F.substring(digest, 33, min(attempt, 31)), "0123456789", "qrstuvwxyz")
+
+    def after(beginning: str) -> Column:
+        return F.concat(F.regexp_extract(value, beginning, 1), _like(F.regexp_replace(value, beginning, ""), digest))
+
+    drawn = (
+        F.when(value.rlike(KEPT), after(KEPT))
+        .when(value.contains("@"), F.concat(more, _like(F.regexp_replace(value, r"\.[^.]+$", ""), digest), domain))
+        .when(value.startswith("+"), after(CALLING_CODE))
+        .when(value.rlike(IPV4), F.concat_ws(".", *octets))
+        .when(value.rlike(r"^\d+$"), _like(value, digest))
+        .when(value.rlike(r"^[0-9a-f:.]*:[0-9a-f:.]*$"), F.concat_ws(":", F.lit("fd00"), *groups))
+        .when(value.rlike(r"^[0-9a-f]+$"), token)
+        .when(value.rlike(r"^[0-9A-F]+$"), F.upper(token))
+        .otherwise(_like(value, digest))
     )
+    return F.concat(drawn, F.translate(F.substring(digest, 1, max(attempt - 8, 0)), "abcdef", "394718"))
 
 
-def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """A distinct surrogate for every ``entity``: ``entity, surrogate``.
+def drawn(parts: DataFrame, key: str, attempt: int = 0) -> DataFrame:
+    """``parts`` with the ``attempt``-th ``surrogate`` of each, from more choices at every attempt."""
+    # A column of its own, or it would be hashed again for every letter.
+    digest = _digest(key, F.concat_ws("|", "kind", "value"), attempt)
+    return parts.withColumn("digest", digest).withColumn("surrogate", _surrogate(attempt)).drop("digest")
 
-    Where surrogates collide, the smallest entity keeps its own and the others
-    draw again, as does any whose surrogate occurs as an entity.
+
+def _surrogate(attempt: int) -> Column:
+    """The surrogate that ``digest`` picks for an entity in its normal form, ``value``.
+
+    ``kind`` is ``plain`` or a kind of name, such as ``latin surname`` or
+    ``cyrillic female``.  Addresses keep their top-level domain, telephone and
+    account numbers their country, secrets the beginning that tells their kind,
+    and network addresses are taken from the private range while it lasts.
     """
-    known = stored(entities.select("entity").distinct(), "entities")
-    table = stored(known.select("entity", surrogate(F.col("entity"), key).alias("surrogate")), "surrogates")
+    kind, value, digest = F.col("kind"), F.col("value"), F.col("digest")
+    drawn = F.when(kind == "plain", _plain(value, digest, attempt))
+    for script, names in NAMES.items():
+        for part, choices in names.items():
+            if part == "surname":
+                name = F.initcap(F.concat(*[_picked(choices, digest, at) for at in range(1, 6 + attempt)]))
+            else:
+                name = F.concat_ws("-", *[_picked(choices, digest, at) for at in range(1, 2 + attempt)])
+            drawn = drawn.when(kind == f"{script} {part}", name)
+    return drawn
+
+
+def _drawn_apart(parts: DataFrame, key: str) -> DataFrame:
+    """A surrogate for every ``kind`` and ``value`` that no other of the kind has.
+
+    Where surrogates collide, the smallest value keeps its own and the others draw
+    again.  So does any value whose surrogate really occurs; a given name may be
+    that of somebody else, as there the surname tells persons apart.
+    """
+    known = stored(parts.distinct(), "entities")
+    low, value = F.lower("surrogate"), F.lower("value")
+    real = known.filter("kind = 'plain' OR kind LIKE '%surname'").select("kind", value.alias("drawn"), F.lit(True).alias("real")).distinct()
+    table = stored(drawn(known, key), "surrogates")
     attempt = 0
     while True:
-        owners = table.groupBy("surrogate").agg(F.min("entity").alias("owner"), F.count("*").alias("n"))
-        real = known.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-        clashes = owners.join(real, "surrogate", "left").filter("n > 1 OR real")
-        clashes = stored(clashes.select("surrogate", F.when(F.col("real").isNull(), F.col("owner")).alias("owner")), "clashes")
+        owners = table.groupBy("kind", low.alias("drawn")).agg(
+            F.min("value").alias("owner"), F.count("*").alias("n"), F.max(value == low).alias("own")
+        )
+        clashes = owners.join(real, ["kind", "drawn"], "left").filter("n > 1 OR real OR own")
+        owner = F.when(F.col("real").isNull() & ~F.col("own"), F.col("owner"))
+        clashes = stored(clashes.select("kind", "drawn", owner.alias("owner"), F.lit(True).alias("clash")), "clashes")
         if clashes.isEmpty():
             return table
         attempt += 1
-        again = F.col("clash") & ~F.col("entity").eqNullSafe(F.col("owner"))
-        table = stored(
-            table.join(clashes.withColumn("clash", F.lit(True)), "surrogate", "left").select(
-                "entity",
-                F.when(again, surrogate(F.col("entity"), key, attempt)).otherwise(F.col("surrogate")).alias("surrogate"),
-            ),
-            "surrogates",
+        again = F.col("clash") & ~F.col("value").eqNullSafe(F.col("owner"))
+        marked = table.withColumn("drawn", low).join(clashes, ["kind", "drawn"], "left").withColumn("again", F.coalesce(again, F.lit(False)))
+        kept = marked.filter("NOT again").select(*table.columns)
+        table = stored(kept.unionByName(drawn(marked.filter("again").select("kind", "value"), key, attempt)), "surrogates")
+
+
+def _normal(entity: Column) -> Column:
+    """The form that all ways to write an entity share."""
+    return (
+        F.when(entity.rlike(KEPT) & ~entity.rlike(NUMBER), entity)
+        .when(entity.contains("@") | entity.contains(":"), F.lower(entity))
+        .when(entity.rlike(NUMBER) & ~entity.rlike(IPV4), F.regexp_replace(entity, SEPARATOR, ""))
+        .otherwise(entity)
+    )
+
+
+def _as_written(entity: Column, new: Column) -> Column:
+    """``new`` with the separators of the number ``entity``."""
+    size = F.length(F.regexp_replace(entity, SEPARATOR, ""))
+
+    def at(c: Column, i: Column) -> Column:
+        place = F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), SEPARATOR, ""))
+        return F.when(c.rlike(SEPARATOR), c).otherwise(F.substr(new, place, F.lit(1)))
+
+    spaced = F.concat(F.array_join(F.transform(F.split(entity, ""), at), ""), F.substr(new, size + 1))
+    return F.when(entity.rlike(NUMBER) & ~entity.rlike(IPV4) & entity.rlike(SEPARATOR), spaced).otherwise(new)
+
+
+def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
+    """A surrogate for every ``entity``, in its format: ``entity, surrogate``."""
+    known = stored(entities.select("entity").distinct(), "entities")
+    entity, words = F.col("entity"), F.split("entity", " ")
+    script = F.when(entity.rlike(r" \p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    gender = F.when(F.get(words, F.lit(0)).rlike(rf"^(?:{FEMALE})\.?$"), "female").otherwise("male")
+    plain = known.filter(~entity.rlike(PERSON)).select("entity", F.lit("plain").alias("kind"), _normal(entity).alias("value"))
+    people = known.filter(entity.rlike(PERSON)).select(
+        "entity",
+        F.concat_ws(" ", script, F.lit("surname")).alias("kind"),
+        F.lower(F.element_at(words, -1)).alias("value"),
+        F.concat_ws(" ", script, gender).alias("given_kind"),
+        F.when(F.size(words) > 2, F.lower(F.get(words, F.lit(1)))).alias("given"),
+    )
+    given = people.filter("given IS NOT NULL").select(F.col("given_kind").alias("kind"), F.col("given").alias("value"))
+    parts = plain.select("kind", "value").unionByName(people.select("kind", "value")).unionByName(given)
+    table = _drawn_apart(parts, key)
+    names = table.filter("kind <> 'plain'")
+    first = names.select(F.col("kind").alias("given_kind"), F.col("value").alias("given"), F.col("surrogate").alias("first"))
+    full = F.concat_ws(" ", F.get(words, F.lit(0)), "first", "surrogate")
+    return (
+        plain.join(table, ["kind", "value"])
+        .select("entity", _as_written(entity, F.col("surrogate")).alias("surrogate"))
+        .unionByName(
+            people.join(names, ["kind", "value"]).join(first, ["given_kind", "given"], "left").select("entity", full.alias("surrogate"))
         )
+    )
 
 
-def _names(pairs: Column, field: str) -> Column:
-    """The names of all persons in ``pairs``, word by word, without their forms of address."""
-    people = F.filter(pairs, lambda p: p["entity"].rlike(rf"^(?:{FEMALE}|{MALE})\.? \p{{Lu}}"))
-    return F.flatten(F.transform(people, lambda p: F.slice(F.split(p[field], " "), 2, 2)))
+def _names(pairs: Column) -> Column:
+    """The distinct names of all persons in ``pairs``, word by word, as structs of ``old`` and ``new``."""
+    people = F.filter(pairs, lambda p: p["entity"].rlike(PERSON))
+    words = [F.flatten(F.transform(people, lambda p: F.slice(F.split(p[field], " "), 2, 2))) for field in ("entity", "surrogate")]
+    # Joined to one string each, since only equal strings are found by hash.
+    pairs = F.array_distinct(F.zip_with(*words, lambda old, new: F.concat_ws("|", old, new)))
+    return F.transform(pairs, lambda p: F.struct(F.split_part(p, F.lit("|"), F.lit(1)).alias("old"), F.split_part(p, F.lit("|"), F.lit(2)).alias("new")))
 
 
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -214,22 +291,24 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         .join(table, "entity")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("at", "entity", "surrogate"))).alias("new"))
-        .select("digest", "new", _names(F.col("new"), "entity").alias("names"), _names(F.col("new"), "surrogate").alias("others"))
-        .withColumn("mention", F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("names", "|"), F.lit(r")(?![\p{L}\p{N}])")))
+        .select("digest", "new", _names(F.col("new")).alias("names"))
     )
 
-    def mentions(part: Column) -> Column:
-        return F.when(F.size("names") > 0, F.regexp_extract_all(part, F.col("mention"), F.lit(0))).otherwise(F.array().cast("array<string>"))
-
     def filled(parts: Column, new: Column) -> Column:
         return F.array_join(F.zip_with(parts, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
+    def mentions(part: Column) -> Column:
+        return F.filter(F.regexp_extract_all(part, F.lit(NAME), F.lit(0)), lambda m: F.array_contains("names.old", m))
+
+    def other(m: Column) -> Column:
+        return F.coalesce(F.get("names.new", F.array_position("names.old", m).cast("int") - 1), m)
+
     def renamed(part: Column) -> Column:
-        other = F.transform(mentions(part), lambda m: F.element_at("others", F.array_position("names", m).cast("int")))
-        return F.when(F.size("names") > 0, filled(F.split(part, F.col("mention"), -1), other)).otherwise(part)
+        new = F.transform(F.regexp_extract_all(part, F.lit(NAME), F.lit(0)), other)
+        return F.when(F.size("names") > 0, filled(F.split(part, NAME, -1), new)).otherwise(part)
 
     between = F.split("text", ENTITY, -1)
-    n_replaced = F.size("new") + F.size(F.flatten(F.transform(between, mentions)))
+    n_replaced = F.size("new") + F.when(F.size("names") > 0, F.size(F.flatten(F.transform(between, mentions)))).otherwise(0)
     joined = filled(F.transform(between, renamed), F.col("new.surrogate"))
     clean = rows.filter(~holds_entity(F.col("text")))
     return private.join(replaced, "digest").select(
