@@ -35,6 +35,27 @@ def stock_levels(clean: DataFrame) -> DataFrame:
     )
 
 
+def with_movements(stock: DataFrame | None, clean: DataFrame) -> DataFrame:
+    """``stock`` after the movements of further clean events; equals ``stock_levels`` over all events so far.
+
+    Sums, counts and latest times of both parts combine, so earlier events are
+    not read again.  A sum stays NULL until a quantity arrives.
+    """
+    new = stock_levels(clean)
+    if stock is None:
+        return new
+    return (
+        stock.select(*new.columns)
+        .unionByName(new)
+        .groupBy(*STOCK_KEYS)
+        .agg(
+            F.sum("quantity_on_hand").alias("quantity_on_hand"),
+            F.sum("movement_count").alias("movement_count"),
+            F.max("last_movement_ts").alias("last_movement_ts"),
+        )
+    )
+
+
 def low_stock_alerts(stock: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """Stock rows strictly below the threshold, negative stock included.
 

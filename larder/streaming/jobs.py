@@ -10,7 +10,9 @@ Sources and sinks:
   Spark's Parquet file sink, which commits each micro-batch exactly once
   through its metadata log; readers of those folders see committed files only;
 * bronze, the exact clean sink, stock and the price dimension are written from
-  ``foreachBatch`` keyed by batch id, so a retried micro-batch adds nothing.
+  ``foreachBatch`` keyed by batch id, so a retried micro-batch adds nothing;
+* streams that read the same table do not depend on each other and can run side
+  by side (``run_together``).
 
 All jobs default to the ``availableNow`` trigger: process the backlog, then
 stop.  Passing ``processing_time`` runs them continuously.
@@ -31,11 +33,14 @@ from larder.config import CLEAN_WATERMARK_DELAY
 from larder.operators.bronze import bronze_records, land_once, reparse
 from larder.operators.history import scd2_apply
 from larder.operators.quality import deduplicate_events, flag_events, quarantine, valid_events
-from larder.operators.stock import stock_levels
+from larder.operators.stock import with_movements
 from larder.plans.lakehouse import Lakehouse
 from larder.schemas import BRONZE, CLEAN, FEED
 from larder.sources.store import BatchAppendTable, is_file
 
+# Spark skips files that are this much older than the newest; a delivery may be late by years.
+FILE_AGE = "36500d"
+
 # Name of the per-batch count of rows reaching a sink, in the query progress.
 WRITTEN_METRIC = "rows_written"
 
@@ -59,7 +64,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     ``path`` is a folder of landed files, or a single landed file, which is
     then streamed from its folder through a file-name filter.
     """
-    reader = spark.readStream.schema(FEED).option("latestFirst", "false")
+    reader = spark.readStream.schema(FEED).option("latestFirst", "false").option("maxFileAge", FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):
@@ -70,7 +75,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """New rows of a stored append-only table as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*schema.fieldNames())
@@ -95,6 +100,16 @@ def run(query: StreamingQuery, wait: bool = True) -> StreamingQuery:
     return query
 
 
+def run_together(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries that run side by side; if one fails, the others are stopped."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _append_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
@@ -194,24 +209,21 @@ def start_clean(spark: SparkSession, lake: Lakehouse, trigger: Trigger = Trigger
 
 
 def start_stock(spark: SparkSession, lake: Lakehouse, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Stock as a running aggregate over the clean table, replaced in full each trigger.
+    """Running stock over the clean table, replaced in full by each micro-batch.
 
-    No watermark: no row is dropped and no group evicted.  Each trigger's
-    complete result is committed as the snapshot of its batch id; a retried
-    batch id is not written twice.
+    Micro-batch ``n`` adds its movements to the newest snapshot before ``n`` and
+    commits the result as snapshot ``n``, so a retry gives the same stock.  The
+    snapshots hold all there is to know, so the stream keeps no state: no row is
+    too late and no group is evicted.
     """
     clean = read_table_stream(spark, lake.clean, CLEAN)
     snapshots = lake.stock_snapshots(spark)
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        snapshots.commit(batch, batch_id)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in snapshots.batches():
+            snapshots.commit(with_movements(snapshots.read(before=batch_id), batch), batch_id)
 
-    writer = (
-        stock_levels(clean).writeStream.outputMode("complete")
-        .foreachBatch(commit)
-        .option("checkpointLocation", lake.checkpoint("stock"))
-        .queryName("stock")
-    )
+    writer = clean.writeStream.foreachBatch(step).option("checkpointLocation", lake.checkpoint("stock")).queryName("stock")
     return trigger.apply(writer).start()
 
 

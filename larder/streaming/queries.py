@@ -93,17 +93,23 @@ def seed_if_absent(spark: SparkSession, catalogue: DataFrame, lake: Lakehouse) -
 def run_silver(spark: SparkSession, feed: DataFrame, lake: Lakehouse) -> None:
     """Feed to bronze, then to quarantine and clean, each stream on its own checkpoint."""
     J.run(J.start_bronze(feed, lake))
-    J.run(J.start_quarantine(spark, lake))
-    J.run(J.start_clean(spark, lake))
+    J.run_together(J.start_quarantine(spark, lake), J.start_clean(spark, lake))
 
 
 def run_chain(spark: SparkSession, feed: DataFrame, lake: Lakehouse, catalogue: DataFrame | None = None) -> None:
-    """Feed to silver to stock and, given a catalogue to start from, to the price dimension."""
-    run_silver(spark, feed, lake)
-    J.run(J.start_stock(spark, lake))
+    """Feed to silver to stock and, given a catalogue to start from, to the price dimension.
+
+    Streams that read the same table run side by side.
+    """
     if catalogue is not None:
         seed_if_absent(spark, catalogue, lake)
-        J.run(J.start_dimension(spark, lake))
+    J.run(J.start_bronze(feed, lake))
+    quarantine = J.start_quarantine(spark, lake)
+    J.run(J.start_clean(spark, lake))
+    marts = [J.start_stock(spark, lake)]
+    if catalogue is not None:
+        marts.append(J.start_dimension(spark, lake))
+    J.run_together(quarantine, *marts)
 
 
 def stream_feed_to_alerts(spark: SparkSession, folder: str) -> DataFrame:

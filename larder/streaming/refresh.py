@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,17 +24,20 @@ def _log(spark: SparkSession, lake: Lakehouse) -> SnapshotTable:
 
 
 def _totals(spark: SparkSession, lake: Lakehouse, run_day: date | None, threshold: int) -> DataFrame:
-    """Row counts of the stored tables, which Parquet answers from its footers."""
-    dimension = lake.dimension_snapshots(spark).read()
-    row = [run_day, 0, 0, 0, dimension.count(), dimension.filter("NOT is_current").count(), 0, 0]
+    """Row counts of the stored tables, taken in one job; Parquet answers most of them from its footers."""
+    dimension, stock = lake.dimension_snapshots(spark).read(), None
+    counted = {"versions": dimension, "closed": dimension.filter("NOT is_current")}
     if run_day is not None:
         stock = lake.stock_snapshots(spark).read()
-        row[1] = J.stored_rows(spark, lake.bronze, BRONZE).count()
-        row[2] = J.stored_rows(spark, lake.quarantine, QUARANTINE).count()
-        row[3] = clean_table(spark, lake).count()
-        if stock is not None:
-            row[6:] = stock.count(), low_stock_alerts(stock, threshold).count()
-    return spark.createDataFrame([tuple(row)], _TOTALS)
+        counted["bronze"] = J.stored_rows(spark, lake.bronze, BRONZE)
+        counted["quarantine"] = J.stored_rows(spark, lake.quarantine, QUARANTINE)
+        counted["clean"] = clean_table(spark, lake)
+    if stock is not None:
+        counted |= {"stock": stock, "alerts": low_stock_alerts(stock, threshold)}
+    counts = [table.agg(F.lit(name).alias("name"), F.count("*").alias("rows")) for name, table in counted.items()]
+    found = {r["name"]: r["rows"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    names = [c.split()[0] for c in _TOTALS.split(", ")[1:]]
+    return spark.createDataFrame([(run_day, *[found.get(name, 0) for name in names])], _TOTALS)
 
 
 def refresh(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake: Lakehouse, run_day: date,

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
 
 from larder.operators.bronze import bronze_from_feed
 from larder.operators.quality import clean_events, flag_events, quarantine, valid_events
-from larder.operators.stock import stock_levels
+from larder.operators.stock import stock_levels, with_movements
 from larder.plans.batch_build import build_all
 from larder.plans.lakehouse import Lakehouse
-from larder.schemas import BRONZE, CLEAN, FEED, QUARANTINE
+from larder.schemas import BRONZE, CLEAN, FEED, QUARANTINE, STOCK_KEYS
 from larder.sources.store import BatchAppendTable
 from larder.streaming import jobs as J
 from larder.streaming.queries import clean_table, rebuild_silver, run_chain
@@ -214,3 +216,25 @@ def test_counts_cover_every_batch_of_a_run(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert counts == {"rows_read": 5, "rows_written": 4, "dropped_by_watermark": 1}
+
+
+def test_old_files_reach_bronze(spark, tmp_path):
+    """A delivery may carry a much older date than those before it."""
+    landing = tmp_path / "landing"
+    _deliver(spark, str(landing), [record(movement(event_id="e0"), 0)])
+    ten_days_back = time.time() - 10 * 86400
+    for file in landing.glob("*.parquet"):
+        os.utime(file, (ten_days_back, ten_days_back))
+    _deliver(spark, str(landing), [record(movement(event_id="e1"), 1)])
+    lake = Lakehouse(str(tmp_path / "lake"))
+    J.run(J.start_bronze(J.read_feed_stream(spark, str(landing)), lake))
+    assert J.stored_rows(spark, lake.bronze, BRONZE).count() == 2
+
+
+def test_stock_from_snapshots_keeps_sums_without_quantity_null(spark):
+    events = "event_type string, quantity_change int, event_ts timestamp, " + ", ".join(f"{k} string" for k in STOCK_KEYS)
+    rows = [("inventory_movement", q, T0, *[key] * 4) for key, q in (("a", None), ("a", None), ("b", None), ("b", 3), ("a", None), ("c", -1))]
+    stock = None
+    for at in range(0, len(rows), 2):
+        stock = with_movements(stock, spark.createDataFrame(rows[at : at + 2], events))
+    assert sorted(map(str, stock.collect())) == sorted(map(str, stock_levels(spark.createDataFrame(rows, events)).collect()))
