@@ -187,6 +187,28 @@ def overlapping_versions(dimension: DataFrame) -> DataFrame:
     return pairs.select("product_id", both_orders.alias("_order")).select("product_id")
 
 
+def overlap_total(dimension: DataFrame) -> DataFrame:
+    """How many rows ``overlapping_versions`` has, as one row with ``violations``, from running counts.
+
+    A version overlaps all that start inside it, and how many do is known without
+    looking at them.  Only versions that end before they start, or have no end,
+    can start inside another and still not overlap it; those pairs are taken off
+    one by one, and a sound history has none.
+    """
+    start, end = F.col("effective_start_ts"), F.col("effective_end_ts")
+    known = dimension.filter(F.col("product_id").isNotNull() & start.isNotNull())
+    counted = _with_starts_before_end(_versions_in_start_order(known))
+    inside = counted.select(F.greatest(F.col("starts_before") - F.col("below"), F.lit(0)).alias("n"))
+    ends_early = F.coalesce(end < start, F.lit(True))
+    first = F.when(end.isNull(), 0).otherwise(F.col("starts_before"))
+    early = counted.filter(ends_early).select(
+        "product_id", start.alias("early_start"), F.explode(F.sequence(first, F.col("below") - 1)).alias("pos")
+    )
+    apart = early.join(counted, ["product_id", "pos"]).filter((start < F.col("early_start")) & (F.col("early_start") < end))
+    every = inside.unionByName(apart.select(F.lit(-1).cast("long").alias("n")))
+    return every.agg(F.coalesce(2 * F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+
+
 def version_gaps(dimension: DataFrame) -> DataFrame:
     """Defects the overlap check misses: ``product_id, issue, at``.
 
@@ -213,8 +235,12 @@ def version_gaps(dimension: DataFrame) -> DataFrame:
 
 
 def violation_count(name: str, violations: DataFrame) -> DataFrame:
-    """One report row for a check: its name, violation count and whether it passed."""
-    return violations.agg(F.count(F.lit(1)).alias("violations")).select(
+    """One report row for a check: its name, violation count and whether it passed.
+
+    A table whose only column is ``violations`` holds the count already.
+    """
+    counted = violations if violations.columns == ["violations"] else violations.agg(F.count(F.lit(1)).alias("violations"))
+    return counted.select(
         F.lit(name).alias("check_name"),
         "violations",
         (F.col("violations") == 0).alias("passed"),

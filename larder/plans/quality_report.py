@@ -38,7 +38,7 @@ def full_check_report(bronze, clean, quarantined, stock, dimension, alerts, summ
         ("restock_never_negative", checks.negative_restocks(clean)),
         ("reconciliation", checks.reconcile(bronze, clean, quarantined)),
         ("one_current_per_product", checks.one_current_per_product(dimension)),
-        ("no_overlapping_versions", checks.overlapping_versions(dimension)),
+        ("no_overlapping_versions", checks.overlap_total(dimension)),
     ]
     nulls = not_null_checks(clean, quarantined, stock, dimension, alerts, summary)
     return checks.check_report(listed, nulls)
@@ -48,7 +48,7 @@ def history_report(dimension: DataFrame) -> DataFrame:
     """One row per check of a price history: one current version, no overlaps, no gaps."""
     return checks.check_report([
         ("one_current_per_product", checks.one_current_per_product(dimension)),
-        ("no_overlapping_versions", checks.overlapping_versions(dimension)),
+        ("no_overlapping_versions", checks.overlap_total(dimension)),
         ("no_version_gaps", checks.version_gaps(dimension)),
     ])
 

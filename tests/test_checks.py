@@ -41,6 +41,9 @@ def test_overlap_check_equals_brute_force_on_random_histories(spark):
     rows += rows[:5]  # rows stored twice
     got = sorted(r["product_id"] for r in checks.overlapping_versions(_dim(spark, rows)).collect())
     assert got == _brute_overlaps(rows)
+    rows += [(f"p{p}", "X", 1.0, BASE + timedelta(hours=p), None, True) for p in range(12)] + [(None, "X", 1.0, *r[3:5], True) for r in rows[:9]]
+    assert checks.overlap_total(_dim(spark, rows)).collect() == [(len(got),)]
+    assert checks.overlap_total(_dim(spark, [])).collect() == [(0,)]
 
 
 def test_overlap_check_misses_equal_starts_and_passes_touching_intervals(spark):
@@ -117,7 +120,7 @@ def test_overlaps_of_one_product_with_thousands_of_versions(spark):
         F.timestamp_seconds(1_700_000_000 + F.col("id") * 9_000).alias("effective_start_ts"),
         F.timestamp_seconds(1_700_000_000 + F.col("id") * 9_000 + 9_001).alias("effective_end_ts"),
     )
-    assert checks.overlapping_versions(versions).count() == 2 * 5999
+    assert checks.overlapping_versions(versions).count() == checks.overlap_total(versions).first()[0] == 2 * 5999
     assert checks.version_gaps(versions).count() == 0
     without_every_seventh = versions.filter("(unix_seconds(effective_start_ts) - 1700000000) / 9000 % 7 <> 0")
     assert checks.version_gaps(without_every_seventh).count() == 856
