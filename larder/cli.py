@@ -3,6 +3,7 @@
     build      --tables DIR --out DIR   whole batch build, then all checks; exit 1 on a failed check
     reference  --lines DIR  --out DIR   clean retail lines, write catalogue and warehouse CSV files
     stream     --tables DIR --out DIR   run the chained streams once (process the backlog, stop)
+    refresh    --tables DIR --out DIR --day DATE   the same as a daily run, with a line in the log of runs
 
 The session is taken from the environment (``spark-submit`` settings); shuffle
 partitions and adaptive execution are sized to the input folder
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +27,7 @@ from larder.sizing import apply_settings, folder_bytes, recommended_settings
 from larder.sources.tables import PRODUCT_SEED, RETAIL_LINES, read_feed, read_table, table_path
 from larder.streaming import jobs as J
 from larder.streaming.queries import run_chain
-from larder.streaming.refresh import register
+from larder.streaming.refresh import refresh, refresh_log, register
 
 
 def _session(input_folder: str) -> SparkSession:
@@ -43,10 +45,11 @@ def _session(input_folder: str) -> SparkSession:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="larder")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("build", "stream"):
+    for name in ("build", "stream", "refresh"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
         p.add_argument("--out", required=True)
+    p.add_argument("--day", required=True, type=date.fromisoformat, help="day the run is logged under, as 2026-03-01")
     p = sub.add_parser("reference")
     p.add_argument("--lines", required=True)
     p.add_argument("--out", required=True)
@@ -70,8 +73,12 @@ def main(argv: list[str] | None = None) -> int:
         stats.show()
     else:
         feed = J.read_feed_stream(spark, table_path(args.tables, "inventory_feed"))
-        lake = Lakehouse(args.out).current(spark)
-        run_chain(spark, feed, lake, read_table(spark, args.tables, PRODUCT_SEED))
+        lake, catalogue = Lakehouse(args.out).current(spark), read_table(spark, args.tables, PRODUCT_SEED)
+        if args.job == "refresh":
+            refresh(spark, feed, catalogue, lake, args.day)
+            refresh_log(spark, lake).show()
+        else:
+            run_chain(spark, feed, lake, catalogue)
         register(spark, lake)
     return 0
 
