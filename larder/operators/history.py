@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from larder.config import OPEN_END, SEED_START
 from larder.functions import constant_timestamp, parse_decimal_text, utc_day
 from larder.operators.quality import keep_first
-from larder.operators.sliced_windows import with_neighbour
+from larder.operators.sliced_windows import with_latest, with_neighbour
 from larder.schemas import DIMENSION_COLUMNS
 
 
@@ -191,6 +191,60 @@ def stale_updates(updates: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def lasting_versions(dimension: DataFrame) -> DataFrame:
+    """Versions that were in force for some time; one replaced at its own start never was."""
+    return dimension.filter("effective_start_ts < effective_end_ts")
+
+
+def with_version(events: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``events`` with ``version``, the version of their product in force at ``event_ts``, or NULL.
+
+    The versions of a product do not overlap.  Each event takes the latest
+    version that had started, so no event is paired with every version of its
+    product, and a busy product is spread over tasks by day.
+    """
+    version = F.struct("unit_price", "effective_start_ts", "effective_end_ts")
+    started = lasting_versions(dimension).filter("product_id IS NOT NULL").select(
+        "product_id", F.col("effective_start_ts").alias("at"), F.lit(0).alias("kind"), version.alias("started")
+    )
+    happened = events.select(
+        "product_id", F.col("event_ts").alias("at"), F.lit(1).alias("kind"), F.struct("*").alias("event")
+    )
+    both = happened.unionByName(started, allowMissingColumns=True)
+    found = with_latest(both, "product_id", ["at", "kind"], F.col("started"), "version").filter("kind = 1")
+    in_force = F.when(F.col("at") < F.col("version.effective_end_ts"), F.col("version"))
+    return found.select("event.*", in_force.alias("version"))
+
+
+def dated_prices(seed: DataFrame, clean: DataFrame) -> DataFrame:
+    """The price of every product at each time one was set, by the seed or by an update.
+
+    Of several at the same time an update counts before the seed, and among
+    updates the one that arrived last.
+    """
+    arrival = ["kafka_timestamp", "partition", "offset"]
+    timed = price_updates(clean).filter("event_ts IS NOT NULL").select(
+        "product_id", "product_description", F.col("new_price").alias("unit_price"),
+        F.col("event_ts").alias("effective_start_ts"), *arrival,
+    )
+    seeded = seed.select("product_id", "product_description", "unit_price", "effective_start_ts")
+    prices = timed.unionByName(seeded, allowMissingColumns=True)
+    last_first = [F.desc_nulls_last(c) for c in arrival]
+    return keep_first(prices, ["product_id", "effective_start_ts"], last_first).drop(*arrival)
+
+
+def price_changes(prices: DataFrame, open_end: datetime = OPEN_END) -> DataFrame:
+    """The prices that differ from the one before them, as open versions; NULL equals NULL and NaN equals NaN."""
+    compared = with_neighbour(
+        prices.withColumn("price", F.struct("unit_price")), "product_id", ["effective_start_ts"], "price", "before"
+    )
+    is_first = F.col("before").isNull()
+    return compared.filter(is_first | ~F.col("unit_price").eqNullSafe(F.col("before.unit_price"))).select(
+        "product_id", "product_description", "unit_price", "effective_start_ts",
+        constant_timestamp(open_end).alias("effective_end_ts"), F.lit(True).alias("is_current"),
+    )
+
+
 def sales_value_daily(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     """Sales per UTC day and warehouse, each valued at the price in force when it happened.
 
@@ -200,16 +254,9 @@ def sales_value_daily(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     sales = clean.filter("event_type = 'inventory_movement' AND movement_type = 'SALE' AND event_ts IS NOT NULL").select(
         "product_id", "warehouse_id", "event_ts", (-F.coalesce("quantity_change", F.lit(0)).cast("long")).alias("units")
     )
-    prices = dimension.select(
-        F.col("product_id").alias("priced_id"), "effective_start_ts", "effective_end_ts",
-        F.nanvl("unit_price", F.lit(None)).alias("price"),
-    )
-    in_force = (
-        (F.col("product_id") == F.col("priced_id"))
-        & (F.col("effective_start_ts") <= F.col("event_ts"))
-        & (F.col("event_ts") < F.col("effective_end_ts"))
-    )
-    return sales.join(prices, in_force, "left").groupBy(utc_day(F.col("event_ts")).alias("sale_day"), "warehouse_id").agg(
+    price = F.nanvl("version.unit_price", F.lit(None))
+    valued = with_version(sales, dimension).withColumn("price", price)
+    return valued.groupBy(utc_day(F.col("event_ts")).alias("sale_day"), "warehouse_id").agg(
         F.count(F.lit(1)).alias("sale_count"),
         F.sum("units").alias("units_sold"),
         F.coalesce(F.sum(F.col("units") * F.col("price")), F.lit(0.0)).alias("sales_value"),

@@ -41,3 +41,37 @@ def with_earlier_days(df: DataFrame, key: str, at: str, amount: Column) -> DataF
         return F.coalesce(F.sum("_total").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     return _with_days(df, key, at, F.sum(amount), before)
+
+
+def with_running_total(df: DataFrame, key: str, at: str, amount: str) -> DataFrame:
+    """Add ``total``, the sum of ``amount`` up to each row, and ``total_before``, NULL at the key's first row.
+
+    A key has at most one row per time ``at``, and ``amount`` is never NULL.
+    """
+    days = _with_days(
+        df, key, at, F.sum(amount), lambda w: F.sum("_total").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    earlier = Window.partitionBy(key, "_day").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    that_day = F.sum(amount).over(earlier)
+    before = F.when(that_day.isNull(), F.col("_carried")).otherwise(that_day + F.coalesce("_carried", F.lit(0)))
+    return (
+        days.withColumn("total_before", before)
+        .withColumn("total", F.coalesce("total_before", F.lit(0)) + F.col(amount))
+        .drop("_day", "_carried")
+    )
+
+
+def with_latest(df: DataFrame, key: str, order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not NULL among each row and those before it within ``key``.
+
+    ``order`` begins with a timestamp.
+    """
+    valued = df.withColumn("_value", value)
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    days = _with_days(
+        valued, key, order[0], F.max_by("_value", place),
+        lambda w: F.last("_total", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    so_far = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.coalesce(F.last("_value", ignorenulls=True).over(so_far), F.col("_carried"))
+    return days.withColumn(name, latest).drop("_day", "_carried", "_value")

@@ -15,6 +15,7 @@ from larder.config import LOW_STOCK_THRESHOLD
 from larder.operators.bronze import bronze_from_feed
 from larder.operators.history import scd2_apply, seed_dimension
 from larder.operators.quality import clean_events, flag_events, quarantine
+from larder.operators.recovery import recoverable_events, still_quarantined
 from larder.operators.stock import low_stock_alerts, quarantine_summary, stock_levels
 from larder.plans.lakehouse import Lakehouse, register_layers
 from larder.plans.quality_report import full_check_report
@@ -50,6 +51,23 @@ def build_stock(spark: SparkSession, clean: DataFrame, lake: Lakehouse) -> DataF
     return lake.stock_snapshots(spark).replace(stock_levels(clean))
 
 
+def recover_quarantined(spark: SparkSession, catalogue: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Move events that the catalogue can complete from quarantine to the clean table, and rebuild stock.
+
+    Returns the events of this run.  A run that was cut short is finished by the
+    next one, since quarantine and stock follow from the stored clean table; a
+    further run recovers nothing and leaves all rows as they are.
+    """
+    clean, quarantined = SnapshotTable(spark, lake.clean), SnapshotTable(spark, lake.quarantine)
+    before = clean.read()
+    found = recoverable_events(quarantined.read(), before, catalogue)
+    recovered = SnapshotTable(spark, lake.table("silver", "recovered_events")).replace(found)
+    after = clean.replace(before.unionByName(recovered))
+    quarantined.replace(still_quarantined(quarantined.read(), after))
+    build_stock(spark, after, lake)
+    return recovered
+
+
 def build_dimension(spark: SparkSession, catalogue: DataFrame, clean: DataFrame, lake: Lakehouse) -> DataFrame:
     """Seed the dimension when absent, then apply all stored price updates as the next batch.
 

@@ -9,19 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.config import LOW_STOCK_THRESHOLD
 from larder.operators import audits
 from larder.operators.stock import low_stock_alerts as alerts_view
 from larder.operators.stock import quarantine_summary as summary_view
 from larder.operators.stock import stock_by_warehouse as stock_by_warehouse_view
 from larder.operators.stock import stock_daily_close as daily_close
-from larder.plans.batch_build import build_feed_tables, build_quarantine, build_stock
+from larder.operators.stock_episodes import low_stock_episodes as episodes
+from larder.operators.stock_episodes import stock_changes
+from larder.plans.batch_build import build_feed_tables, build_quarantine, build_stock, recover_quarantined
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.workspace import new_run_folder
 from larder.operators.bronze import decode_envelope, land_once
 from larder.operators.bronze import encode_events as encode
 from larder.plans.layers import feed_layers
 from larder.sources.messages import publish
-from larder.sources.tables import WAREHOUSES, read_feed, read_table
+from larder.sources.store import write_table
+from larder.sources.tables import PRODUCT_SEED, WAREHOUSES, read_feed, read_table
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +154,20 @@ def stock_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return daily_close(feed_layers(spark, folder).clean)
 
 
+def low_stock_episodes(spark: SparkSession, folder: str, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
+    """When each product ran low in each warehouse, for how long and how far."""
+    path = new_run_folder(spark, "low_stock_episodes") + "/stock_changes"
+    return episodes(write_table(stock_changes(feed_layers(spark, folder).clean), path), threshold)
+
+
+def recover_quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events won back from quarantine, after clean table, quarantine and stock were brought up to date."""
+    lake = Lakehouse(new_run_folder(spark, "recover_quarantined_events"))
+    _, _, clean = build_feed_tables(spark, read_feed(spark, folder), lake)
+    build_stock(spark, clean, lake)
+    return recover_quarantined(spark, read_table(spark, folder, PRODUCT_SEED), lake)
+
+
 def feed_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Lost and repeated records per bus partition."""
     return audits.offset_audit(read_feed(spark, folder))

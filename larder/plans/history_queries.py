@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from larder.config import HISTORY_PAGE_ROWS
 from larder.functions import utc_day
 from larder.operators import history as H
+from larder.operators import price_steps as S
+from larder.operators import star_schema
 from larder.operators.quality import keep_first
 from larder.operators.stock import stock_value
 from larder.plans.layers import feed_layers
 from larder.plans.quality_report import history_report, raise_on_failure
 from larder.plans.workspace import new_run_folder
-from larder.sources.store import SnapshotTable, write_table
-from larder.sources.tables import PRODUCT_SEED, PRODUCT_VERSIONS, read_table
+from larder.sources.store import BatchAppendTable, SnapshotTable, write_table
+from larder.sources.tables import PRODUCT_SEED, PRODUCT_VERSIONS, WAREHOUSES, read_table
 
 PRICE_AS_OF = datetime(2026, 3, 20, 0, 0, 0, tzinfo=timezone.utc)
 
@@ -87,51 +89,65 @@ def dim_product_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return apply_batches(snapshots, [(1, _latest(spark, folder))])
 
 
-def daily_update_batches(spark: SparkSession, clean: DataFrame, staging: str) -> list[tuple[date, DataFrame]]:
-    """Each product's latest price update per UTC broker day, one batch per day.
+def latest_per_day(updates: DataFrame) -> DataFrame:
+    """Each product's latest price update per UTC broker day; ``batch_id`` numbers the days since 1970.
 
-    A step uses only each product's latest update of its batch, so the staged
-    table keeps just that row per product and day (a top-1 window that Spark
-    limits per partition before the shuffle), in the layout of
-    :func:`larder.operators.history.latest_price_update`.  It is written
-    partitioned by day, so each batch reads only its own folder.  Only the
-    list of days (one row per day) reaches the driver.
+    A step uses only that update of its batch, so a top-1 window, which Spark
+    limits per partition before the shuffle, leaves one row per product and day.
     """
-    updates = H.price_updates(clean).filter(F.col("event_ts").isNotNull()).select(
-        "event_type", "product_id", "product_description", "new_price", "event_ts",
+    dated = updates.filter("event_ts IS NOT NULL").select(
+        "product_id", "product_description", F.col("new_price").alias("unit_price"), "event_ts",
         "kafka_timestamp", "partition", "offset",
-        utc_day(F.col("kafka_timestamp")).alias("day"),
+        F.unix_date(utc_day(F.col("kafka_timestamp"))).alias("batch_id"),
     )
     newest_first = [F.desc(c) for c in ("event_ts", "kafka_timestamp", "partition", "offset")]
-    latest = keep_first(updates, ["product_id", "day"], newest_first).select(
-        "product_id", "product_description", F.col("new_price").alias("unit_price"), "event_ts", "day"
-    )
-    latest.write.partitionBy("day").parquet(staging)
-    staged = spark.read.parquet(staging)
-    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
-    return [(d, staged.filter(F.col("day") == d).drop("day")) for d in days]
+    return keep_first(dated, ["product_id", "batch_id"], newest_first).drop("kafka_timestamp", "partition", "offset")
 
 
-def _apply_daily(spark: SparkSession, folder: str, clean: DataFrame, run: str) -> tuple[SnapshotTable, list[date]]:
-    """The dimension after every broker day, and the days; day ``i`` of them is batch ``i + 1``."""
-    snapshots = SnapshotTable(spark, run + "/dim_product")
-    snapshots.commit(_seed(spark, folder), 0)
-    batches = daily_update_batches(spark, clean, run + "/updates")
-    apply_batches(snapshots, [(i, batch) for i, (_, batch) in enumerate(batches, 1)])
-    return snapshots, [day for day, _ in batches]
+def apply_days(log: BatchAppendTable, seed: DataFrame, latest: DataFrame) -> DataFrame:
+    """Apply the days of ``latest`` to a log of opened versions, one commit per day, and return all steps taken.
+
+    An empty log is seeded first, as batch 0.  A day already committed is not
+    applied again, so a retried day gives the same history.
+    """
+    log.append(seed.drop("effective_end_ts", "is_current"), 0)
+    done = log.batches()
+    taken = S.steps(log.read(numbered=True), latest.filter(F.col("batch_id") > done[-1]))
+    days = [r["batch_id"] for r in latest.select("batch_id").distinct().collect()]
+    log.append_many(S.opened_versions(taken), [d for d in days if d > done[-1]])
+    return taken
+
+
+def _apply_daily(spark: SparkSession, folder: str, updates: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
+    """The dimension after every broker day, and what each day did to each of its products."""
+    log = BatchAppendTable(spark, run + "/opened_versions")
+    latest = write_table(latest_per_day(H.price_updates(updates)), run + "/latest_per_day")
+    taken = apply_days(log, _seed(spark, folder), latest)
+    return S.history(log.read(numbered=True)), taken
 
 
 def dim_product_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Apply price updates one broker day at a time, as successive micro-batches."""
     run = new_run_folder(spark, "dim_product_daily_batches")
-    return _apply_daily(spark, folder, _clean(spark, folder), run)[0].read()
+    return _apply_daily(spark, folder, _clean(spark, folder), run)[0]
 
 
 def sales_value_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per warehouse, valued at the price in force when each sale happened."""
     run = new_run_folder(spark, "sales_value_daily")
     clean = write_table(_clean(spark, folder), run + "/clean")
-    return H.sales_value_daily(clean, _apply_daily(spark, folder, clean, run)[0].read())
+    return H.sales_value_daily(clean, _apply_daily(spark, folder, clean, run)[0])
+
+
+def dashboard_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement facts, product versions and warehouses, written as three tables and joined as a dashboard reads them."""
+    run = new_run_folder(spark, "dashboard_star_schema")
+    clean = write_table(_clean(spark, folder), run + "/clean")
+    versions = write_table(H.lasting_versions(_apply_daily(spark, folder, clean, run)[0]), run + "/product_versions")
+    facts = write_table(star_schema.movement_facts(clean, versions), run + "/movements")
+    listed = read_table(spark, folder, WAREHOUSES)
+    warehouses = write_table(star_schema.warehouse_dimension(listed, facts), run + "/warehouses")
+    return star_schema.valued_movements(facts, versions, warehouses)
 
 
 def price_update_staleness(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,14 +157,22 @@ def price_update_staleness(spark: SparkSession, folder: str) -> DataFrame:
         "event_type", "product_id", "product_description", "new_price", "event_ts", "kafka_timestamp", "partition", "offset"
     )
     updates = write_table(updates, run + "/price_updates")
-    snapshots, days = _apply_daily(spark, folder, updates, run)
-    began_with = spark.createDataFrame(list(enumerate(days)), "batch_id int, broker_day date")
-    current = snapshots.read_all().filter("is_current").join(began_with, "batch_id").select(
-        "product_id", "broker_day", F.col("effective_start_ts").alias("current_start_ts")
+    current = _apply_daily(spark, folder, updates, run)[1].filter("current_start_ts IS NOT NULL").select(
+        "product_id", F.date_from_unix_date("batch_id").alias("broker_day"), "current_start_ts"
     )
     return H.stale_updates(updates.withColumn("broker_day", utc_day(F.col("kafka_timestamp"))), current)
 
 
+def rebuild_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every stored price update, written, and checked; a violation fails the job."""
+    run = new_run_folder(spark, "rebuild_price_history")
+    prices = write_table(H.dated_prices(_seed(spark, folder), _clean(spark, folder)), run + "/prices")
+    changes = write_table(H.price_changes(prices), run + "/changes")
+    rebuilt = write_table(H.repaired_history(changes), run + "/dim_product")
+    raise_on_failure(history_report(rebuilt))
+    return rebuilt
+
+
 def repair_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history repaired, written, and checked; a violation fails the job."""
     run = new_run_folder(spark, "repair_price_history")

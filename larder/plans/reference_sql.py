@@ -524,3 +524,71 @@ SELECT event_id, event_type, product_id, product_description, warehouse_id, ware
     late_by_minutes, is_late
 FROM clean
 """
+
+LOW_STOCK_EPISODES = FEED_LAYERS + """,
+changes AS (
+    SELECT product_id, warehouse_id, event_ts, sum(coalesce(quantity_change, 0)) AS units, count(*) AS n
+    FROM clean WHERE event_type = 'inventory_movement' AND event_ts IS NOT NULL
+    GROUP BY ALL
+),
+levels AS (
+    SELECT *, sum(units) OVER place AS stock, sum(units) OVER place < 10 AS low
+    FROM changes WINDOW place AS (PARTITION BY product_id, warehouse_id ORDER BY event_ts)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE NOT low) OVER (PARTITION BY product_id, warehouse_id ORDER BY event_ts) AS refills
+    FROM levels
+),
+refilled AS (
+    SELECT product_id, warehouse_id, refills - 1 AS refills, event_ts FROM numbered WHERE NOT low
+)
+SELECT product_id, warehouse_id, min(l.event_ts) AS low_from, any_value(r.event_ts) AS low_until,
+       CAST(min(stock) AS BIGINT) AS lowest_quantity, CAST(sum(n) AS BIGINT) AS movement_count
+FROM numbered l LEFT JOIN refilled r USING (product_id, warehouse_id, refills)
+WHERE low GROUP BY product_id, warehouse_id, refills
+"""
+
+REBUILD_PRICE_HISTORY = DIMENSION_STEP + """,
+prices AS (
+    SELECT product_id, product_description, unit_price, effective_start_ts,
+        NULL AS kafka_timestamp, NULL AS "partition", NULL AS "offset"
+    FROM seed
+    UNION ALL
+    SELECT product_id, product_description, new_price, event_ts, kafka_timestamp, "partition", "offset" FROM updates
+),
+one_per_time AS (
+    SELECT DISTINCT ON (product_id, effective_start_ts) * FROM prices
+    ORDER BY product_id, effective_start_ts, kafka_timestamp DESC NULLS LAST, "partition" DESC, "offset" DESC
+),
+compared AS (
+    SELECT *, lag(unit_price) OVER history AS price_before, row_number() OVER history AS place
+    FROM one_per_time WINDOW history AS (PARTITION BY product_id ORDER BY effective_start_ts)
+),
+changes AS (
+    SELECT *, lead(effective_start_ts) OVER (PARTITION BY product_id ORDER BY effective_start_ts) AS next_start
+    FROM compared WHERE place = 1 OR unit_price IS DISTINCT FROM price_before
+)
+SELECT product_id, product_description, unit_price, effective_start_ts,
+       coalesce(next_start, TIMESTAMP '9999-12-31 23:59:59') AS effective_end_ts, next_start IS NULL AS is_current
+FROM changes
+"""
+
+RECOVERED_EVENTS = FEED_LAYERS + """,
+named AS (
+    SELECT description, min(StockCode) AS found_id FROM product_seed
+    WHERE description IS NOT NULL GROUP BY description HAVING count(*) = 1
+),
+valid AS (
+    SELECT q.* REPLACE (found_id AS product_id)
+    FROM quarantine q JOIN named ON q.product_description = named.description
+    WHERE q.product_id IS NULL AND event_id IS NOT NULL
+      AND NOT coalesce(movement_type = 'RESTOCK' AND quantity_change < 0, false)
+      AND NOT coalesce(event_type = 'inventory_movement' AND warehouse_id IS NULL, false)
+      AND NOT coalesce(event_type = 'price_update' AND (new_price IS NULL OR new_price <= 0), false)
+      AND event_id NOT IN (SELECT event_id FROM clean)
+)
+SELECT DISTINCT ON (event_id) event_id, event_type, product_id, product_description, warehouse_id, warehouse_country,
+       movement_type, quantity_change, old_price, new_price, event_timestamp, kafka_timestamp, "partition", "offset",
+       event_ts, late_by_minutes, is_late
+FROM valid ORDER BY event_id, kafka_timestamp, "partition", "offset"
+"""

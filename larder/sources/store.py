@@ -21,6 +21,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 COMMIT_MARKER = "_COMMITTED"
@@ -67,7 +68,12 @@ def write_committed(df: DataFrame, path: str) -> None:
     table, name = path.rstrip("/").rsplit("/", 1)
     aside = f"{table}/_writing/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(aside)
-    fs, source, jvm = _fs(df.sparkSession, aside)
+    _publish(df.sparkSession, aside, path)
+
+
+def _publish(spark: SparkSession, aside: str, path: str) -> None:
+    """Mark the folder ``aside`` committed and rename it to ``path``; a missing one is published empty."""
+    fs, source, jvm = _fs(spark, aside)
     fs.create(jvm.org.apache.hadoop.fs.Path(source, COMMIT_MARKER), True).close()
     if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(path)):
         raise OSError(f"could not publish {path}")
@@ -132,21 +138,36 @@ class BatchAppendTable:
     def batches(self) -> list[int]:
         return committed_batches(self.spark, self.path)
 
-    def read(self, before: int | None = None, schema=None) -> DataFrame | None:
-        """All committed rows, or those of batches before ``before``."""
+    def read(self, before: int | None = None, schema=None, numbered: bool = False) -> DataFrame | None:
+        """All committed rows, or those of batches before ``before``; ``numbered`` keeps their ``batch_id``."""
         ids = [b for b in self.batches() if before is None or b < before]
         if not ids:
             return None
         reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*[batch_path(self.path, b) for b in ids]).drop("batch_id")
+        rows = reader.parquet(*[batch_path(self.path, b) for b in ids])
+        return rows if numbered else rows.drop("batch_id")
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Write the rows of one micro-batch unless that batch is committed."""
         if batch_id not in self.batches():
             write_committed(df, batch_path(self.path, batch_id))
 
+    def append_many(self, df: DataFrame, batch_ids: list[int]) -> None:
+        """Write several batches in one job, then commit them one by one, in order.
+
+        ``df`` tells them apart by ``batch_id``.  Batches already committed stay
+        as they are; a batch without rows is committed empty.
+        """
+        done = set(self.batches())
+        new = sorted(b for b in batch_ids if b not in done)
+        aside = f"{self.path}/_writing/batches-{uuid.uuid4().hex[:12]}"
+        rows = df.filter(F.col("batch_id").isin(new)).hint("rebalance", "batch_id")
+        rows.write.partitionBy("batch_id").parquet(aside)
+        for batch_id in new:
+            _publish(self.spark, batch_path(aside, batch_id), batch_path(self.path, batch_id))
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return a DataFrame reading it back from storage."""

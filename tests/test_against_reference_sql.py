@@ -68,6 +68,9 @@ CASES = [
     (hq.repair_price_history, R.REPAIR_PRICE_HISTORY, ()),
     (fq.payload_schema_drift, R.PAYLOAD_SCHEMA_DRIFT, ()),
     (sq.bronze_replay, R.REPLAYED_CLEAN, ()),
+    (fq.low_stock_episodes, R.LOW_STOCK_EPISODES, ()),
+    (hq.rebuild_price_history, R.REBUILD_PRICE_HISTORY, ()),
+    (fq.recover_quarantined_events, R.RECOVERED_EVENTS, ("ingestion_timestamp",)),
 ]
 
 
