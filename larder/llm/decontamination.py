@@ -28,7 +28,7 @@ LEAST_SHARE = 0.6
 #: words of a passage that must agree, with never more than one other word between two of them.
 LEAST_RUN = 13
 
-HITS = "array<struct<item_id: bigint, matched: bigint, item_words: bigint>>"
+HITS = "array<struct<item_text: bigint, matched: bigint, item_words: bigint>>"
 
 
 def _seeds(words: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[int, np.ndarray]]:
@@ -104,7 +104,7 @@ class SeedIndex:
                 copied.add((row, item))
         for (row, item), same in matched.items():
             if (row, item) in copied or same.sum() >= LEAST_SHARE * len(same):
-                found[row].append({"item_id": self.ids[item], "matched": int(same.sum()), "item_words": len(same)})
+                found[row].append({"item_text": self.ids[item], "matched": int(same.sum()), "item_words": len(same)})
         return found
 
 
@@ -115,7 +115,7 @@ def _index(ids: tuple[int, ...], texts: tuple[str, ...]) -> SeedIndex:
 
 def _finder(shared: Broadcast):
     """A column function that looks up the benchmark items of one broadcast slice."""
-    kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "matched", "item_words")]))
+    kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_text", "matched", "item_words")]))
 
     @F.arrow_udf(HITS)
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -127,34 +127,43 @@ def _finder(shared: Broadcast):
     return hits
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, lower-cased ``text`` and its hash ``item_text``, which copies of an item share."""
+    text = F.lower("text")
+    known = benchmark.filter("text IS NOT NULL AND item_id IS NOT NULL")
+    return known.select(F.col("item_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("item_text"))
+
+
 def benchmark_hits(benchmark: DataFrame, text: str = "text") -> Column:
-    """The benchmark items held by the column ``text``, as an array of structs.
+    """The benchmark texts held by the column ``text``, as an array of structs.
 
     ``benchmark`` has ``item_id`` and ``text``.  Case and ASCII punctuation do
     not matter.  An item is held when ``LEAST_SHARE`` of its words agree at the
     offsets of its seed hits, or a passage of ``LEAST_RUN`` words, however long
     the item is.  Items shorter than a seed are held where all their words follow
-    each other.  NULL or empty texts match nothing; repeated items are each reported.  The benchmark is read in
-    slices of bounded size, each of which goes to the workers.
+    each other.  NULL or empty texts match nothing.  The benchmark's distinct
+    texts are read in slices of bounded size, each of which goes to the workers,
+    so the documents are never shuffled.
     """
-    known = benchmark.filter("text IS NOT NULL AND item_id IS NOT NULL").select(
-        F.col("item_id").cast("long"), F.lower("text").alias("text")
-    )
-    size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    texts = _items(benchmark).groupBy("item_text").agg(F.min("text").alias("text"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     slices = size // SLICE_BYTES + 1
     found = []
     for part in range(slices):
-        items = known.filter(F.pmod(F.xxhash64("text"), F.lit(slices)) == part).orderBy("item_id", "text").collect()
+        items = texts.filter(F.pmod("item_text", F.lit(slices)) == part).orderBy("item_text").collect()
         shared = benchmark.sparkSession.sparkContext.broadcast((tuple(r[0] for r in items), tuple(r[1] for r in items)))
-
         found.append(_finder(shared)(F.lower(F.col(text))))
     return F.concat(*found) if slices > 1 else found[0]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document and benchmark item it holds: ``doc_id, item_id, matched, item_words``."""
+    """One row per document and benchmark item it holds: ``doc_id, item_id, matched, item_words``.
+
+    Repeated items are each reported.  Only the hits are joined with their ids.
+    """
     marked = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    return marked.select("doc_id", F.inline(benchmark_hits(benchmark)))
+    hits = marked.select("doc_id", F.inline(benchmark_hits(benchmark)))
+    return hits.join(_items(benchmark).drop("text"), "item_text").select("doc_id", "item_id", "matched", "item_words")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

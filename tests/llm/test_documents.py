@@ -1,5 +1,6 @@
 """Operators on documents against plain Python, row by row or as a whole."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -139,6 +140,43 @@ def test_passages_of_long_items_and_short_items_are_leaks(spark):
     assert found == {(0, 1): (164, 300), (2, 2): (4, 4)}
 
 
+def _held(text, item):
+    """Agreeing words of ``item`` in ``text`` by trying every offset, or None."""
+    text, item = (re.findall(r"[a-z0-9]+", t.lower()) for t in (text, item))
+    same, copied = set(), False
+    for shift in range(-len(item), len(text) + 1):
+        agree = [i for i in range(len(item)) if 0 <= i + shift < len(text) and text[i + shift] == item[i]]
+        seeds = ((at, mask) for mask in decontamination.MASKS for at in range(len(item) - len(mask) + 1))
+        inside = ((at, mask) for at, mask in seeds if 0 <= at + shift and at + shift + len(mask) <= len(text))
+        if any(all(at + i in agree for i, read in enumerate(mask) if read == "1") for at, mask in inside):
+            same |= set(agree)
+            run = 1
+            for a, b in zip(agree, agree[1:]):
+                run = run + 1 if b - a <= 2 else 1
+                copied |= run >= decontamination.LEAST_RUN
+    return len(same) if copied or same and len(same) >= decontamination.LEAST_SHARE * len(item) else None
+
+
+def test_leaks_equal_a_search_at_every_offset(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SLICE_BYTES", 600)  # several slices
+    rng = random.Random(5)
+    items = [" ".join(rng.choices("abcdefgh", k=rng.randint(8, 40))) for _ in range(20)]
+    texts = []
+    for i in range(60):
+        words = items[i % 20].split()
+        for at in rng.sample(range(len(words)), len(words) * (i % 6) // 10):
+            words[at] = "zz"
+        begin = rng.randint(0, len(words) // 3)
+        texts.append(" ".join(rng.choices("abcdefgh", k=i % 7) + words[begin:] + rng.choices("stuv", k=i % 5)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i % 23, items[i % 20]) for i in range(46)], "item_id long, text string")
+    found = Counter(map(tuple, decontamination.leaks(docs, benchmark).select("doc_id", "item_id", "matched").collect()))
+    held = {(d, i): _held(t, item) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    assert found == Counter((d, i % 23, held[d, i % 20]) for d in range(60) for i in range(46) if held[d, i % 20])
+    assert len(found) > 60
+    assert decontamination.without_leaks(docs, benchmark).count() == 60 - len({d for d, _, _ in found})
+
+
 APACHE = """\
    Copyright [yyyy] [name of copyright owner]
 
