@@ -68,14 +68,19 @@ def recover_quarantined(spark: SparkSession, catalogue: DataFrame, lake: Lakehou
     return recovered
 
 
+def seed_if_absent(snapshots: SnapshotTable, catalogue: DataFrame) -> SnapshotTable:
+    """The dimension table, seeded from the catalogue only if it does not exist."""
+    if not snapshots.exists():
+        snapshots.commit(seed_dimension(catalogue), 0)
+    return snapshots
+
+
 def build_dimension(spark: SparkSession, catalogue: DataFrame, clean: DataFrame, lake: Lakehouse) -> DataFrame:
     """Seed the dimension when absent, then apply all stored price updates as the next batch.
 
     Updates that an earlier run applied change nothing.
     """
-    snapshots = lake.dimension_snapshots(spark)
-    if not snapshots.exists():
-        snapshots.commit(seed_dimension(catalogue), 0)
+    snapshots = seed_if_absent(lake.dimension_snapshots(spark), catalogue)
     return snapshots.replace(scd2_apply(snapshots.read(), clean))
 
 

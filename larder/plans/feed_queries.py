@@ -24,13 +24,20 @@ from larder.operators.bronze import decode_envelope, land_once
 from larder.operators.bronze import encode_events as encode
 from larder.plans.layers import feed_layers
 from larder.sources.messages import publish
-from larder.sources.store import write_table
+from larder.sources.store import BatchAppendTable, write_table
 from larder.sources.tables import PRODUCT_SEED, WAREHOUSES, read_feed, read_table
 
 
+def _appended(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` as the first batch of an append-only table, read back; a retried batch adds nothing."""
+    stored = BatchAppendTable(rows.sparkSession, table)
+    stored.append(rows, 0)
+    return stored.read(schema=rows.schema)
+
+
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bus record landed once, payload parsed into the eleven event fields."""
-    return feed_layers(spark, folder).bronze
+    """Every bus record landed once in the bronze table, payload parsed into the eleven event fields."""
+    return _appended(feed_layers(spark, folder).bronze, Lakehouse(new_run_folder(spark, "bronze_ingest")).bronze)
 
 
 def event_lateness(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,28 +56,32 @@ def event_validation_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invalid record with lateness columns, the flag and its reason."""
-    return feed_layers(spark, folder).quarantine
+    """Every invalid record in the quarantine table, with lateness columns, the flag and its reason."""
+    lake = Lakehouse(new_run_folder(spark, "silver_quarantine"))
+    return _appended(feed_layers(spark, folder).quarantine, lake.quarantine)
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid records, first arrival per event id, raw payload dropped."""
-    return feed_layers(spark, folder).clean
+    """Valid records in the clean table, first arrival per event id, raw payload dropped."""
+    return _appended(feed_layers(spark, folder).clean, Lakehouse(new_run_folder(spark, "silver_clean")).clean)
 
 
 def stock_levels(spark: SparkSession, folder: str) -> DataFrame:
-    """Running stock per product, description, warehouse and country."""
-    return feed_layers(spark, folder).stock
+    """The stock table, replaced in full: running stock per product, description, warehouse and country."""
+    lake = Lakehouse(new_run_folder(spark, "stock_levels"))
+    return lake.stock_snapshots(spark).replace(feed_layers(spark, folder).stock)
 
 
 def low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stock rows strictly below ten units."""
-    return feed_layers(spark, folder).alerts
+    """Stock rows strictly below ten units, a view over the stock table."""
+    alerts_view(stock_levels(spark, folder)).createOrReplaceTempView("low_stock_alerts")
+    return spark.table("low_stock_alerts")
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per quarantine reason: count and first and last broker time."""
-    return feed_layers(spark, folder).summary
+    """Per quarantine reason: count and first and last broker time, a view over the quarantine table."""
+    summary_view(silver_quarantine(spark, folder)).createOrReplaceTempView("quarantine_summary")
+    return spark.table("quarantine_summary")
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from larder.operators import price_steps as S
 from larder.operators import star_schema
 from larder.operators.quality import keep_first
 from larder.operators.stock import stock_value
+from larder.plans.batch_build import seed_if_absent
+from larder.plans.lakehouse import Lakehouse
 from larder.plans.layers import feed_layers
 from larder.plans.quality_report import history_report, raise_on_failure
 from larder.plans.workspace import new_run_folder
@@ -41,8 +43,9 @@ def _backfilled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_product_seed(spark: SparkSession, folder: str) -> DataFrame:
-    """One open, current version per catalogue product from 2026-01-01."""
-    return _seed(spark, folder)
+    """The dimension table, created if absent: one open, current version per catalogue product from 2026-01-01."""
+    snapshots = Lakehouse(new_run_folder(spark, "dim_product_seed")).dimension_snapshots(spark)
+    return seed_if_absent(snapshots, read_table(spark, folder, PRODUCT_SEED)).read()
 
 
 def seed_stats(spark: SparkSession, folder: str) -> DataFrame:
