@@ -183,7 +183,7 @@ def dechunked(message: bytes) -> bytes | None:
 
 @F.pandas_udf(BinaryType())
 def _payload(blocks: pd.Series) -> pd.Series:
-    return blocks.map(lambda b: None if b is None else dechunked(bytes(b)))
+    return blocks.map(lambda parts: None if parts is None else dechunked(b"".join(parts)))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -201,11 +201,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     grouped = segments.groupBy("record_id").agg(
         *first, F.max("total_length").alias("total_length"), F.max("segment").alias("last"), ordered.alias("parts")
     )
-    joined = F.aggregate("parts.block", F.lit(b""), lambda whole, part: F.concat(whole, part))
-    whole = grouped.withColumn("block", joined)
-    complete = (F.size("parts") == F.col("last")) & (F.octet_length("block") == F.col("total_length"))
+    length = F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + F.octet_length(part.block))
+    complete = (F.size("parts") == F.col("last")) & (length == F.col("total_length"))
     columns = ["page_id", "url", "type", "digest", "length", "refers_to"]
-    blocks = single.select(*columns, F.when(F.col("type") == "response", F.col("block")).alias("block")).unionByName(
-        whole.select(*columns, F.when(complete, F.col("block")).alias("block"))
+    blocks = single.select(*columns, F.when(F.col("type") == "response", F.array("block")).alias("blocks")).unionByName(
+        grouped.select(*columns, F.when(complete, F.col("parts.block")).alias("blocks"))
     )
-    return blocks.select(*columns, _payload("block").alias("payload"))
+    return blocks.select(*columns, _payload("blocks").alias("payload"))
