@@ -21,7 +21,8 @@ stop.  Passing ``processing_time`` runs them continuously.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from queue import Queue
 
@@ -36,6 +37,7 @@ from larder.operators.quality import deduplicate_events, flag_events, quarantine
 from larder.operators.stock import with_movements
 from larder.plans.lakehouse import Lakehouse
 from larder.schemas import BRONZE, CLEAN, FEED
+from larder.sizing import folder_bytes, shuffle_partitions
 from larder.sources.store import BatchAppendTable, is_file
 
 # Spark skips files that are this much older than the newest; a delivery may be late by years.
@@ -110,6 +112,23 @@ def run_together(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def _partitions_for(spark: SparkSession, path: str) -> Iterator[None]:
+    """Start a stateful stream over the table at ``path`` with no more shuffle partitions than it needs.
+
+    Every partition loads and commits its own state in each micro-batch, however few
+    rows it has.  The checkpoint keeps the number of its first run.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    needed = shuffle_partitions(folder_bytes(spark, path), spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, str(min(int(before), needed)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _append_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
@@ -174,7 +193,8 @@ def start_clean_watermarked(spark: SparkSession, lake: Lakehouse, trigger: Trigg
     valid = valid_events(flag_events(bronze))
     deduped = valid.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
     written = deduped.observe(WRITTEN_METRIC, F.count(F.lit(1)).alias("rows"))
-    return _append_files(written, lake.clean, lake.checkpoint("clean"), trigger, "clean")
+    with _partitions_for(spark, lake.bronze):
+        return _append_files(written, lake.clean, lake.checkpoint("clean"), trigger, "clean")
 
 
 def clean_batch_writer(spark: SparkSession, path: str):

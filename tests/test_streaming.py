@@ -238,3 +238,18 @@ def test_stock_from_snapshots_keeps_sums_without_quantity_null(spark):
     for at in range(0, len(rows), 2):
         stock = with_movements(stock, spark.createDataFrame(rows[at : at + 2], events))
     assert sorted(map(str, stock.collect())) == sorted(map(str, stock_levels(spark.createDataFrame(rows, events)).collect()))
+
+
+def test_small_deliveries_keep_their_state_in_few_partitions(spark, tmp_path, deliveries):
+    lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
+    _deliver(spark, landing, deliveries[0])
+    J.run(J.start_bronze(J.read_feed_stream(spark, landing), lake))
+    before, many = spark.conf.get("spark.sql.shuffle.partitions"), 2 * spark.sparkContext.defaultParallelism + 5
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        J.run(J.start_clean_watermarked(spark, lake))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(many)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = [p for p in (tmp_path / "lake/_checkpoints/clean/state/0").iterdir() if p.name.isdigit()]
+    assert 0 < len(states) < many
