@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.schemas import FEED
+from larder.sources.store import COMPRESSION
 
 
 def publish(messages: DataFrame, path: str, topic: str) -> DataFrame:
@@ -22,7 +23,7 @@ def publish(messages: DataFrame, path: str, topic: str) -> DataFrame:
         "offset",
         "timestamp",
         F.lit(0).alias("timestampType"),
-    ).write.parquet(path)
+    ).write.parquet(path, compression=COMPRESSION)
     return messages.sparkSession.read.schema(FEED).parquet(path)
 
 
