@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import LOW_STOCK_THRESHOLD
-from larder.schemas import ALERT_COLUMNS
+from larder.schemas import ALERT_COLUMNS, DIMENSION, STOCK
 from larder.sources.store import SnapshotTable, batch_path, committed_batches, write_committed
 
 
@@ -72,10 +72,10 @@ class Lakehouse:
         return self.table("gold", "dim_product")
 
     def stock_snapshots(self, spark: SparkSession) -> SnapshotTable:
-        return SnapshotTable(spark, self.stock)
+        return SnapshotTable(spark, self.stock, STOCK)
 
     def dimension_snapshots(self, spark: SparkSession) -> SnapshotTable:
-        return SnapshotTable(spark, self.dimension)
+        return SnapshotTable(spark, self.dimension, DIMENSION)
 
 
 def ensure_namespaces(spark: SparkSession, lake: Lakehouse, names=("bronze", "silver", "gold"), prefix: str = "") -> None:

@@ -20,11 +20,15 @@ _TOTALS = "run_day date, bronze long, quarantine long, clean long, versions long
 
 
 def _log(spark: SparkSession, lake: Lakehouse) -> SnapshotTable:
-    return SnapshotTable(spark, lake.table("gold", "refresh_log"))
+    return SnapshotTable(spark, lake.table("gold", "refresh_log"), _TOTALS)
 
 
-def _totals(spark: SparkSession, lake: Lakehouse, run_day: date | None, threshold: int) -> DataFrame:
-    """Row counts of the stored tables, taken in one job; Parquet answers most of them from its footers."""
+def _log_totals(spark: SparkSession, lake: Lakehouse, run_day: date | None, threshold: int) -> None:
+    """Log the row counts of the stored tables, unless ``run_day`` has its entry.
+
+    One job counts all of them; Parquet answers most from its footers.
+    """
+    log = _log(spark, lake)
     dimension, stock = lake.dimension_snapshots(spark).read(), None
     counted = {"versions": dimension, "closed": dimension.filter("NOT is_current")}
     if run_day is not None:
@@ -32,12 +36,15 @@ def _totals(spark: SparkSession, lake: Lakehouse, run_day: date | None, threshol
         counted["bronze"] = J.stored_rows(spark, lake.bronze, BRONZE)
         counted["quarantine"] = J.stored_rows(spark, lake.quarantine, QUARANTINE)
         counted["clean"] = clean_table(spark, lake)
+        counted["logged"] = log.read_all().filter(F.col("run_day") == F.lit(run_day))
     if stock is not None:
         counted |= {"stock": stock, "alerts": low_stock_alerts(stock, threshold)}
     counts = [table.agg(F.lit(name).alias("name"), F.count("*").alias("rows")) for name, table in counted.items()]
     found = {r["name"]: r["rows"] for r in reduce(DataFrame.unionByName, counts).collect()}
     names = [c.split()[0] for c in _TOTALS.split(", ")[1:]]
-    return spark.createDataFrame([(run_day, *[found.get(name, 0) for name in names])], _TOTALS)
+    if not found.get("logged"):
+        totals = spark.createDataFrame([(run_day, *[found.get(name, 0) for name in names])], _TOTALS)
+        log.commit(totals.coalesce(1), log.next_batch())
 
 
 def refresh(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake: Lakehouse, run_day: date,
@@ -48,13 +55,11 @@ def refresh(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lake: La
     it stopped when it is started again, and a finished one adds nothing; either
     way ``run_day`` has one entry in the log.
     """
-    log = _log(spark, lake)
-    if not log.exists():
+    if not _log(spark, lake).exists():
         seed_if_absent(spark, catalogue, lake)
-        log.replace(_totals(spark, lake, None, threshold))
+        _log_totals(spark, lake, None, threshold)
     run_chain(spark, feed, lake, catalogue)
-    if log.read_all().filter(F.col("run_day") == F.lit(run_day)).isEmpty():
-        log.replace(_totals(spark, lake, run_day, threshold))
+    _log_totals(spark, lake, run_day, threshold)
 
 
 def refresh_log(spark: SparkSession, lake: Lakehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from larder.operators.history import latest_price_update, price_updates, seed_di
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.layers import layers_from_bronze
 from larder.operators.bronze import bronze_from_feed
-from larder.schemas import DIMENSION, FEED, RETAIL_LINES
+from larder.schemas import DIMENSION, FEED, RETAIL_LINES, STOCK
 from larder.sources.catalogue_files import export_extract
 from larder.sources.store import SnapshotTable
 from larder.streaming import jobs as J
@@ -87,3 +87,14 @@ def test_extracts_keep_every_value(spark, tmp_path):
         paths[sheet] = str(tmp_path / sheet)
         export_extract(part.select(*[part[c].alias(f" {c} ") for c in names]), paths[sheet])
     assert _rows(load_extracts(spark, paths, str(tmp_path / "lines"))) == _rows(lines)
+
+
+def test_opening_a_stored_table_starts_no_job(spark, tmp_path):
+    lake = Lakehouse(str(tmp_path / "lake"))
+    lake.stock_snapshots(spark).commit(spark.createDataFrame([], STOCK), 0)
+    spark.sparkContext.setJobGroup("opening", "opening a table")
+    try:
+        assert lake.stock_snapshots(spark).read().schema == STOCK
+        assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("opening"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
