@@ -145,7 +145,11 @@ def sales_value_daily(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Movement facts, product versions and warehouses, written as three tables and joined as a dashboard reads them."""
     run = new_run_folder(spark, "dashboard_star_schema")
-    clean = write_table(_clean(spark, folder), run + "/clean")
+    # The tables need no other columns, so these alone are shuffled and stored.
+    clean = write_table(_clean(spark, folder).select(
+        "event_id", "event_type", "product_id", "product_description", "warehouse_id", "movement_type", "quantity_change",
+        "new_price", "event_ts", "kafka_timestamp", "partition", "offset",
+    ), run + "/clean")
     versions = write_table(H.lasting_versions(_apply_daily(spark, folder, clean, run)[0]), run + "/product_versions")
     facts = write_table(star_schema.movement_facts(clean, versions), run + "/movements")
     listed = read_table(spark, folder, WAREHOUSES)
