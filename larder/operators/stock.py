@@ -39,14 +39,20 @@ def with_movements(stock: DataFrame | None, clean: DataFrame) -> DataFrame:
     """``stock`` after the movements of further clean events; equals ``stock_levels`` over all events so far.
 
     Sums, counts and latest times of both parts combine, so earlier events are
-    not read again.  A sum stays NULL until a quantity arrives.
+    not read again.  A movement counts as a stock row of its own, so old and new
+    rows meet in one shuffle.  A sum stays NULL until a quantity arrives.
     """
-    new = stock_levels(clean)
     if stock is None:
-        return new
+        return stock_levels(clean)
+    moved = movements(clean).select(
+        *STOCK_KEYS,
+        F.col("quantity_change").cast("long").alias("quantity_on_hand"),
+        F.lit(1).cast("long").alias("movement_count"),
+        F.col("event_ts").alias("last_movement_ts"),
+    )
     return (
-        stock.select(*new.columns)
-        .unionByName(new)
+        stock.select(*moved.columns)
+        .unionByName(moved)
         .groupBy(*STOCK_KEYS)
         .agg(
             F.sum("quantity_on_hand").alias("quantity_on_hand"),

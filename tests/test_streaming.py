@@ -240,6 +240,15 @@ def test_stock_from_snapshots_keeps_sums_without_quantity_null(spark):
     assert sorted(map(str, stock.collect())) == sorted(map(str, stock_levels(spark.createDataFrame(rows, events)).collect()))
 
 
+def test_old_stock_and_new_movements_meet_in_one_shuffle(spark):
+    events = "event_type string, quantity_change int, event_ts timestamp, " + ", ".join(f"{k} string" for k in STOCK_KEYS)
+    stock = spark.createDataFrame([(*"abcd", 5, 1, T0)], ", ".join(f"{k} string" for k in STOCK_KEYS)
+                                  + ", quantity_on_hand long, movement_count long, last_movement_ts timestamp")
+    after = with_movements(stock, spark.createDataFrame([("inventory_movement", -2, T0 + timedelta(days=1), *"abcd")], events))
+    assert [r[4:6] for r in after.collect()] == [(3, 2)]
+    assert after._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_small_deliveries_keep_their_state_in_few_partitions(spark, tmp_path, deliveries):
     lake, landing = Lakehouse(str(tmp_path / "lake")), str(tmp_path / "landing")
     _deliver(spark, landing, deliveries[0])
