@@ -13,9 +13,12 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowS
 NON_NUMERIC_NUMBER = r"(?<![A-Za-z0-9_.])[+-]?(NaN|Infinity|INF)(?![A-Za-z0-9_])"
 
 
-# Fields read as variants first, and the JSON types each kind accepts.  The plain
+# Fields read as variants first, and the test of their JSON type for each kind.  The plain
 # reader would take a number for a text, and the text "NaN" for a number.
-_ACCEPTED = {StringType(): "^STRING$", DoubleType(): "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"}
+_ACCEPTED = {
+    StringType(): lambda json_type: json_type == "STRING",
+    DoubleType(): lambda json_type: json_type.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"),
+}
 
 
 def parse_payload(raw_json: Column, schema: StructType = EVENT_PAYLOAD, strict_text: bool = True) -> Column:
@@ -83,7 +86,7 @@ def payload_fields(parsed: str, schema: StructType = EVENT_PAYLOAD, strict_text:
     for f in schema.fields:
         value = F.col(parsed).getField(f.name)
         if strict_text and f.dataType in _ACCEPTED:
-            accepted = F.schema_of_variant(value).rlike(_ACCEPTED[f.dataType])
+            accepted = _ACCEPTED[f.dataType](F.schema_of_variant(value))
             value = F.when(accepted, F.variant_get(value, "$", f.dataType.simpleString()))
         out.append(value.alias(f.name))
     return out

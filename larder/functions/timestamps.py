@@ -12,26 +12,30 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
+# The same with seconds and offset present, which most producers send.
+COMPLETE_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:
     """Parse ISO-8601 event time text to a UTC timestamp.
 
     Text without an offset is taken as UTC.  Text outside the accepted form, an
-    impossible date or time, or NULL gives NULL; nothing raises.  The text is
-    first rewritten to one canonical form with an explicit offset, so the
-    result does not depend on the session time zone.
+    impossible date or time, or NULL gives NULL; nothing raises.  Text without
+    seconds or offset is first rewritten to a complete form, so the result does
+    not depend on the session time zone.
     """
     seconds = F.regexp_extract(text, EVENT_TIME_PATTERN, 3)
     offset = F.regexp_extract(text, EVENT_TIME_PATTERN, 4)
-    canonical = F.concat(
+    completed = F.concat(
         F.regexp_extract(text, EVENT_TIME_PATTERN, 1),
         F.lit("T"),
         F.regexp_extract(text, EVENT_TIME_PATTERN, 2),
         F.when(seconds == "", F.lit(":00")).otherwise(seconds),
         F.when(offset == "", F.lit("Z")).otherwise(offset),
     )
-    return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(canonical))
+    return F.when(text.rlike(COMPLETE_EVENT_TIME), F.try_to_timestamp(text)).when(
+        text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(completed)
+    )
 
 
 def lateness_tenths(broker_ts: Column, event_ts: Column) -> Column:

@@ -43,13 +43,13 @@ def parse_events(envelope: DataFrame) -> DataFrame:
     """Parse the eleven payload fields from ``raw_json`` beside the envelope.
 
     No row is dropped: a payload that is not a JSON object gives NULL fields.
-    The payload is exploded from an array of one, which later filters cannot be
-    pushed below, so each record is parsed once however many fields they test.
+    The payload and then its fields are exploded from an array of one, which later
+    filters cannot be pushed below, so each record is parsed and each field read
+    once however many filters and columns use them.
     """
     payload = F.explode_outer(F.array(parse_payload(F.col("raw_json"), EVENT_PAYLOAD)))
-    return envelope.select(
-        payload.alias("_payload"), *envelope.columns
-    ).select(*payload_fields("_payload", EVENT_PAYLOAD), *envelope.columns).select(*BRONZE_COLUMNS)
+    fields = F.inline(F.array(F.struct(*payload_fields("_payload", EVENT_PAYLOAD))))
+    return envelope.select(payload.alias("_payload"), *envelope.columns).select(fields, *envelope.columns).select(*BRONZE_COLUMNS)
 
 
 def bronze_records(feed: DataFrame, ingestion_ts: Column | None = None) -> DataFrame:

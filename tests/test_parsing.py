@@ -6,10 +6,12 @@ import math
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from larder.functions import parse_event_time, parse_payload
 from larder.operators.bronze import bronze_from_feed
-from larder.operators.quality import with_lateness
+from larder.operators.quality import flag_events, valid_events, with_lateness
+from larder.schemas import EVENT_PAYLOAD
 from tests.helpers import T0, feed, movement, price_update, record
 
 
@@ -30,6 +32,12 @@ def test_fields_of_the_wrong_type_are_null_on_their_own(spark):
     assert rows[4]["product_id"] == "café "
 
 
+def test_each_field_is_read_once_however_many_rules_test_it(spark):
+    bronze = bronze_from_feed(feed(spark, [record(movement(), 1)]))
+    plan = valid_events(flag_events(bronze))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get(") == sum(f.dataType != IntegerType() for f in EVENT_PAYLOAD.fields)
+
+
 def test_prices_sent_as_text_are_null_even_when_they_read_nan(spark):
     rows = _bronze(spark, [
         record(None, 1, raw='{"event_id": "NaN", "new_price": "NaN", "old_price": "Infinity"}'),
